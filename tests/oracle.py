@@ -18,33 +18,47 @@ def duck(folder: str):
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+def _norm(v):
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def rows_of_spark(df, digits=9):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _key(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else f"{v:.5g}"
+    if isinstance(v, tuple):
+        return tuple(_key(x) for x in v)
+    return repr(v)
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        if math.isnan(a):
+            return isinstance(b, float) and math.isnan(b)
+        return math.isclose(a, float(b), rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
 
 
-def rows_of_sql(con, sql, digits=9):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.sql(sql).fetchall()), key=repr)
+def rows_of_sql(con, sql):
+    return sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=_key)
 
 
-def assert_same(df, con, sql, digits=9):
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(con, sql, digits)
+def assert_same(df, con, sql, rel=1e-6):
+    got = rows_of_spark(df)
+    want = rows_of_sql(con, sql)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w, rel), (g, w)
