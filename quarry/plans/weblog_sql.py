@@ -74,3 +74,14 @@ SELECT p.line_id, source, received_at, host, client_identd, user_id, date_time,
        protocol, response_code, content_size
 FROM p JOIN src USING (line_id) WHERE parsed"""
 )
+
+LOG_HOURLY_TRAFFIC_SQL = "WITH" + _LENIENT + """,
+z AS (SELECT line_id, regexp_extract(line, '\\[[^\\]]*\\s([+-]\\d{4})\\]', 1) AS zone FROM d),
+e AS (
+  SELECT r.*, date_time - (CASE WHEN substr(zone, 1, 1) = '-' THEN -1 ELSE 1 END)
+         * to_minutes(substr(zone, 2, 2)::INT * 60 + substr(zone, 4, 2)::INT) AS event_at
+  FROM p r JOIN z USING (line_id) WHERE parsed
+)
+SELECT time_bucket(INTERVAL 1 HOUR, event_at) AS window_start, count(*)::BIGINT AS requests,
+       count(DISTINCT host)::BIGINT AS hosts, sum(content_size)::BIGINT AS bytes
+FROM e GROUP BY 1"""

@@ -1,0 +1,15 @@
+"""Parquet tables written once and read back."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df``; by default one file per task and failing if ``path`` exists."""
+    out = df.repartition(files) if files else df
+    out.write.mode(mode).parquet(path)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
