@@ -1,22 +1,41 @@
-"""Common Log Format parsing as built-in column expressions.
+"""Common Log Format parsing with built-in expressions, one regular-expression pass per line.
 
-A line is ``host ident user [dd/Mon/yyyy:HH:mm:ss zone] "request" status size``. Parsing
-yields nine typed fields and a ``parsed`` flag; nothing leaves the JVM.
+A line is ``host ident user [dd/Mon/yyyy:HH:mm:ss zone] "request" status size``. The
+accepted shape is fixed by a pattern (strict or lenient); a line is accepted when a prefix
+matches, the first 20 characters of the bracketed time are a real ``dd/Mon/yyyy:HH:mm:ss``
+clock time (its zone is dropped) and the size is ``-`` (read as 0) or digits.
+
+All captured groups come out of a single ``regexp_replace`` that rewrites the line into
+its groups separated by spaces (no group can contain whitespace), so each line is scanned
+by the pattern twice at most (once to test, once to capture) instead of once per field.
+The work is staged over three projections; Catalyst keeps them apart because each stage
+reuses an expensive result of the one before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_HEAD = r"^(\S+) (\S+) (\S+) \["
+_TIME = r"[\w:/]+\s[+-]\d{4}"
+_TIME_SPLIT = r"([\w:/]+)\s([+-]\d{4})"
+_STRICT_REQUEST = r'\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)'
+_LENIENT_REQUEST = r'\] "(\S+)\s+(\S+)(?:\s.*?)??(?:\s+(HTTP/\S+))?\s*" (\d{3}) (\S+)'
+
 # Strict pattern: the request is exactly "method endpoint[ protocol]".
-STRICT_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+-]\d{4})\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)'
+STRICT_PATTERN = _HEAD + "(" + _TIME + ")" + _STRICT_REQUEST
 # Lenient pattern: extra words or spaces in the request are tolerated and the protocol,
 # when present, is still recovered; a bare method or "-" is rejected.
-LENIENT_PATTERN = (
-    r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+-]\d{4})\] '
-    r'"(\S+)\s+(\S+)(?:\s.*?)??(?:\s+(HTTP/\S+))?\s*" (\d{3}) (\S+)'
-)
+LENIENT_PATTERN = _HEAD + "(" + _TIME + ")" + _LENIENT_REQUEST
+
+# The same patterns with the time split into clock and zone groups and the rest of the
+# line consumed, for capturing every group in one replacement.
+_CAPTURE = {
+    STRICT_PATTERN: _HEAD + _TIME_SPLIT + _STRICT_REQUEST + "(?s:.*)",
+    LENIENT_PATTERN: _HEAD + _TIME_SPLIT + _LENIENT_REQUEST + "(?s:.*)",
+}
+_GROUPS = " ".join(f"${i}" for i in range(1, 11))
 
 # English month abbreviations, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -51,43 +70,50 @@ def clock_time(text: Column) -> Column:
     )
 
 
-def zone_minutes(zone: Column) -> Column:
-    """``+hhmm`` / ``-hhmm`` as signed minutes east of UTC."""
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    return sign * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 4, 2).try_cast("int"))
-
+def parse_log(
+    df: DataFrame,
+    pattern: str = LENIENT_PATTERN,
+    keep: tuple[str, ...] = ("line_id", "line"),
+    line: str = "line",
+    zone: bool = False,
+) -> DataFrame:
+    """Add ``parsed`` and the nine typed fields (null unless parsed) to each row of ``df``.
 
-def parse(line: Column, pattern: str = LENIENT_PATTERN) -> list[Column]:
-    """``parsed`` and the nine fields of a log line; fields are null unless parsed.
-
-    A line is parsed when a prefix matches ``pattern``, the first 20 characters of the
-    bracketed time are a real ``dd/Mon/yyyy:HH:mm:ss`` clock time (the zone is dropped) and
-    the size is ``-`` (read as 0) or digits.
+    With ``zone`` the ``+hhmm`` offset of the time is kept as ``zone`` too.
     """
-    g = {i: F.regexp_extract(line, pattern, i) for i in range(1, 10)}
-    stamp = clock_time(F.substring(g[4], 1, 20))
-    size_text = g[9]
-    size = F.when(size_text == "-", F.lit(0).cast("bigint")).otherwise(size_text.try_cast("bigint"))
-    ok = line.rlike(pattern) & stamp.isNotNull() & (
-        (size_text == "-") | (size_text.rlike(r"^\d+$") & size.isNotNull())
+    groups = F.split(F.regexp_replace(F.col(line), _CAPTURE[pattern], _GROUPS), " ", -1)
+    staged = df.select(*keep, F.col(line).rlike(pattern).alias("_m"), groups.alias("_g"))
+    g = F.col("_g")
+    size_text = F.get(g, 9)
+    fields = staged.select(
+        *keep,
+        "_m",
+        F.get(g, 0).alias("_host"),
+        F.get(g, 1).alias("_ident"),
+        F.get(g, 2).alias("_user"),
+        clock_time(F.substring(F.get(g, 3), 1, 20)).alias("_stamp"),
+        F.get(g, 4).alias("_zone"),
+        F.get(g, 5).alias("_method"),
+        F.get(g, 6).alias("_endpoint"),
+        F.get(g, 7).alias("_protocol"),
+        F.get(g, 8).try_cast("int").alias("_code"),
+        F.when(size_text == "-", F.lit(0).cast("bigint"))
+        .when(size_text.rlike(r"^\d+$"), size_text.try_cast("bigint"))
+        .alias("_size"),
     )
+    ok = F.coalesce(F.col("_m") & F.col("_stamp").isNotNull() & F.col("_size").isNotNull(), F.lit(False))
     values = {
-        "host": g[1],
-        "client_identd": g[2],
-        "user_id": g[3],
-        "date_time": stamp,
-        "method": g[5],
-        "endpoint": g[6],
-        "protocol": g[7],
-        "response_code": g[8].try_cast("int"),
-        "content_size": size,
+        "host": "_host",
+        "client_identd": "_ident",
+        "user_id": "_user",
+        "date_time": "_stamp",
+        "method": "_method",
+        "endpoint": "_endpoint",
+        "protocol": "_protocol",
+        "response_code": "_code",
+        "content_size": "_size",
     }
-    out = [F.coalesce(ok, F.lit(False)).alias("parsed")]
-    out += [F.when(ok, values[f]).alias(f) for f in FIELDS]
-    return out
-
-
-def event_instant(line: Column, date_time: Column, pattern: str = LENIENT_PATTERN) -> Column:
-    """The request instant on the UTC clock: local clock time minus its zone offset."""
-    zone = F.substring(F.regexp_extract(line, pattern, 4), -5, 5)
-    return F.timestamp_add("MINUTE", -zone_minutes(zone), date_time)
+    out = [*keep, ok.alias("parsed")] + [F.when(ok, F.col(values[f])).alias(f) for f in FIELDS]
+    if zone:
+        out.append(F.when(ok, F.col("_zone")).alias("zone"))
+    return fields.select(*out)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.weblog import FIELDS, LENIENT_PATTERN, STRICT_PATTERN, parse
+from quarry.functions.weblog import FIELDS, LENIENT_PATTERN, STRICT_PATTERN, parse_log
 from quarry.operators.relational import top_k
 from quarry.session import output_dir
 from quarry.sources.tables import read_table
@@ -32,7 +32,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, pattern: str = LENIENT_PATTERN, keep: tuple[str, ...] = ("line_id", "line")) -> DataFrame:
     """Add ``parsed`` and the nine typed fields to each line."""
-    return lines.select(*keep, *parse(F.col("line"), pattern))
+    return parse_log(lines, pattern, keep)
 
 
 def parse_strict(lines: DataFrame) -> DataFrame:
@@ -49,10 +49,12 @@ def requests(lines: DataFrame) -> DataFrame:
     """Accepted requests, one per ``line_id``, with an ``hour`` of the line's own clock.
 
     Lines are parsed before de-duplication so the exchange moves typed fields rather than
-    raw text; copies parse identically.
+    raw text (copies parse identically). The ``parsed`` filter runs after the
+    de-duplication, where it cannot be pushed into the parsing projection and evaluated
+    twice.
     """
-    parsed = parse_lines(lines, LENIENT_PATTERN, keep=("line_id",)).where("parsed")
-    return distinct_lines(parsed).withColumn("hour", F.hour("date_time"))
+    parsed = parse_lines(lines, LENIENT_PATTERN, keep=("line_id",))
+    return distinct_lines(parsed).where("parsed").withColumn("hour", F.hour("date_time"))
 
 
 def parse_report(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.weblog import parse
+from quarry.functions.weblog import parse_log
 from quarry.streaming.sinks import epoch_writer, latest
 
 RAW_SCHEMA = "line_id bigint, source string, received_at timestamp_ntz, line string"
@@ -35,12 +35,11 @@ def read_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
 
 def accepted_events(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Accepted requests with the instant ``event_at``, each ``line_id`` once."""
-    parsed = lines.select("line_id", "line", *parse(F.col("line"))).where("parsed")
-    zone = F.regexp_extract("line", r"\[[^\]]*\s([+-]\d{4})\]", 1)
-    offset = F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2))
+    parsed = parse_log(lines, keep=("line_id",), zone=True)
+    offset = F.concat(F.substring("zone", 1, 3), F.lit(":"), F.substring("zone", 4, 2))
     d = F.col("date_time")
     instant = F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.hour(d), F.minute(d), F.second(d), offset)
-    events = parsed.withColumn("event_at", instant)
+    events = parsed.where("parsed").withColumn("event_at", instant)
     return events.withWatermark("event_at", lateness).dropDuplicates(["line_id", "event_at"])
 
 
