@@ -329,8 +329,18 @@ def per_unit_type_year(calls: DataFrame) -> DataFrame:
 # -- loading the export ------------------------------------------------------------------
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV export with its header, applying the declared schema by position."""
-    return spark.read.schema(EXPORT_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Read the CSV export with its header, applying the declared schema by position.
+
+    Quotes inside quoted fields are doubled, as in RFC 4180. A row that does not fit the
+    schema fails the job instead of turning into nulls.
+    """
+    return (
+        spark.read.schema(EXPORT_SCHEMA)
+        .option("header", True)
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, files: int | None = None) -> DataFrame:
@@ -349,7 +359,7 @@ def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, files:
 
 def inferred_schema(spark: SparkSession, csv_path: str) -> DataFrame:
     """Column positions, names and the types Spark infers from the values of a CSV file."""
-    df = spark.read.option("header", True).option("inferSchema", True).csv(csv_path)
+    df = spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(csv_path)
     return schema_table(spark, df)
 
 

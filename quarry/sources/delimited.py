@@ -1,4 +1,7 @@
-"""Delimited text (CSV / TSV) with a header, read with declared or inferred types."""
+"""Delimited text (CSV / TSV) with a header, read with declared or inferred types.
+
+Quotes inside quoted fields are doubled (RFC 4180) both when reading and writing.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,12 @@ from pyspark.sql.types import StructType
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Declared types applied by position (the header names are ignored); no inference pass."""
-    return spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
+    return spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"').csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Types inferred from the values: costs one extra distributed pass over the files."""
-    return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)
+    return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).option("escape", '"').csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -25,7 +28,7 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", partition_by: list[str] | None = None) -> None:
     """Write with a header, replacing earlier output; one file per task (and per partition value)."""
-    writer = df.write.mode("overwrite").option("header", True).option("sep", sep)
+    writer = df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
