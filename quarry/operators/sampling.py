@@ -41,22 +41,19 @@ def sample_with_replacement(
 ) -> DataFrame:
     """Exactly ``n`` independent uniform draws of rows; a row may be drawn more than once.
 
-    The rows are numbered 0..N-1 in key order; draw ``d`` picks row
-    ``floor(u(seed, d) * N)``. The draws table has ``n`` rows (the caller's sample size),
-    so it is the side that is broadcast into the join.
+    ``key`` must identify rows. Only the key columns are numbered 0..N-1 (and pinned);
+    draw ``d`` picks number ``floor(u(seed, d) * N)``. The picked keys (``n`` rows, the
+    caller's sample size) are then broadcast into a join with the full rows.
     """
     spark = df.sparkSession
-    numbered = number_rows(df, key, name="_idx")
+    numbered = number_rows(df.select(*key), key, name="_idx")
     total = numbered.agg(F.count(F.lit(1))).scalar()
     draws = spark.range(n).select(
         F.col("id").cast("int").alias(draw),
         F.floor(uniform(seed, F.col("id")) * total).alias("_pick"),
     )
-    return (
-        numbered.join(F.broadcast(draws), F.col("_idx") == F.col("_pick"))
-        .drop("_idx", "_pick")
-        .select(draw, *df.columns)
-    )
+    picked = numbered.join(F.broadcast(draws), F.col("_idx") == F.col("_pick")).select(draw, *key)
+    return df.join(F.broadcast(picked), list(key)).select(draw, *df.columns)
 
 
 def split_labels(weights: Sequence[float], u: Column) -> Column:

@@ -100,3 +100,33 @@ def test_numbering_survives_repartitioning(spark, sf001):
     a = text.line_numbering(lines.repartition(3)).orderBy("line_id").collect()
     b = text.line_numbering(lines.repartition(11)).orderBy("line_id").collect()
     assert a == b
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_samples_are_source_rows(spark, request, which):
+    folder = request.getfixturevalue(which)
+    source = {tuple(r) for r in text.corpus(spark, folder).select("line_id", "book", "line_no", "line").collect()}
+    exact = text.sample_lines_exact_job(spark, folder).collect()
+    assert len(exact) == min(100, len(source))
+    assert len({r.line_id for r in exact}) == len(exact)
+    assert all(tuple(r) in source for r in exact)
+    draws = text.sample_lines_with_replacement_job(spark, folder).collect()
+    assert sorted(r.draw for r in draws) == list(range(100))
+    assert all(tuple(r)[1:] in source for r in draws)
+    again = text.sample_lines_with_replacement_job(spark, folder).collect()
+    assert sorted(map(tuple, draws)) == sorted(map(tuple, again))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approximate_top_words_bounds(spark, request, which):
+    folder = request.getfixturevalue(which)
+    exact = {r.word: r.n for r in text.word_count_job(spark, folder).collect()}
+    total = sum(exact.values())
+    slack = 0.001 * total
+    got = text.top_words_approx_job(spark, folder).collect()
+    assert [r.rank for r in got] == list(range(1, len(got) + 1)) and len(got) == min(10, len(exact))
+    for r in got:
+        assert exact[r.word] <= r.n <= exact[r.word] + slack
+    tenth = sorted(exact.values(), reverse=True)[min(10, len(exact)) - 1]
+    must = {w for w, c in exact.items() if c > tenth + slack}
+    assert must <= {r.word for r in got}
