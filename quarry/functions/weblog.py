@@ -85,9 +85,8 @@ def parse_log(
     staged = df.select(*keep, F.col(line).rlike(pattern).alias("_m"), groups.alias("_g"))
     g = F.col("_g")
     size_text = F.get(g, 9)
-    fields = staged.select(
-        *keep,
-        "_m",
+    stage = [
+        F.col("_m"),
         F.get(g, 0).alias("_host"),
         F.get(g, 1).alias("_ident"),
         F.get(g, 2).alias("_user"),
@@ -100,7 +99,12 @@ def parse_log(
         F.when(size_text == "-", F.lit(0).cast("bigint"))
         .when(size_text.rlike(r"^\d+$"), size_text.try_cast("bigint"))
         .alias("_size"),
-    )
+    ]
+    # The typed groups leave through a one-element generator. A later filter on the parsed
+    # result is then pushed down only to this point, where it reads finished columns,
+    # instead of into the scan with the regular expressions inlined (and run again) in its
+    # condition. Columns a query does not use are still pruned above it.
+    fields = staged.select(*keep, F.inline(F.array(F.struct(*stage))))
     ok = F.coalesce(F.col("_m") & F.col("_stamp").isNotNull() & F.col("_size").isNotNull(), F.lit(False))
     values = {
         "host": "_host",

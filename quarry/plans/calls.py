@@ -105,8 +105,13 @@ def incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_calls(calls: DataFrame) -> DataFrame:
-    """One row per ``row_id``; repeated exports are identical copies."""
-    return calls.dropDuplicates(["row_id"])
+    """One row per ``row_id``.
+
+    Rows exported twice are identical copies, so ``distinct`` over the carried columns
+    (``row_id`` among them) keeps one per ``row_id`` as a hash aggregate with map-side
+    de-duplication. Reports project the columns they need before calling it.
+    """
+    return calls.distinct()
 
 
 def prepare(calls: DataFrame) -> DataFrame:
@@ -284,8 +289,9 @@ def describe_profile(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def year_profile(calls: DataFrame, fires: DataFrame, year: int = 2016) -> DataFrame:
     """Profile of the numeric columns of joined calls and incidents for one call year."""
-    rows = call_day(distinct_calls(calls)).where(year_range(F.col("day"), year))
-    joined = rows.join(fires, "incident_number")
+    needed = ["row_id", "call_date"] + [c for c in PROFILE_COLUMNS if c in calls.columns]
+    rows = call_day(distinct_calls(calls.select(*needed))).where(year_range(F.col("day"), year))
+    joined = rows.join(fires.select("incident_number", *[c for c in PROFILE_COLUMNS if c not in calls.columns]), "incident_number")
     return describe_profile(joined, PROFILE_COLUMNS)
 
 

@@ -26,8 +26,14 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id`` (redelivered copies are identical, so any copy will do)."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``.
+
+    A redelivered record is an exact copy, and everything derived from it is equal too,
+    so ``distinct`` over the carried columns keeps one row per ``line_id``. Unlike keeping
+    the first value per key, it runs as a hash aggregate with map-side de-duplication
+    whatever the column types.
+    """
+    return lines.distinct()
 
 
 def parse_lines(lines: DataFrame, pattern: str = LENIENT_PATTERN, keep: tuple[str, ...] = ("line_id", "line")) -> DataFrame:
@@ -45,16 +51,19 @@ def parse_lenient(lines: DataFrame) -> DataFrame:
     return parse_lines(distinct_lines(lines), LENIENT_PATTERN).select(*PARSED_COLUMNS)
 
 
-def requests(lines: DataFrame) -> DataFrame:
+def requests(lines: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Accepted requests, one per ``line_id``, with an ``hour`` of the line's own clock.
 
-    Lines are parsed before de-duplication so the exchange moves typed fields rather than
-    raw text (copies parse identically). The ``parsed`` filter runs after the
-    de-duplication, where it cannot be pushed into the parsing projection and evaluated
-    twice.
+    Lines are parsed before de-duplication, so the exchange moves typed fields rather than
+    raw text (copies parse identically) and rejected lines never reach it. With
+    ``columns`` only those fields (``hour`` included on request) are carried through the
+    de-duplication, which then stays a hash aggregate over a few narrow columns.
     """
-    parsed = parse_lines(lines, LENIENT_PATTERN, keep=("line_id",))
-    return distinct_lines(parsed).where("parsed").withColumn("hour", F.hour("date_time"))
+    parsed = parse_lines(lines, LENIENT_PATTERN, keep=("line_id",)).where("parsed")
+    parsed = parsed.withColumn("hour", F.hour("date_time"))
+    if columns is not None:
+        parsed = parsed.select("line_id", *columns)
+    return distinct_lines(parsed)
 
 
 def parse_report(lines: DataFrame) -> DataFrame:
@@ -223,8 +232,8 @@ def ingest(lines: DataFrame, parsed_path: str, quarantine_path: str) -> DataFram
 
 # -- jobs over the log table -------------------------------------------------------------------
 
-def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return requests(raw_lines(spark, folder))
+def _requests(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
+    return requests(raw_lines(spark, folder), columns)
 
 
 def log_parse_strict_job(spark, folder):
@@ -244,79 +253,79 @@ def log_rejects_job(spark, folder):
 
 
 def log_size_stats_job(spark, folder):
-    return size_stats(_requests(spark, folder))
+    return size_stats(_requests(spark, folder, ('content_size',)))
 
 
 def log_status_counts_job(spark, folder):
-    return status_counts(_requests(spark, folder))
+    return status_counts(_requests(spark, folder, ('response_code',)))
 
 
 def log_status_share_job(spark, folder):
-    return status_share(_requests(spark, folder))
+    return status_share(_requests(spark, folder, ('response_code',)))
 
 
 def log_frequent_hosts_job(spark, folder):
-    return frequent_hosts(_requests(spark, folder))
+    return frequent_hosts(_requests(spark, folder, ('host',)))
 
 
 def log_endpoint_hits_job(spark, folder):
-    return endpoint_hits(_requests(spark, folder))
+    return endpoint_hits(_requests(spark, folder, ('endpoint',)))
 
 
 def log_top_endpoints_job(spark, folder):
-    return top_endpoints(_requests(spark, folder))
+    return top_endpoints(_requests(spark, folder, ('endpoint',)))
 
 
 def log_top_error_endpoints_job(spark, folder):
-    return top_error_endpoints(_requests(spark, folder))
+    return top_error_endpoints(_requests(spark, folder, ('endpoint', 'response_code')))
 
 
 def log_unique_hosts_job(spark, folder):
-    return unique_hosts(_requests(spark, folder))
+    return unique_hosts(_requests(spark, folder, ('host',)))
 
 
 def log_unique_hosts_approx_job(spark, folder):
-    return unique_hosts_approx(_requests(spark, folder))
+    return unique_hosts_approx(_requests(spark, folder, ('host',)))
 
 
 def log_hourly_hosts_job(spark, folder):
-    return hourly_hosts(_requests(spark, folder))
+    return hourly_hosts(_requests(spark, folder, ('hour', 'host')))
 
 
 def log_hourly_hosts_approx_job(spark, folder):
-    return hourly_hosts_approx(_requests(spark, folder))
+    return hourly_hosts_approx(_requests(spark, folder, ('hour', 'host')))
 
 
 def log_hourly_requests_per_host_job(spark, folder):
-    return hourly_requests_per_host(_requests(spark, folder))
+    return hourly_requests_per_host(_requests(spark, folder, ('hour', 'host')))
 
 
 def log_404_count_job(spark, folder):
-    return not_found_count(_requests(spark, folder))
+    return not_found_count(_requests(spark, folder, ('response_code',)))
 
 
 def log_404_endpoints_job(spark, folder):
-    return not_found_endpoints(_requests(spark, folder))
+    return not_found_endpoints(_requests(spark, folder, ('endpoint', 'response_code')))
 
 
 def log_top_404_endpoints_job(spark, folder):
-    return top_not_found_endpoints(_requests(spark, folder))
+    return top_not_found_endpoints(_requests(spark, folder, ('endpoint', 'response_code')))
 
 
 def log_hourly_404_job(spark, folder):
-    return hourly_not_found(_requests(spark, folder))
+    return hourly_not_found(_requests(spark, folder, ('hour', 'response_code')))
 
 
 def log_host_error_rates_job(spark, folder):
-    return host_error_rates(_requests(spark, folder))
+    return host_error_rates(_requests(spark, folder, ('host', 'response_code')))
 
 
 def log_daily_traffic_job(spark, folder):
-    return daily_traffic(_requests(spark, folder))
+    return daily_traffic(_requests(spark, folder, ('date_time', 'host', 'content_size', 'response_code')))
 
 
 def log_size_quantiles_approx_job(spark, folder):
-    return size_quantiles_approx(_requests(spark, folder))
+    return size_quantiles_approx(_requests(spark, folder, ('content_size',)))
 
 
 def log_ingest_job(spark, folder):
