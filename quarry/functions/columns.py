@@ -83,3 +83,16 @@ def date_parts(df: DataFrame, col: str) -> DataFrame:
     return df.withColumns(
         {f"{col}_year": F.year(c), f"{col}_day_of_year": F.dayofyear(c), f"{col}_hour": F.hour(c)}
     )
+
+
+def extract_fields(df: DataFrame, col: str, pattern: str, fields: list[str], flag: str = "matched") -> DataFrame:
+    """Capture groups 1..n of ``pattern`` as columns ``fields``, with a match flag.
+
+    Fields are null where the pattern does not match. Each group is one
+    ``regexp_extract``; for many groups over large text see the single-pass log parser.
+    """
+    c = F.col(col)
+    matched = c.rlike(pattern)
+    return df.withColumns(
+        {flag: F.coalesce(matched, F.lit(False)), **{f: F.when(matched, F.regexp_extract(c, pattern, i + 1)) for i, f in enumerate(fields)}}
+    )

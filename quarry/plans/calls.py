@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 from quarry.functions.calendar import us_date, us_datetime, year_range
 from quarry.operators.quantiles import exact_quantiles
 from quarry.operators.relational import top_k
+from quarry.operators.stats import describe_columns
 from quarry.sources.tables import read_table
 
 CALLS = "service_calls"
@@ -250,49 +251,12 @@ def top_situations(
     )
 
 
-def describe_profile(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max of each column.
-
-    Columns are unpivoted to ``(column, value)`` rows; plain moments come from one grouped
-    aggregate and the quartiles from :func:`exact_quantiles`.
-    """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
-        ).alias("cv")
-    ).select("cv.column", "cv.value")
-    moments = long.groupBy("column").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    quarts = exact_quantiles(long, ["column"], "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
-    names = long.sparkSession.createDataFrame([(c,) for c in columns], "column string")
-    return (
-        names.join(moments, "column", "left")
-        .join(quarts, "column", "left")
-        .select(
-            "column",
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-            "mean",
-            "std",
-            "min",
-            "q25",
-            "q50",
-            "q75",
-            "max",
-        )
-    )
-
-
 def year_profile(calls: DataFrame, fires: DataFrame, year: int = 2016) -> DataFrame:
     """Profile of the numeric columns of joined calls and incidents for one call year."""
     needed = ["row_id", "call_date"] + [c for c in PROFILE_COLUMNS if c in calls.columns]
     rows = call_day(distinct_calls(calls.select(*needed))).where(year_range(F.col("day"), year))
     joined = rows.join(fires.select("incident_number", *[c for c in PROFILE_COLUMNS if c not in calls.columns]), "incident_number")
-    return describe_profile(joined, PROFILE_COLUMNS)
+    return describe_columns(joined, PROFILE_COLUMNS, {"q25": 0.25, "q50": 0.5, "q75": 0.75})
 
 
 def response_minutes(calls: DataFrame) -> DataFrame:

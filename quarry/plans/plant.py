@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.operators.sampling import uniform
+from quarry.operators.stats import describe_columns
 from quarry.session import output_dir, pin
 from quarry.sources.delimited import read_tsv
 from quarry.sources.tables import read_table
@@ -272,22 +273,7 @@ def tree_nodes(model: PipelineModel, name: str, path: str) -> DataFrame:
 
 def plant_describe(rows: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of each value column."""
-    long = rows.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in VALUES])).alias("cv")
-    ).select("cv.*")
-    stats = long.groupBy("column").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    spark = rows.sparkSession
-    names = spark.createDataFrame([(c,) for c in VALUES], "column string")
-    return names.join(stats, "column", "left").select(
-        "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
-        F.when(~F.isnan("std"), F.col("std")).alias("std"), "min", "max",
-    )
+    return describe_columns(rows, VALUES)
 
 
 def feature_correlation(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ the columns a report needs (Catalyst prunes the rest before the exchange).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,10 +224,16 @@ def ingest(lines: DataFrame, parsed_path: str, quarantine_path: str) -> DataFram
     parsed = parse_lines(
         distinct_lines(lines), LENIENT_PATTERN, keep=("line_id", "source", "received_at", "line")
     )
-    parsed.where("parsed").select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(parsed_path)
-    parsed.where(~F.col("parsed")).select("line_id", "source", "received_at", "line").write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
+    # Both outputs come from one de-duplicated, parsed table: keep it for the second write
+    # (spilling to disk as needed; lost blocks are recomputed from the input).
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.where("parsed").select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(parsed_path)
+        parsed.where(~F.col("parsed")).select("line_id", "source", "received_at", "line").write.mode(
+            "overwrite"
+        ).parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(parsed_path)
 
 

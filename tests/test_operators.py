@@ -178,3 +178,23 @@ def test_views_schema_and_cache(spark):
     assert [r.data_type for r in table_schema(df).orderBy("position").collect()] == ["int", "string"]
     with materialize(df, 2) as cached:
         assert cached.count() == 2 and cached.is_cached
+
+
+def test_text_sources_and_field_extraction(spark):
+    import os
+    import tempfile
+
+    from quarry.sources.text import from_values, integer_range, read_lines
+
+    folder = tempfile.mkdtemp(prefix="quarry-lines-")
+    for name, body in [("a.txt", "one two\n\nthree\n"), ("b.txt", "four\n")]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    lines = read_lines(spark, folder, partitions=3)
+    assert sorted(r.line for r in lines.collect()) == ["", "four", "one two", "three"]
+    assert from_values(spark, [(1,), (2,)], "x int").count() == 2
+    assert integer_range(spark, 0, 10, 3).count() == 10
+    df = spark.createDataFrame([("k=v",), ("nothing",)], "s string")
+    got = columns.extract_fields(df, "s", r"^(\w+)=(\w+)$", ["key", "value"]).orderBy("s").collect()
+    assert (got[0].matched, got[0].key, got[0].value) == (True, "k", "v")
+    assert (got[1].matched, got[1].key) == (False, None)
