@@ -100,3 +100,15 @@ j AS (SELECT cd.*, f.exposure_number, f.suppression_units, f.civilian_injuries,
         for c in _PROFILE_COLUMNS
     )
 )
+
+CALLS_SCHEMA_SQL = """
+WITH d AS (SELECT row_number() OVER () AS position, column_name, column_type
+           FROM (DESCRIBE SELECT * FROM service_calls))
+SELECT position::INT AS position,
+       CASE WHEN column_name IN ('call_date', 'watch_date') OR column_name LIKE '%_dttm'
+            THEN column_name || '_ts' ELSE column_name END AS name,
+       CASE WHEN column_name IN ('call_date', 'watch_date') OR column_name LIKE '%_dttm' THEN 'timestamp_ntz'
+            WHEN column_type = 'BIGINT' THEN 'bigint' WHEN column_type = 'INTEGER' THEN 'int'
+            WHEN column_type = 'BOOLEAN' THEN 'boolean' WHEN column_type = 'VARCHAR' THEN 'string'
+            ELSE lower(column_type) END AS data_type
+FROM d"""

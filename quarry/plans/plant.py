@@ -285,10 +285,6 @@ def feature_correlation(rows: DataFrame) -> DataFrame:
     return stacked.select("feature", F.when(~F.isnan("corr"), F.col("corr")).alias("corr"))
 
 
-def plant_load_job_from(spark: SparkSession, path: str) -> DataFrame:
-    return read_sheets(spark, path)
-
-
 def plant_describe_job(spark, folder):
     return plant_describe(readings(spark, folder))
 

@@ -5,6 +5,7 @@ from tests.oracle import assert_same, duck
 
 CHECKED = [
     (calls.calls_prepare_job, calls_sql.CALLS_PREPARE_SQL),
+    (calls.calls_schema_job, calls_sql.CALLS_SCHEMA_SQL),
     (calls.calls_types_job, calls_sql.CALLS_TYPES_SQL),
     (calls.calls_by_type_job, calls_sql.CALLS_BY_TYPE_SQL),
     (calls.calls_years_job, calls_sql.CALLS_YEARS_SQL),

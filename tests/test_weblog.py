@@ -98,6 +98,8 @@ def test_approximations_within_bounds(spark, sf001):
         assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
 
 
-def test_dedup_happens_after_pruning(spark, sf001):
+def test_dedup_exchange_carries_only_needed_fields(spark, sf001):
     plan = weblog.log_status_counts_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "line#" not in plan.split("Exchange")[1] if "Exchange" in plan else True
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges
+    assert all("line#" not in e and "host#" not in e and "endpoint#" not in e for e in exchanges)
