@@ -80,6 +80,16 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURES, outputCol="features")
 
 
+def assemble(df: DataFrame, features: list[str] | None = None, name: str = "features") -> DataFrame:
+    """Pack numeric columns into one feature vector column."""
+    return VectorAssembler(inputCols=features or FEATURES, outputCol=name).transform(df)
+
+
+def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Score rows with a fitted pipeline; adds ``prediction`` (the vector column is dropped)."""
+    return model.transform(df).drop("features")
+
+
 def linear_pipeline(penalty: float = LINEAR_PENALTY) -> tuple[Pipeline, LinearRegression]:
     """Ridge regression with intercept on standardised features (Spark's defaults)."""
     lr = LinearRegression(

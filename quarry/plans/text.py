@@ -84,6 +84,24 @@ def word_summary(counts: DataFrame) -> DataFrame:
     )
 
 
+def book_summary(lines: DataFrame) -> DataFrame:
+    """Per book: lines, distinct normalised words, word total and words seen once there."""
+    counts = book_word_counts(lines)
+    per_book = counts.groupBy("book").agg(
+        F.count(F.lit(1)).alias("unique_n"),
+        F.sum("n").cast("bigint").alias("total"),
+        F.count_if(F.col("n") == 1).alias("singletons"),
+    )
+    line_counts = lines.groupBy("book").agg(F.count(F.lit(1)).alias("lines"))
+    return line_counts.join(per_book, "book", "left").select(
+        "book",
+        "lines",
+        F.coalesce("unique_n", F.lit(0)).alias("unique_n"),
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce("singletons", F.lit(0)).alias("singletons"),
+    )
+
+
 def book_word_counts(lines: DataFrame) -> DataFrame:
     """Normalised word counts per book."""
     return (
@@ -373,6 +391,10 @@ def book_word_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return book_word_counts(corpus(spark, folder))
 
 
+def book_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return book_summary(corpus(spark, folder))
+
+
 def word_forms_job(spark: SparkSession, folder: str) -> DataFrame:
     return word_forms(word_count(corpus(spark, folder)))
 

@@ -123,3 +123,12 @@ UNION ALL
 SELECT * FROM (
   SELECT (row_number() OVER (ORDER BY value DESC, w2 DESC))::INT AS rank, w2, value
   FROM rows ORDER BY value DESC, w2 DESC LIMIT 10)"""
+
+BOOK_SUMMARY_SQL = "WITH" + _NORMALIZED + """,
+c AS (SELECT book, word, count(*) AS n FROM nwords GROUP BY book, word),
+b AS (SELECT book, count(*)::BIGINT AS unique_n, sum(n)::BIGINT AS total,
+             count(*) FILTER (WHERE n = 1)::BIGINT AS singletons FROM c GROUP BY book),
+l AS (SELECT book, count(*)::BIGINT AS lines FROM corpus_lines GROUP BY book)
+SELECT l.book, lines, coalesce(unique_n, 0)::BIGINT AS unique_n, coalesce(total, 0)::BIGINT AS total,
+       coalesce(singletons, 0)::BIGINT AS singletons
+FROM l LEFT JOIN b USING (book)"""

@@ -111,6 +111,12 @@ def frequent_hosts(reqs: DataFrame, more_than: int = 10, limit: int = 20) -> Dat
     return counts.orderBy("host").limit(limit)
 
 
+def top_hosts(reqs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` hosts sending the most requests, ties by host descending; ranks 1..k."""
+    counts = reqs.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    return top_k(counts, k, [F.desc("n"), F.desc("host")]).select(F.col("rank").cast("int"), "host", "n")
+
+
 def endpoint_hits(reqs: DataFrame) -> DataFrame:
     return reqs.groupBy("endpoint").agg(F.count(F.lit(1)).alias("n"))
 
@@ -275,6 +281,10 @@ def log_frequent_hosts_job(spark, folder):
     return frequent_hosts(_requests(spark, folder, ('host',)))
 
 
+def log_top_hosts_job(spark, folder):
+    return top_hosts(_requests(spark, folder, ("host",)))
+
+
 def log_endpoint_hits_job(spark, folder):
     return endpoint_hits(_requests(spark, folder, ('endpoint',)))
 

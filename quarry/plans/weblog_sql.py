@@ -85,3 +85,7 @@ e AS (
 SELECT time_bucket(INTERVAL 1 HOUR, event_at) AS window_start, count(*)::BIGINT AS requests,
        count(DISTINCT host)::BIGINT AS hosts, sum(content_size)::BIGINT AS bytes
 FROM e GROUP BY 1"""
+
+LOG_TOP_HOSTS_SQL = _REQ + """
+SELECT (row_number() OVER (ORDER BY n DESC, host DESC))::INT AS rank, host, n FROM (
+  SELECT host, count(*)::BIGINT AS n FROM r GROUP BY 1) ORDER BY n DESC, host DESC LIMIT 10"""

@@ -89,3 +89,11 @@ def test_tuning_tables(spark, sf001):
     leaves = nodes.where("is_leaf").count()
     depth = [r for r in tree.collect() if r.best][0].max_depth
     assert leaves <= 2**depth and nodes.count() == 2 * leaves - 1
+
+
+def test_assemble_and_predict(spark, sf001):
+    rows = plant.usable(plant.readings(spark, sf001))
+    assert plant.assemble(rows).select("features").first().features.size == 4
+    scored = plant.predict(plant.fit_linear(rows), rows)
+    assert "prediction" in scored.columns and "features" not in scored.columns
+    assert scored.count() == rows.count()

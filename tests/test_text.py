@@ -8,6 +8,7 @@ CHECKED = [
     (text.word_count_job, text_sql.WORD_COUNT_SQL),
     (text.word_count_normalized_job, text_sql.WORD_COUNT_NORMALIZED_SQL),
     (text.book_word_counts_job, text_sql.BOOK_WORD_COUNTS_SQL),
+    (text.book_summary_job, text_sql.BOOK_SUMMARY_SQL),
     (text.top_words_job, text_sql.TOP_WORDS_SQL),
     (text.normalized_top_words_job, text_sql.NORMALIZED_TOP_WORDS_SQL),
     (text.word_summary_job, text_sql.WORD_SUMMARY_SQL),

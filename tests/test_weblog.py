@@ -13,6 +13,7 @@ CHECKED = [
     (weblog.log_status_counts_job, weblog_sql.LOG_STATUS_COUNTS_SQL),
     (weblog.log_status_share_job, weblog_sql.LOG_STATUS_SHARE_SQL),
     (weblog.log_frequent_hosts_job, weblog_sql.LOG_FREQUENT_HOSTS_SQL),
+    (weblog.log_top_hosts_job, weblog_sql.LOG_TOP_HOSTS_SQL),
     (weblog.log_endpoint_hits_job, weblog_sql.LOG_ENDPOINT_HITS_SQL),
     (weblog.log_top_endpoints_job, weblog_sql.LOG_TOP_ENDPOINTS_SQL),
     (weblog.log_top_error_endpoints_job, weblog_sql.LOG_TOP_ERROR_ENDPOINTS_SQL),
