@@ -29,35 +29,36 @@ def file_manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def _digests(files: DataFrame, store: str, side: str) -> DataFrame:
-    return files.where(F.col("store") == store).select(
-        "path",
-        F.octet_length("content").alias(f"{side}_length"),
-        F.md5("content").alias(f"{side}_md5"),
-        F.sha2("content", 256).alias(f"{side}_sha256"),
-    )
-
-
 def verify_manifest(files: DataFrame, origin: str = "origin", replica: str = "replica") -> DataFrame:
     """Label each path ``ok``, ``changed``, ``missing`` (origin only) or ``extra`` (replica only).
 
-    Two files are identical when their lengths, MD5 and SHA-256 digests all agree.
+    The contents are read once: every file's length, MD5 and SHA-256 are computed where it
+    is scanned, and only those small rows are grouped by path. Two files are identical
+    when length and both digests agree.
     """
-    o = _digests(files, origin, "origin")
-    r = _digests(files, replica, "replica")
-    j = o.join(r, "path", "full")
-    same = (
-        (F.col("origin_length") == F.col("replica_length"))
-        & (F.col("origin_md5") == F.col("replica_md5"))
-        & (F.col("origin_sha256") == F.col("replica_sha256"))
+    digests = files.where(F.col("store").isin(origin, replica)).select(
+        "path",
+        (F.col("store") == origin).alias("_o"),
+        F.octet_length("content").alias("_len"),
+        F.md5("content").alias("_md5"),
+        F.sha2("content", 256).alias("_sha"),
+    )
+
+    def side(flag, col):
+        return F.max(F.when(F.col("_o") == flag, F.col(col)))
+
+    per_path = digests.groupBy("path").agg(
+        side(True, "_len").alias("ol"), side(True, "_md5").alias("origin_md5"), side(True, "_sha").alias("os"),
+        side(False, "_len").alias("rl"), side(False, "_md5").alias("replica_md5"), side(False, "_sha").alias("rs"),
     )
+    same = (F.col("ol") == F.col("rl")) & (F.col("origin_md5") == F.col("replica_md5")) & (F.col("os") == F.col("rs"))
     status = (
         F.when(F.col("replica_md5").isNull(), "missing")
         .when(F.col("origin_md5").isNull(), "extra")
         .when(same, "ok")
         .otherwise("changed")
     )
-    return j.select("path", status.alias("status"), "origin_md5", "replica_md5")
+    return per_path.select("path", status.alias("status"), "origin_md5", "replica_md5")
 
 
 def file_manifest_job(spark, folder):

@@ -10,7 +10,7 @@ the columns a report needs (Catalyst prunes the rest before the exchange).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.weblog import FIELDS, LENIENT_PATTERN, STRICT_PATTERN, parse_log
@@ -100,8 +100,13 @@ def status_counts(reqs: DataFrame) -> DataFrame:
 
 
 def status_share(reqs: DataFrame) -> DataFrame:
+    """Requests per response code and their share of all requests.
+
+    The total is a window over the aggregated counts, which hold at most one row per
+    three-digit code, so the requests are read only once.
+    """
     counts = status_counts(reqs)
-    total = counts.agg(F.sum("n")).scalar()
+    total = F.sum("n").over(Window.partitionBy())
     return counts.withColumn("share", F.col("n").cast("double") / total)
 
 
