@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.operators.sampling import uniform
 from quarry.operators.stats import describe_columns
-from quarry.session import output_dir, pin
+from quarry.session import pin, scratch_dir
 from quarry.sources.delimited import read_tsv
 from quarry.sources.tables import read_table
 
@@ -248,13 +248,14 @@ def linear_evaluation(data: DataFrame, penalty: float = LINEAR_PENALTY) -> DataF
 def tree_nodes(model: PipelineModel, name: str, path: str) -> DataFrame:
     """Every split and leaf of a fitted tree or forest as rows.
 
-    The model stage is saved with Spark ML's writer and its node table read back, so the
+    The model stage is saved with Spark ML's writer to ``path`` (which must not exist yet)
+    and its node table read back, so the
     table is exactly what Spark stores: tree, node id, children, split feature and
     threshold, prediction, impurity, gain and training row count.
     """
     spark = SparkSession.getActiveSession()
     stage = model.stages[-1]
-    stage.write().overwrite().save(path)
+    stage.write().save(path)
     data = spark.read.parquet(f"{path}/data")
     if "treeID" in data.columns:
         nodes = data.select("treeID", "nodeData.*")
@@ -353,7 +354,7 @@ def plant_tree_nodes_job(spark, folder):
     data = labelled(readings(spark, folder))
     tree = tune_tree(data)[1]
     forest = tune_forest(data)[1]
-    root = output_dir(spark, "plant_tree_nodes")
+    root = scratch_dir(spark, "plant_tree_nodes")
     return tree_nodes(tree, "tree", f"{root}/tree").unionByName(tree_nodes(forest, "forest", f"{root}/forest"))
 
 

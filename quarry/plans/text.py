@@ -254,35 +254,35 @@ STRIPE_PROBS = StructType(
 )
 
 
-def write_word_counts(lines: DataFrame, path: str, files: int | None = None) -> DataFrame:
+def write_word_counts(lines: DataFrame, path: str, files: int | None = None, replace: bool = False) -> DataFrame:
     """Count raw tokens, write ``word<TAB>n`` part files sorted by word, read them back."""
-    countfiles.write_counts(word_count(lines), path, ["word"], files)
+    countfiles.write_counts(word_count(lines), path, ["word"], files, replace=replace)
     return countfiles.read_counts(lines.sparkSession, path, "word")
 
 
-def write_bigram_counts(lines: DataFrame, path: str, files: int | None = None) -> DataFrame:
+def write_bigram_counts(lines: DataFrame, path: str, files: int | None = None, replace: bool = False) -> DataFrame:
     """Count bigrams, write ``w1<TAB>w2<TAB>n`` files (one ``w1`` per file), read them back."""
-    countfiles.write_counts(bigram_count(lines), path, ["w1", "w2"], files)
+    countfiles.write_counts(bigram_count(lines), path, ["w1", "w2"], files, replace=replace)
     return countfiles.read_counts(lines.sparkSession, path, "bigram")
 
 
-def write_bigram_stripes(lines: DataFrame, path: str, files: int | None = None) -> DataFrame:
+def write_bigram_stripes(lines: DataFrame, path: str, files: int | None = None, replace: bool = False) -> DataFrame:
     """Write ``w1<TAB>{successor: count}`` lines sorted by ``w1``, read them back."""
-    countfiles.write_map_lines(bigram_stripes(bigram_count(lines)), path, "w1", "successors", files)
+    countfiles.write_map_lines(bigram_stripes(bigram_count(lines)), path, "w1", "successors", files, replace)
     return countfiles.read_map_lines(lines.sparkSession, path, STRIPE_COUNTS)
 
 
-def write_bigram_frequencies(lines: DataFrame, path: str, files: int | None = None) -> DataFrame:
+def write_bigram_frequencies(lines: DataFrame, path: str, files: int | None = None, replace: bool = False) -> DataFrame:
     """Write ``w1<TAB>w2<TAB>value`` files with the total row first per ``w1``; read back."""
     rows = frequency_rows(bigram_frequency(bigram_count(lines)))
-    countfiles.write_counts(rows, path, ["w1", "w2"], files)
+    countfiles.write_counts(rows, path, ["w1", "w2"], files, replace=replace)
     return countfiles.read_counts(lines.sparkSession, path, "frequency")
 
 
-def write_bigram_frequency_stripes(lines: DataFrame, path: str, files: int | None = None) -> DataFrame:
+def write_bigram_frequency_stripes(lines: DataFrame, path: str, files: int | None = None, replace: bool = False) -> DataFrame:
     """Write ``w1<TAB>total<TAB>{successor: p}`` lines sorted by ``w1``; read back."""
     stripes = bigram_frequency_stripes(bigram_count(lines))
-    countfiles.write_map_lines(stripes, path, "w1", "probs", files)
+    countfiles.write_map_lines(stripes, path, "w1", "probs", files, replace)
     return countfiles.read_map_lines(lines.sparkSession, path, STRIPE_PROBS)
 
 
@@ -426,22 +426,22 @@ def top_words_approx_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    return write_word_counts(corpus(spark, folder), output_dir(spark, "word_count_files"))
+    return write_word_counts(corpus(spark, folder), output_dir(spark, "word_count_files"), replace=True)
 
 
 def bigram_count_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    return write_bigram_counts(corpus(spark, folder), output_dir(spark, "bigram_count_files"))
+    return write_bigram_counts(corpus(spark, folder), output_dir(spark, "bigram_count_files"), replace=True)
 
 
 def bigram_stripes_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    return write_bigram_stripes(corpus(spark, folder), output_dir(spark, "bigram_stripes_files"))
+    return write_bigram_stripes(corpus(spark, folder), output_dir(spark, "bigram_stripes_files"), replace=True)
 
 
 def bigram_frequency_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    return write_bigram_frequencies(corpus(spark, folder), output_dir(spark, "bigram_frequency_files"))
+    return write_bigram_frequencies(corpus(spark, folder), output_dir(spark, "bigram_frequency_files"), replace=True)
 
 
 def bigram_frequency_stripes_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_bigram_frequency_stripes(
-        corpus(spark, folder), output_dir(spark, "bigram_frequency_stripes_files")
+        corpus(spark, folder), output_dir(spark, "bigram_frequency_stripes_files"), replace=True
     )

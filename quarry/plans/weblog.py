@@ -225,12 +225,14 @@ def size_quantiles_approx(reqs: DataFrame, accuracy: int = 10_000) -> DataFrame:
 INGESTED_COLUMNS = ["line_id", "source", "received_at", *FIELDS]
 
 
-def ingest(lines: DataFrame, parsed_path: str, quarantine_path: str) -> DataFrame:
+def ingest(lines: DataFrame, parsed_path: str, quarantine_path: str, replace: bool = False) -> DataFrame:
     """De-duplicate delivered lines, parse them, write accepted rows and quarantine rejects.
 
-    Both outputs are replaced as a whole, so a rerun (or a restart after a failure) leaves
-    exactly one copy of each line. Returns the accepted table as read back.
+    With ``replace`` both outputs are replaced as a whole, so a rerun (or a restart after a
+    failure) leaves exactly one copy of each line; without it existing outputs are an
+    error. Returns the accepted table as read back.
     """
+    mode = "overwrite" if replace else "errorifexists"
     spark = lines.sparkSession
     parsed = parse_lines(
         distinct_lines(lines), LENIENT_PATTERN, keep=("line_id", "source", "received_at", "line")
@@ -239,9 +241,9 @@ def ingest(lines: DataFrame, parsed_path: str, quarantine_path: str) -> DataFram
     # (spilling to disk as needed; lost blocks are recomputed from the input).
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.where("parsed").select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(parsed_path)
+        parsed.where("parsed").select(*INGESTED_COLUMNS).write.mode(mode).parquet(parsed_path)
         parsed.where(~F.col("parsed")).select("line_id", "source", "received_at", "line").write.mode(
-            "overwrite"
+            mode
         ).parquet(quarantine_path)
     finally:
         parsed.unpersist()
@@ -355,4 +357,5 @@ def log_ingest_job(spark, folder):
         raw_lines(spark, folder),
         output_dir(spark, "log_ingest/parsed"),
         output_dir(spark, "log_ingest/quarantine"),
+        replace=True,
     )

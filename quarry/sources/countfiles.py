@@ -30,8 +30,12 @@ def write_counts(
     keys: Sequence[str],
     files: int | None = None,
     cluster_on: str | None = None,
+    replace: bool = False,
 ) -> None:
-    """Write ``df`` as tab-separated part files, replacing any earlier output at ``path``.
+    """Write ``df`` as tab-separated part files at ``path``.
+
+    An existing ``path`` is an error unless ``replace`` is set, in which case the earlier
+    output there is replaced (the caller names a folder it owns).
 
     Rows are hash-partitioned on ``cluster_on`` (default: the first key) into ``files``
     part files (default: the session's shuffle partition count, so no single task writes
@@ -45,11 +49,15 @@ def write_counts(
         df.repartition(files, cluster)
         .sortWithinPartitions(*keys)
         .select(text)
-        .write.mode("overwrite")
+        .write.mode(_mode(replace))
         .text(path)
     )
 
 
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
 def read_count_lines(spark: SparkSession, path: str, fields: int) -> DataFrame:
     """Part files of a count folder split into ``fields`` strings per line.
 
@@ -84,8 +92,11 @@ def read_counts(spark: SparkSession, path: str, kind: str) -> DataFrame:
     )
 
 
-def write_map_lines(df: DataFrame, path: str, key: str, map_col: str, files: int | None = None) -> None:
-    """Write ``key<TAB>json(map)`` lines, clustered and sorted by ``key``."""
+def write_map_lines(
+    df: DataFrame, path: str, key: str, map_col: str, files: int | None = None, replace: bool = False
+) -> None:
+    """Write ``key<TAB>json(map)`` lines, clustered and sorted by ``key`` (``replace`` as in
+    :func:`write_counts`)."""
     spark = df.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     extra = [c for c in df.columns if c not in (key, map_col)]
@@ -94,7 +105,7 @@ def write_map_lines(df: DataFrame, path: str, key: str, map_col: str, files: int
         df.repartition(files, key)
         .sortWithinPartitions(key)
         .select(F.concat_ws("\t", *fields).alias("value"))
-        .write.mode("overwrite")
+        .write.mode(_mode(replace))
         .text(path)
     )
 

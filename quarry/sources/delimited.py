@@ -27,8 +27,8 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", partition_by: list[str] | None = None) -> None:
-    """Write with a header, replacing earlier output; one file per task (and per partition value)."""
-    writer = df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
+    """Write with a header to a new folder; one file per task (and per partition value)."""
+    writer = df.write.mode("errorifexists").option("header", True).option("sep", sep).option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
