@@ -39,9 +39,10 @@ def normalized_words(line: Column | str) -> Column:
 def adjacent_pairs(words: Column) -> Column:
     """Array of ``struct(w1, w2)`` for each pair of neighbouring elements.
 
-    Callers keep only arrays of two or more elements: ``slice`` rejects a negative length.
+    Arrays of fewer than two elements give an empty array (``slice`` would reject the
+    negative length ``size - 1`` of an empty array, so the length is clamped at 0).
     """
-    n = F.size(words) - 1
+    n = F.greatest(F.size(words) - 1, F.lit(0))
     return F.zip_with(
         F.slice(words, 1, n),
         F.slice(words, 2, n),

@@ -43,12 +43,9 @@ def normalized_rows(lines: DataFrame, col: str = "line", keep: tuple[str, ...] =
 
 def bigram_rows(lines: DataFrame, col: str = "line") -> DataFrame:
     """One row per pair of adjacent raw tokens within a line (``w1``, ``w2``)."""
-    t = tokens(col)
-    return (
-        lines.select(t.alias("_t"))
-        .where(F.size("_t") >= 2)
-        .select(F.inline(adjacent_pairs(F.col("_t"))))
-    )
+    # No filter on the token count: pushed below the projection it would tokenise each
+    # line twice. Short lines simply yield no pairs.
+    return lines.select(tokens(col).alias("_t")).select(F.inline(adjacent_pairs(F.col("_t"))))
 
 
 # -- word counts --------------------------------------------------------------------------
@@ -181,12 +178,14 @@ def flatten_stripes(stripes: DataFrame, map_col: str = "successors", value: str
 def bigram_frequency(counts: DataFrame) -> DataFrame:
     """``p = n / total`` where ``total`` is the number of bigrams starting with ``w1``.
 
-    The total is a window sum over the reduced pair counts partitioned by ``w1``.
+    Totals are a grouped sum of the reduced pair counts, joined back on ``w1``. A join
+    (unlike a window) lets adaptive execution split the partition of a very common left
+    word across several tasks.
     """
-    total = F.sum("n").over(Window.partitionBy("w1"))
-    return counts.select(
-        "w1", "w2", "n", total.cast("bigint").alias("total")
-    ).withColumn("p", F.col("n").cast("double") / F.col("total").cast("double"))
+    totals = counts.groupBy("w1").agg(F.sum("n").cast("bigint").alias("total"))
+    return counts.join(totals, "w1").select(
+        "w1", "w2", "n", "total", (F.col("n").cast("double") / F.col("total").cast("double")).alias("p")
+    )
 
 
 def bigram_frequency_stripes(counts: DataFrame) -> DataFrame:
