@@ -30,6 +30,18 @@ def derive(df: DataFrame, **exprs: Column | str) -> DataFrame:
     return df.withColumns({k: F.expr(v) if isinstance(v, str) else v for k, v in exprs.items()})
 
 
+def derive_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns whose expressions are evaluated once per row, even under later filters.
+
+    Catalyst pushes a filter on a derived column below the projection that computes it,
+    re-evaluating the expression in the filter and again in the projection. Emitting the
+    columns through a one-element generator keeps filters above it; unused input columns
+    are still pruned.
+    """
+    named = [e.alias(k) for k, e in exprs.items()]
+    return df.select("*", F.inline(F.array(F.struct(*named))))
+
+
 def tidy_columns(
     df: DataFrame,
     rename: Mapping[str, str] | None = None,

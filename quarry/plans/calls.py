@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from quarry.functions.calendar import us_date, us_datetime, year_range
 from quarry.operators.quantiles import exact_quantiles
-from quarry.operators.relational import top_k
+from quarry.operators.relational import derive_once, top_k
 from quarry.operators.stats import describe_columns
 from quarry.sources.tables import read_table
 
@@ -129,8 +129,12 @@ def prepare(calls: DataFrame) -> DataFrame:
 
 
 def call_day(calls: DataFrame) -> DataFrame:
-    """Add ``day`` = the call date as a timestamp; unreadable dates are dropped."""
-    return calls.withColumn("day", us_date(F.col("call_date"))).where(F.col("day").isNotNull())
+    """Add ``day`` = the call date as a timestamp; unreadable dates are dropped.
+
+    The date is parsed once per row; filters on it (readability, a year) stay above the
+    parse instead of repeating it.
+    """
+    return derive_once(calls, day=us_date(F.col("call_date"))).where(F.col("day").isNotNull())
 
 
 def schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -265,7 +269,7 @@ def response_minutes(calls: DataFrame) -> DataFrame:
     start = us_datetime(F.col("received_dttm"))
     end = us_datetime(F.col("on_scene_dttm"))
     minutes = F.timestamp_diff("SECOND", start, end).cast("double") / 60.0
-    return rows.select("call_type", minutes.alias("minutes")).where(F.col("minutes").isNotNull())
+    return derive_once(rows, minutes=minutes).select("call_type", "minutes").where(F.col("minutes").isNotNull())
 
 
 def response_profile(calls: DataFrame) -> DataFrame:

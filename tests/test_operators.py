@@ -198,3 +198,12 @@ def test_text_sources_and_field_extraction(spark):
     got = columns.extract_fields(df, "s", r"^(\w+)=(\w+)$", ["key", "value"]).orderBy("s").collect()
     assert (got[0].matched, got[0].key, got[0].value) == (True, "k", "v")
     assert (got[1].matched, got[1].key) == (False, None)
+
+
+def test_derive_once_keeps_filters_above_the_expression(spark):
+    df = spark.createDataFrame([("a1",), ("b2",), ("c",)], "s string")
+    out = R.derive_once(df, d=F.regexp_extract("s", r"(\d)", 1)).where(F.col("d") != "")
+    assert sorted(r.d for r in out.collect()) == ["1", "2"]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    filter_line = [line for line in plan.splitlines() if "Filter" in line][0]
+    assert "regexp_extract" not in filter_line
