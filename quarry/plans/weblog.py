@@ -19,11 +19,14 @@ from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
 LOG = "log_lines"
+# Declared layout of the raw log table: one row per delivered line.
+RAW_SCHEMA = "line_id bigint, source string, received_at timestamp_ntz, line string"
 PARSED_COLUMNS = ["line_id", "line", "parsed", *FIELDS]
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LOG)
+    """The raw log table, read with its declared schema."""
+    return read_table(spark, folder, LOG, RAW_SCHEMA)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

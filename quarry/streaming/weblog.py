@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.weblog import parse_log
+from quarry.plans.weblog import RAW_SCHEMA
 from quarry.streaming.sinks import epoch_writer, latest
 
-RAW_SCHEMA = "line_id bigint, source string, received_at timestamp_ntz, line string"
 LATENESS = "72 hours"
 
 
