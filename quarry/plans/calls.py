@@ -110,7 +110,8 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
 
     Rows exported twice are identical copies, so ``distinct`` over the carried columns
     (``row_id`` among them) keeps one per ``row_id`` as a hash aggregate with map-side
-    de-duplication. Reports project the columns they need before calling it.
+    de-duplication. Reports project the columns they need, and apply their date and
+    district filters, before calling it, so only those rows cross the shuffle.
     """
     return calls.distinct()
 
@@ -180,10 +181,9 @@ def recent_days(calls: DataFrame, year: int = 2016, from_day: int = 180) -> Data
 
 def calls_per_day(calls: DataFrame, year: int = 2016, from_day: int = 180) -> DataFrame:
     """Call rows per day of year from ``from_day`` on in ``year``."""
-    rows = distinct_calls(calls.select("row_id", "call_date"))
+    rows = distinct_calls(_recent(calls.select("row_id", "call_date"), year, from_day))
     return (
-        _recent(rows, year, from_day)
-        .groupBy("day_of_year")
+        rows.groupBy("day_of_year")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy("day_of_year")
     )
@@ -192,10 +192,11 @@ def calls_per_day(calls: DataFrame, year: int = 2016, from_day: int = 180) -> Da
 def top_neighborhoods(calls: DataFrame, year: int = 2015, k: int = 15) -> DataFrame:
     """Districts with the most calls in ``year``; ``n`` counts non-null districts, so the
     null group scores 0. Ties by district descending, null last."""
-    rows = distinct_calls(calls.select("row_id", "call_date", "neighborhood_district"))
+    in_year = call_day(calls.select("row_id", "call_date", "neighborhood_district")).where(
+        year_range(F.col("day"), year)
+    )
     counts = (
-        call_day(rows)
-        .where(year_range(F.col("day"), year))
+        distinct_calls(in_year)
         .groupBy("neighborhood_district")
         .agg(F.count("neighborhood_district").alias("n"))
     )
@@ -241,10 +242,11 @@ def top_situations(
     The call filter runs before the join; calls are then counted per incident, so the
     join sees one row per selected incident.
     """
-    rows = distinct_calls(calls.select("row_id", "incident_number", "call_date", "neighborhood_district"))
+    chosen = call_day(calls.select("row_id", "incident_number", "call_date", "neighborhood_district")).where(
+        _selected(year, district)
+    )
     per_call = (
-        call_day(rows)
-        .where(_selected(year, district))
+        distinct_calls(chosen)
         .groupBy("incident_number")
         .agg(F.count(F.lit(1)).alias("c"))
     )
@@ -258,7 +260,7 @@ def top_situations(
 def year_profile(calls: DataFrame, fires: DataFrame, year: int = 2016) -> DataFrame:
     """Profile of the numeric columns of joined calls and incidents for one call year."""
     needed = ["row_id", "call_date"] + [c for c in PROFILE_COLUMNS if c in calls.columns]
-    rows = call_day(distinct_calls(calls.select(*needed))).where(year_range(F.col("day"), year))
+    rows = distinct_calls(call_day(calls.select(*needed)).where(year_range(F.col("day"), year)))
     joined = rows.join(fires.select("incident_number", *[c for c in PROFILE_COLUMNS if c not in calls.columns]), "incident_number")
     return describe_columns(joined, PROFILE_COLUMNS, {"q25": 0.25, "q50": 0.5, "q75": 0.75})
 
@@ -292,10 +294,9 @@ def response_quantiles_approx(calls: DataFrame, accuracy: int = 10_000) -> DataF
 
 def per_unit_type_year(calls: DataFrame) -> DataFrame:
     """Dispatches and distinct calls per unit type and call year."""
-    rows = distinct_calls(calls.select("row_id", "unit_type", "call_date", "call_number"))
+    rows = distinct_calls(call_day(calls.select("row_id", "unit_type", "call_date", "call_number")))
     return (
-        call_day(rows)
-        .groupBy("unit_type", F.year("day").alias("year"))
+        rows.groupBy("unit_type", F.year("day").alias("year"))
         .agg(F.count(F.lit(1)).alias("dispatches"), F.count_distinct("call_number").alias("calls"))
     )
 
