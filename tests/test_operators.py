@@ -207,3 +207,13 @@ def test_derive_once_keeps_filters_above_the_expression(spark):
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     filter_line = [line for line in plan.splitlines() if "Filter" in line][0]
     assert "regexp_extract" not in filter_line
+
+
+def test_command_line_lists_and_runs_jobs(spark, tiny, capsys):
+    from quarry.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "word_count" in listed and "log_status_counts" in listed and "plant_tune_forest" in listed
+    assert main(["run", "top_words", tiny, "--show", "3"]) == 0
+    assert "rank" in capsys.readouterr().out
