@@ -5,26 +5,37 @@ interpolating between the two neighbouring ranks. Values are sorted globally by
 ``(group, value)`` with range partitioning (a tie-breaking salt lets equal values spread
 over several partitions), numbered gap-free, and only the rows at the needed ranks are
 joined back. No task ever holds more than one range partition.
+
+The salt is a hash of the row's content, not its position, so a task rerun after a lost
+executor sends every row to the same range partition as before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.numbering import number_rows
 
 
 def exact_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, quantiles: dict[str, float]
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    quantiles: dict[str, float],
+    salt: Column | None = None,
 ) -> DataFrame:
-    """One row per group with a column per named quantile (null values are ignored)."""
+    """One row per group with a column per named quantile (null values are ignored).
+
+    ``salt`` breaks ties between equal values; by default it hashes every column of
+    ``df``, so include an identifying column when many rows share a value.
+    """
+    salt = F.xxhash64(*[F.col(c) for c in df.columns]) if salt is None else salt
     vals = (
-        df.select(*groups, F.col(value).cast("double").alias("_v"))
+        df.select(*groups, F.col(value).cast("double").alias("_v"), salt.alias("_salt"))
         .where(F.col("_v").isNotNull())
-        .withColumn("_salt", F.monotonically_increasing_id())
     )
     numbered = number_rows(vals, [*groups, "_v", "_salt"], name="_idx")
     bounds = numbered.groupBy(*groups).agg(

@@ -19,11 +19,13 @@ def describe_columns(
     Columns are unpivoted to ``(column, value)`` rows, so one grouped aggregate computes
     the moments of every column, and :func:`exact_quantiles` the quantiles.
     """
+    row_key = F.xxhash64(*[F.col(c) for c in df.columns]).alias("row_key")
     long = df.select(
+        row_key,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
-        ).alias("cv")
-    ).select("cv.column", "cv.value")
+        ).alias("cv"),
+    ).select("row_key", "cv.column", "cv.value")
     moments = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -35,7 +37,8 @@ def describe_columns(
     out = names.join(moments, "column", "left")
     qcols: list[str] = []
     if quantiles:
-        out = out.join(exact_quantiles(long, ["column"], "value", dict(quantiles)), "column", "left")
+        qs = exact_quantiles(long, ["column"], "value", dict(quantiles), salt=F.col("row_key"))
+        out = out.join(qs, "column", "left")
         qcols = list(quantiles)
     return out.select(
         "column",

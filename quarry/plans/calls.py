@@ -266,19 +266,22 @@ def year_profile(calls: DataFrame, fires: DataFrame, year: int = 2016) -> DataFr
 
 
 def response_minutes(calls: DataFrame) -> DataFrame:
-    """Minutes from receipt to arrival on scene per distinct call row (readable rows only)."""
+    """Minutes from receipt to arrival on scene per distinct call row (readable rows only),
+    with the row's ``row_id``."""
     rows = distinct_calls(calls.select("row_id", "call_type", "received_dttm", "on_scene_dttm"))
     start = us_datetime(F.col("received_dttm"))
     end = us_datetime(F.col("on_scene_dttm"))
     minutes = F.timestamp_diff("SECOND", start, end).cast("double") / 60.0
-    return derive_once(rows, minutes=minutes).select("call_type", "minutes").where(F.col("minutes").isNotNull())
+    return derive_once(rows, minutes=minutes).select("row_id", "call_type", "minutes").where(
+        F.col("minutes").isNotNull()
+    )
 
 
 def response_profile(calls: DataFrame) -> DataFrame:
     """Per call type: count, exact median and 90th percentile, and mean of response minutes."""
     mins = response_minutes(calls)
     stats = mins.groupBy("call_type").agg(F.count(F.lit(1)).alias("n"), F.avg("minutes").alias("mean"))
-    qs = exact_quantiles(mins, ["call_type"], "minutes", {"median": 0.5, "p90": 0.9})
+    qs = exact_quantiles(mins, ["call_type"], "minutes", {"median": 0.5, "p90": 0.9}, salt=F.xxhash64("row_id"))
     return stats.join(qs, "call_type").select("call_type", "n", "median", "p90", "mean")
 
 
