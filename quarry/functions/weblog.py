@@ -6,8 +6,8 @@ matches, the first 20 characters of the bracketed time are a real ``dd/Mon/yyyy:
 clock time (its zone is dropped) and the size is ``-`` (read as 0) or digits.
 
 All captured groups come out of a single ``regexp_replace`` that rewrites the line into
-its groups separated by spaces (no group can contain whitespace), so each line is scanned
-by the pattern twice at most (once to test, once to capture) instead of once per field.
+a mark and its groups separated by spaces (no group can contain whitespace), so each line
+is scanned by the pattern once instead of once per field.
 The work is staged over three projections; Catalyst keeps them apart because each stage
 reuses an expensive result of the one before.
 """
@@ -36,6 +36,7 @@ _CAPTURE = {
     LENIENT_PATTERN: _HEAD + _TIME_SPLIT + _LENIENT_REQUEST + "(?s:.*)",
 }
 _GROUPS = " ".join(f"${i}" for i in range(1, 11))
+_MARK = "\u0000"
 
 # English month abbreviations, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -81,8 +82,18 @@ def parse_log(
 
     With ``zone`` the ``+hhmm`` offset of the time is kept as ``zone`` too.
     """
-    groups = F.split(F.regexp_replace(F.col(line), _CAPTURE[pattern], _GROUPS), " ", -1)
-    staged = df.select(*keep, F.col(line).rlike(pattern).alias("_m"), groups.alias("_g"))
+    raw = F.col(line)
+    # A matching line is rewritten to a NUL mark followed by its groups; any other line
+    # comes back unchanged. The mark tells the two apart, except for the rare line that
+    # itself starts with NUL, which is tested with the pattern directly.
+    rewritten = F.regexp_replace(raw, _CAPTURE[pattern], _MARK + _GROUPS)
+    staged = df.select(*keep, raw.alias("_line"), rewritten.alias("_r")).select(
+        *keep,
+        F.when(F.substring("_line", 1, 1) == _MARK, F.col("_line").rlike(pattern))
+        .otherwise(F.substring("_r", 1, 1) == _MARK)
+        .alias("_m"),
+        F.split(F.substring("_r", 2, 1 << 30), " ", -1).alias("_g"),
+    )
     g = F.col("_g")
     size_text = F.get(g, 9)
     stage = [

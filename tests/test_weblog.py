@@ -103,3 +103,17 @@ def test_dedup_exchange_carries_only_needed_fields(spark, sf001):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges
     assert all("line#" not in e and "host#" not in e and "endpoint#" not in e for e in exchanges)
+
+
+def test_lines_starting_with_nul(spark):
+    # Made-up corrupted lines: a leading NUL byte, with and without a valid record after it.
+    rows = _parse(
+        spark,
+        [
+            '\x00h - - [01/Aug/2026:10:00:00 -0400] "GET /a HTTP/1.0" 200 5',
+            "\x00junk",
+            'h - - [01/Aug/2026:10:00:00 -0400] "GET /\x00a HTTP/1.0" 200 5',
+        ],
+    )
+    assert [r.parsed for r in rows] == [True, False, True]
+    assert rows[0].host == "\x00h" and rows[2].endpoint == "/\x00a"
