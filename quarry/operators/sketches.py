@@ -1,10 +1,12 @@
 """Approximate aggregates with stated error bounds.
 
-``frequent_items`` keeps a mergeable Misra-Gries summary per task: at most ``capacity``
-counters, each an undercount by at most the mass the task has discarded. Summaries are
-merged with an ordinary grouped sum, and the discarded mass of all tasks is added back,
-so every reported count ``n`` satisfies ``c <= n <= c + error * total`` for the exact
-count ``c``. Only ``capacity`` rows per task cross the shuffle, whatever the skew.
+``frequent_items`` uses Spark's ``approx_top_k`` aggregate, a mergeable frequent-items
+sketch (the Misra-Gries family, as in Apache DataSketches): each task keeps a map of at
+most ``tracked`` counters, the maps are merged, and each reported count is the sketch's
+upper bound, so ``c <= n <= c + (3.5 / map size) * total`` for the exact count ``c``. The
+map size is at least ``tracked``, and ``tracked`` is chosen from the requested error, so
+``n`` exceeds ``c`` by at most ``error * total``. One pass, bounded memory per task, all in
+the JVM; only the merged sketch's candidates come out.
 """
 
 from __future__ import annotations
@@ -14,48 +16,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import pin
-
-
-def _summarise(column: str, capacity: int):
-    def run(batches):
-        import pandas as pd
-
-        counts = pd.Series(dtype="int64")
-        discarded = 0
-        for pdf in batches:
-            batch = pdf[column].dropna().value_counts()
-            counts = counts.add(batch, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = int(counts.nlargest(capacity + 1).iloc[-1])
-                discarded += cut
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame(
-            {
-                column: list(counts.index) + [None],
-                "n": [int(v) for v in counts.to_numpy()] + [0],
-                "discarded": [0] * len(counts) + [discarded],
-            }
-        )
-
-    return run
+_BOUND_FACTOR = 3.5  # worst-case error of the sketch is 3.5 / (map size) of the total
 
 
 def frequent_items(df: DataFrame, column: str, error: float) -> DataFrame:
     """Candidate heavy hitters of a string column with overestimated counts ``n``.
 
-    Any value whose exact count exceeds ``error`` x (number of non-null values) is
+    Every value whose exact count exceeds ``error`` x (number of non-null values) is
     present; reported counts exceed exact ones by at most that much.
     """
-    capacity = math.ceil(1.0 / error)
-    schema = f"{column} string, n long, discarded long"
-    # The summaries are small (at most capacity + 1 rows per task); pinning them lets the
-    # slack and the counts come from one pass over the input.
-    summaries = pin(df.select(column).mapInPandas(_summarise(column, capacity), schema))
-    slack = summaries.agg(F.coalesce(F.sum("discarded"), F.lit(0))).scalar()
-    return (
-        summaries.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.sum("n").alias("n"))
-        .select(column, (F.col("n") + slack).cast("bigint").alias("n"))
+    # The map size is a power of two no smaller than ``tracked``; doubling the minimum
+    # keeps the bound whichever way the size is rounded.
+    tracked = 2 * math.ceil(_BOUND_FACTOR / error)
+    sketch = df.agg(F.expr(f"approx_top_k(`{column}`, {tracked}, {tracked})").alias("_top"))
+    return sketch.select(F.inline("_top")).select(
+        F.col("item").alias(column), F.col("count").cast("bigint").alias("n")
     )
