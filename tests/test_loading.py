@@ -93,3 +93,19 @@ def test_count_files_layout(spark, sf001):
     text.write_bigram_frequencies(text.corpus(spark, sf001), freq_root, files=3)
     tot = countfiles.read_counts(spark, freq_root, "frequency").where(F.col("w2") != "").groupBy("w1").agg(F.sum("value").alias("s"))
     assert tot.where(F.abs(F.col("s") - 1) > 1e-5).count() == 0
+
+
+def test_table_export_loads_like_prepared_calls(spark, sf001):
+    from quarry.plans import calls_sql
+    from quarry.sources.delimited import write_delimited
+    from quarry.sources.tables import read_table
+    from tests.oracle import assert_same, duck
+
+    csv = scratch_dir(spark, "calls-csv")
+    write_delimited(read_table(spark, sf001, "service_calls"), csv)
+    loaded = calls.csv_to_parquet(spark, csv, scratch_dir(spark, "calls-parquet"))
+    con = duck(sf001)
+    assert_same(loaded, con, calls_sql.CALLS_PREPARE_SQL)
+    sheets = scratch_dir(spark, "sheets")
+    write_delimited(read_table(spark, sf001, "plant_readings"), sheets, sep="\t", partition_by=["source_file"])
+    assert_same(plant.read_sheets(spark, sheets), con, plant.PLANT_LOAD_SQL)

@@ -53,3 +53,24 @@ def test_hourly_windows_use_utc_instants(spark):
         dt.datetime(2026, 8, 2, 1): (1, 1, 10),
         dt.datetime(2026, 8, 4, 19): (1, 1, 10),
     }
+
+
+def test_streams_over_the_log_match_sql(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarry.plans import weblog_sql
+    from tests.oracle import assert_same, duck
+
+    source = scratch_dir(spark, "log-src")
+    lines = weblog.raw_lines(spark, sf001)
+    ordered = lines.withColumn("_t", F.unix_micros(F.col("received_at").cast("timestamp")))
+    middle = ordered.approxQuantile("_t", [0.5], 0.0)[0]
+    # Two files in delivery order, written one after the other.
+    for part in [ordered.where(F.col("_t") <= middle), ordered.where(F.col("_t") > middle)]:
+        part.drop("_t").coalesce(1).write.mode("append").parquet(source)
+    con = duck(sf001)
+    root = scratch_dir(spark, "log-run")
+    counts = stream.status_counts_stream(spark, source, f"{root}/s1", f"{root}/c1")
+    assert_same(counts, con, weblog_sql.LOG_STATUS_COUNTS_SQL)
+    hourly = stream.hourly_traffic_stream(spark, source, f"{root}/s2", f"{root}/c2")
+    assert_same(hourly, con, weblog_sql.LOG_HOURLY_TRAFFIC_SQL)

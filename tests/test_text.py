@@ -131,3 +131,30 @@ def test_approximate_top_words_bounds(spark, request, which):
     tenth = sorted(exact.values(), reverse=True)[min(10, len(exact)) - 1]
     must = {w for w, c in exact.items() if c > tenth + slack}
     assert must <= {r.word for r in got}
+
+
+def test_reports_over_written_files_match_sql(spark, sf001):
+    from quarry.session import scratch_dir
+
+    con = duck(sf001)
+    lines = text.corpus(spark, sf001)
+    words = scratch_dir(spark, "words")
+    text.write_word_counts(lines, words, files=3)
+    assert_same(text.word_count_report(spark, words), con, text_sql.WORD_COUNT_REPORT_SQL)
+    pairs = scratch_dir(spark, "pairs")
+    text.write_bigram_counts(lines, pairs, files=3)
+    assert_same(text.bigram_count_report(spark, pairs), con, text_sql.BIGRAM_COUNT_REPORT_SQL)
+    freqs = scratch_dir(spark, "freqs")
+    text.write_bigram_frequencies(lines, freqs, files=3)
+    assert_same(text.successor_report(spark, freqs, "the"), con, text_sql.SUCCESSOR_REPORT_SQL)
+
+
+def test_rewriting_count_files_needs_replace(spark, tiny):
+    from quarry.session import scratch_dir
+
+    lines = text.corpus(spark, tiny)
+    path = scratch_dir(spark, "words")
+    text.write_word_counts(lines, path)
+    with pytest.raises(Exception):
+        text.write_word_counts(lines, path)
+    assert text.write_word_counts(lines, path, replace=True).count() == text.word_count(lines).count()
