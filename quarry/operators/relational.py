@@ -172,12 +172,21 @@ def merge_count_maps(df: DataFrame, keys: Sequence[str], map_col: str, name: str
 def share_of_total(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "share") -> DataFrame:
     """Each value divided by its group's total, or by the grand total when ``by`` is empty.
 
-    The grand total is a scalar subquery (one partial sum per task, one value back),
-    never a window without partitioning, which would pull every row into one task.
+    Group totals are a grouped sum joined back on ``by``; unlike a window, the join lets
+    adaptive execution split a very large group over several tasks. The grand total is a
+    scalar subquery (one partial sum per task, one value back), never an unpartitioned
+    window, which would pull every row into one task.
     """
     if by:
-        total = F.sum(col).over(Window.partitionBy(*by))
-        return df.withColumn(name, F.col(col).cast("double") / total)
+        keys = {c: f"_key{i}" for i, c in enumerate(by)}
+        totals = df.groupBy(*[F.col(c).alias(k) for c, k in keys.items()]).agg(F.sum(col).alias("_total"))
+        # Null-safe equality keeps rows whose group key is null in their own group.
+        cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]
+        return (
+            df.join(totals, cond)
+            .withColumn(name, F.col(col).cast("double") / F.col("_total"))
+            .select(*df.columns, name)
+        )
     grand = df.agg(F.sum(col)).scalar()
     return df.withColumn(name, F.col(col).cast("double") / grand)
 

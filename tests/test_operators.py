@@ -52,6 +52,8 @@ def test_share_of_total(spark):
     df = spark.createDataFrame([("a", "g", 1), ("b", "g", 3), ("c", "h", 4)], "k string, g string, n int")
     assert {r.k: r.share for r in R.share_of_total(df, "n").collect()} == {"a": 0.125, "b": 0.375, "c": 0.5}
     assert {r.k: r.share for r in R.share_of_total(df, "n", ["g"]).collect()} == {"a": 0.25, "b": 0.75, "c": 1.0}
+    with_null = spark.createDataFrame([("a", None, 1), ("b", None, 3)], "k string, g string, n int")
+    assert {r.k: r.share for r in R.share_of_total(with_null, "n", ["g"]).collect()} == {"a": 0.25, "b": 0.75}
 
 
 def test_ordering_operators(spark):
