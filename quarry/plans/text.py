@@ -118,25 +118,40 @@ def word_forms(counts: DataFrame) -> DataFrame:
     )
 
 
+def _occurrences(lines: DataFrame, col: str) -> DataFrame:
+    """``(word, line_id, times)``: map-side partial counts make a token repeated within a
+    line cost one row, not one per occurrence."""
+    return token_rows(lines, col, keep=("line_id",)).groupBy("word", "line_id").agg(F.count(F.lit(1)).alias("times"))
+
+
+def _expand_ids(entries):
+    return F.flatten(
+        F.transform(F.sort_array(entries), lambda e: F.array_repeat(e["line_id"], e["times"].cast("int")))
+    )
+
+
 def inverted_index(lines: DataFrame, col: str = "line") -> DataFrame:
     """For each raw token, the ascending line ids of all its occurrences.
 
-    Occurrences are first reduced to ``(word, line_id, times)`` with map-side partial
-    counts, so a repeated token costs one row per line, not one per occurrence. Each
-    word's list is then assembled from those reduced rows.
+    Each word's list is one row, so a token on most lines carries a list as long as the
+    corpus; :func:`inverted_index_blocks` bounds the list per row.
     """
-    per_line = (
-        token_rows(lines, col, keep=("line_id",))
-        .groupBy("word", "line_id")
-        .agg(F.count(F.lit(1)).alias("times"))
-    )
-    return per_line.groupBy("word").agg(
-        F.flatten(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("line_id", "times"))),
-                lambda e: F.array_repeat(e["line_id"], e["times"].cast("int")),
-            )
-        ).alias("line_ids")
+    per_line = _occurrences(lines, col)
+    return per_line.groupBy("word").agg(_expand_ids(F.collect_list(F.struct("line_id", "times"))).alias("line_ids"))
+
+
+def inverted_index_blocks(lines: DataFrame, block_lines: int = 100_000, col: str = "line") -> DataFrame:
+    """The inverted index cut into blocks of ``line_id``: one row per word and block
+    (``block = line_id div block_lines``) with that block's ascending line ids.
+
+    Concatenating a word's rows in block order gives its :func:`inverted_index` list. No
+    row, and no task building one, holds more than one block of a common word.
+    """
+    # Floor division in integers: exact for any id, and negative ids round down too.
+    block = F.expr(f"(line_id - pmod(line_id, {int(block_lines)})) div {int(block_lines)}")
+    per_line = _occurrences(lines, col).withColumn("block", block.cast("bigint"))
+    return per_line.groupBy("word", "block").agg(
+        _expand_ids(F.collect_list(F.struct("line_id", "times"))).alias("line_ids")
     )
 
 
@@ -402,6 +417,10 @@ def inverted_index_job(spark: SparkSession, folder: str) -> DataFrame:
     return inverted_index(corpus(spark, folder))
 
 
+def inverted_index_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
+    return inverted_index_blocks(corpus(spark, folder))
+
+
 def line_numbering_job(spark: SparkSession, folder: str) -> DataFrame:
     return line_numbering(corpus(spark, folder))
 

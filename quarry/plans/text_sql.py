@@ -132,3 +132,8 @@ l AS (SELECT book, count(*)::BIGINT AS lines FROM corpus_lines GROUP BY book)
 SELECT l.book, lines, coalesce(unique_n, 0)::BIGINT AS unique_n, coalesce(total, 0)::BIGINT AS total,
        coalesce(singletons, 0)::BIGINT AS singletons
 FROM l LEFT JOIN b USING (book)"""
+
+INVERTED_INDEX_BLOCKS_SQL = "WITH" + _TOKENS + """,
+occ AS (SELECT line_id, unnest(t) AS word FROM toks)
+SELECT word, (line_id // 100000)::BIGINT AS block, list(line_id ORDER BY line_id) AS line_ids
+FROM occ GROUP BY word, line_id // 100000"""

@@ -14,6 +14,7 @@ CHECKED = [
     (text.word_summary_job, text_sql.WORD_SUMMARY_SQL),
     (text.word_forms_job, text_sql.WORD_FORMS_SQL),
     (text.inverted_index_job, text_sql.INVERTED_INDEX_SQL),
+    (text.inverted_index_blocks_job, text_sql.INVERTED_INDEX_BLOCKS_SQL),
     (text.line_numbering_job, text_sql.LINE_NUMBERING_SQL),
     (text.bigram_count_job, text_sql.BIGRAM_COUNT_SQL),
     (text.bigram_stripes_job, text_sql.BIGRAM_STRIPES_SQL),
@@ -158,3 +159,12 @@ def test_rewriting_count_files_needs_replace(spark, tiny):
     with pytest.raises(Exception):
         text.write_word_counts(lines, path)
     assert text.write_word_counts(lines, path, replace=True).count() == text.word_count(lines).count()
+
+
+def test_index_blocks_concatenate_to_the_index(spark, sf001):
+    lines = text.corpus(spark, sf001)
+    whole = {r.word: list(r.line_ids) for r in text.inverted_index(lines).collect()}
+    parts = {}
+    for r in sorted(text.inverted_index_blocks(lines, block_lines=37).collect(), key=lambda r: (r.word, r.block)):
+        parts.setdefault(r.word, []).extend(r.line_ids)
+    assert parts == whole
