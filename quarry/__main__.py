@@ -28,6 +28,7 @@ def _jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments and list or run a job; returns the exit code."""
     parser = argparse.ArgumentParser(prog="python -m quarry")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -98,10 +98,12 @@ PROFILE_COLUMNS = [
 
 
 def raw_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The service-call table as exported, repeated rows included."""
     return read_table(spark, folder, CALLS)
 
 
 def incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fire incident table (one row per incident and exposure)."""
     return read_table(spark, folder, INCIDENTS)
 
 
@@ -145,6 +147,7 @@ def schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def call_types(calls: DataFrame) -> DataFrame:
+    """Distinct non-null call types, compared exactly."""
     return calls.select("call_type").where(F.col("call_type").isNotNull()).distinct()
 
 
@@ -159,6 +162,7 @@ def calls_by_type(calls: DataFrame) -> DataFrame:
 
 
 def call_years(calls: DataFrame) -> DataFrame:
+    """Distinct calendar years of readable call dates, ascending."""
     return (
         call_day(calls.select("call_date"))
         .select(F.year("day").alias("year"))

@@ -46,6 +46,7 @@ FOREST_BINS = [50, 100]
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings of all sheets as one table."""
     return read_table(spark, folder, READINGS)
 
 
@@ -100,11 +101,13 @@ def linear_pipeline(penalty: float = LINEAR_PENALTY) -> tuple[Pipeline, LinearRe
 
 
 def tree_pipeline() -> tuple[Pipeline, DecisionTreeRegressor]:
+    """Regression tree with features cut into at most 100 bins."""
     dt = DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, predictionCol=PREDICTION, maxBins=100)
     return Pipeline(stages=[_assembler(), dt]), dt
 
 
 def forest_pipeline() -> tuple[Pipeline, RandomForestRegressor]:
+    """Random forest of 25 regression trees of depth at most 8, with a fixed seed."""
     rf = RandomForestRegressor(
         featuresCol="features", labelCol=LABEL, predictionCol=PREDICTION, numTrees=25, maxDepth=8, seed=FOREST_SEED
     )
@@ -121,6 +124,7 @@ def metrics(scored: DataFrame) -> DataFrame:
 
 
 def rmse_of(model: PipelineModel, rows: DataFrame) -> float:
+    """Root mean squared error of a fitted pipeline on ``rows``."""
     return RegressionEvaluator(labelCol=LABEL, predictionCol=PREDICTION, metricName="rmse").evaluate(
         model.transform(rows)
     )
@@ -139,6 +143,7 @@ def linear_terms(model: PipelineModel) -> DataFrame:
 
 
 def fit_linear(train: DataFrame, penalty: float = LINEAR_PENALTY) -> PipelineModel:
+    """Fit the ridge pipeline on the value columns of ``train``."""
     pipeline, _ = linear_pipeline(penalty)
     return pipeline.fit(train.select(*VALUES))
 
@@ -152,6 +157,7 @@ def residuals(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 
 def residual_histogram(resid: DataFrame, width: float = 0.5) -> DataFrame:
+    """Rows per bin of scaled residual ``z``; ``lower`` is the bin's lower edge."""
     b = F.floor(F.col("z") / width).cast("int")
     return (
         resid.groupBy(b.alias("bin"))
@@ -194,18 +200,21 @@ def _search(estimator: Pipeline, param, values, train: DataFrame, test: DataFram
 
 
 def tune_linear(data: DataFrame):
+    """Cross-validate the ridge penalty over the grid; returns the table and the refitted best model."""
     pipeline, lr = linear_pipeline()
     train, test = data.where(~F.col("is_test")), data.where("is_test")
     return _search(pipeline, lr.regParam, PENALTY_GRID, train, test, "reg_param", float)
 
 
 def tune_tree(data: DataFrame):
+    """Cross-validate the tree depth (2 or 3); returns the table and the refitted best model."""
     pipeline, dt = tree_pipeline()
     train, test = data.where(~F.col("is_test")), data.where("is_test")
     return _search(pipeline, dt.maxDepth, TREE_DEPTHS, train, test, "max_depth", int)
 
 
 def tune_forest(data: DataFrame):
+    """Cross-validate the forest bin count (50 or 100); returns the table and the refitted best model."""
     pipeline, rf = forest_pipeline()
     train, test = data.where(~F.col("is_test")), data.where("is_test")
     return _search(pipeline, rf.maxBins, FOREST_BINS, train, test, "max_bins", int)

@@ -16,6 +16,7 @@ FILES = "stored_files"
 
 
 def stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored files of all stores."""
     return read_table(spark, folder, FILES)
 
 

@@ -26,6 +26,7 @@ CORPUS = "corpus_lines"
 
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus table: one row per line of each book."""
     return read_table(spark, folder, CORPUS)
 
 
@@ -51,6 +52,7 @@ def bigram_rows(lines: DataFrame, col: str = "line") -> DataFrame:
 # -- word counts --------------------------------------------------------------------------
 
 def count_words(words: DataFrame) -> DataFrame:
+    """Occurrences of each value of ``word``."""
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -99,6 +99,7 @@ def size_stats(reqs: DataFrame) -> DataFrame:
 
 
 def status_counts(reqs: DataFrame) -> DataFrame:
+    """Requests per response code."""
     return reqs.groupBy("response_code").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -126,10 +127,12 @@ def top_hosts(reqs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def endpoint_hits(reqs: DataFrame) -> DataFrame:
+    """Requests per endpoint, compared exactly."""
     return reqs.groupBy("endpoint").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_endpoints(reqs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most requested endpoints, ties by endpoint descending; ranks 1..k."""
     return top_k(endpoint_hits(reqs), k, [F.desc("n"), F.desc("endpoint")]).select(
         F.col("rank").cast("int"), "endpoint", "n"
     )
@@ -141,6 +144,7 @@ def top_error_endpoints(reqs: DataFrame, k: int = 5) -> DataFrame:
 
 
 def unique_hosts(reqs: DataFrame) -> DataFrame:
+    """Exact number of distinct hosts."""
     return reqs.agg(F.count_distinct("host").alias("hosts"))
 
 
@@ -155,6 +159,7 @@ def hourly_hosts(reqs: DataFrame) -> DataFrame:
 
 
 def hourly_hosts_approx(reqs: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct hosts per hour of day."""
     return (
         reqs.groupBy("hour")
         .agg(F.approx_count_distinct("host", rsd).cast("double").alias("hosts"))
@@ -173,22 +178,27 @@ def hourly_requests_per_host(reqs: DataFrame) -> DataFrame:
 
 
 def not_found(reqs: DataFrame) -> DataFrame:
+    """Requests answered with 404."""
     return reqs.where(F.col("response_code") == 404)
 
 
 def not_found_count(reqs: DataFrame) -> DataFrame:
+    """Number of requests answered with 404 (one row)."""
     return reqs.agg(F.count_if(F.col("response_code") == 404).alias("n"))
 
 
 def not_found_endpoints(reqs: DataFrame, limit: int = 30) -> DataFrame:
+    """The first ``limit`` distinct endpoints, by name, that answered 404."""
     return not_found(reqs).select("endpoint").distinct().orderBy("endpoint").limit(limit)
 
 
 def top_not_found_endpoints(reqs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` endpoints most often answered with 404."""
     return top_endpoints(not_found(reqs), k)
 
 
 def hourly_not_found(reqs: DataFrame) -> DataFrame:
+    """404 responses per hour of day, ascending."""
     return not_found(reqs).groupBy("hour").agg(F.count(F.lit(1)).alias("n")).orderBy("hour")
 
 

@@ -20,6 +20,7 @@ def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> Data
 
 
 def drop_views(spark: SparkSession, *names: str) -> None:
+    """Drop temporary views registered by :func:`sql_over_views`."""
     for name in names:
         spark.catalog.dropTempView(name)
 

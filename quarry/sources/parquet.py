@@ -12,4 +12,5 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table back."""
     return spark.read.parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def epoch_writer(path: str):
+    """A ``foreachBatch`` function writing each batch to ``<path>/epoch=<id>``."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
