@@ -57,8 +57,28 @@ SELECT count(*)::BIGINT AS unique_n, coalesce(sum(n), 0)::BIGINT AS total,
        CASE WHEN count(*) = 0 THEN NULL ELSE sum(n)::DOUBLE / count(*) END AS mean
 FROM counts"""
 
-WORD_FORMS_SQL = "WITH" + _WORDS + """
-SELECT word, word || 's' AS plural, upper(word) AS upper, length(word)::INT AS length FROM counts"""
+# Upper-case forms from Unicode's special casing that DuckDB's upper() does not apply:
+# sharp s and the Latin ligatures, each becoming several capital letters.
+_SPECIAL_UPPER = [
+    ("\u00df", "SS"),
+    ("\ufb00", "FF"),
+    ("\ufb01", "FI"),
+    ("\ufb02", "FL"),
+    ("\ufb03", "FFI"),
+    ("\ufb04", "FFL"),
+    ("\ufb05", "ST"),
+    ("\ufb06", "ST"),
+]
+
+
+def _full_upper(expr: str) -> str:
+    for char, capitals in _SPECIAL_UPPER:
+        expr = f"replace({expr}, '{char}', '{capitals}')"
+    return f"upper({expr})"
+
+
+WORD_FORMS_SQL = "WITH" + _WORDS + f"""
+SELECT word, word || 's' AS plural, {_full_upper("word")} AS upper, length(word)::INT AS length FROM counts"""
 
 INVERTED_INDEX_SQL = "WITH" + _TOKENS + """,
 occ AS (SELECT line_id, unnest(t) AS word FROM toks)
