@@ -97,3 +97,21 @@ def test_assemble_and_predict(spark, sf001):
     scored = plant.predict(plant.fit_linear(rows), rows)
     assert "prediction" in scored.columns and "features" not in scored.columns
     assert scored.count() == rows.count()
+
+
+def test_model_ranking_laws_on_larger_tables(spark, data_root):
+    import os
+
+    folder = os.path.join(data_root, "sf0.1")
+    data = plant.labelled(plant.readings(spark, folder))
+    scores = {r.model: r for r in plant.compare_models(data).collect()}
+    assert scores["forest"].rmse == min(r.rmse for r in scores.values())
+    assert scores["tree"].rmse == max(r.rmse for r in scores.values())
+    assert all(r.r2 > 0.8 for r in scores.values())
+    tree = {r.max_depth: r.cv_rmse for r in plant.tune_tree(data)[0].collect()}
+    assert tree[3] < tree[2]
+    forest_cv = min(r.cv_rmse for r in plant.tune_forest(data)[0].collect())
+    linear_cv = min(r.cv_rmse for r in plant.tune_linear(data)[0].collect())
+    assert forest_cv < min(tree.values()) and forest_cv < linear_cv
+    share = data.agg(F.avg(F.col("is_test").cast("double"))).first()[0]
+    assert abs(share - 0.15) < 0.015
