@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import calls, plant
@@ -109,3 +110,30 @@ def test_table_export_loads_like_prepared_calls(spark, sf001):
     sheets = scratch_dir(spark, "sheets")
     write_delimited(read_table(spark, sf001, "plant_readings"), sheets, sep="\t", partition_by=["source_file"])
     assert_same(plant.read_sheets(spark, sheets), con, plant.PLANT_LOAD_SQL)
+
+
+def test_inferred_incident_schema(spark, sf001):
+    from quarry.sources.delimited import write_delimited
+    from quarry.sources.tables import read_table
+
+    csv = scratch_dir(spark, "incidents-csv")
+    write_delimited(read_table(spark, sf001, "fire_incidents"), csv)
+    types = {r.name: r.data_type for r in calls.inferred_schema(spark, csv).collect()}
+    assert types["incident_number"] == "bigint"
+    assert types["exposure_number"] == "int"
+    assert types["primary_situation"] == "string"
+    assert list(types)[:2] == ["incident_number", "exposure_number"]
+
+
+def test_ingest_rerun_replaces_and_splits_every_line(spark, sf001):
+    from quarry.plans import weblog
+
+    lines = weblog.raw_lines(spark, sf001)
+    root = scratch_dir(spark, "ingest")
+    first = weblog.ingest(lines, f"{root}/parsed", f"{root}/quarantine").count()
+    with pytest.raises(Exception):
+        weblog.ingest(lines, f"{root}/parsed", f"{root}/quarantine")
+    again = weblog.ingest(lines, f"{root}/parsed", f"{root}/quarantine", replace=True).count()
+    rejected = spark.read.parquet(f"{root}/quarantine").count()
+    assert first == again
+    assert again + rejected == lines.select("line_id").distinct().count()
