@@ -74,3 +74,19 @@ def test_streams_over_the_log_match_sql(spark, sf001):
     assert_same(counts, con, weblog_sql.LOG_STATUS_COUNTS_SQL)
     hourly = stream.hourly_traffic_stream(spark, source, f"{root}/s2", f"{root}/c2")
     assert_same(hourly, con, weblog_sql.LOG_HOURLY_TRAFFIC_SQL)
+
+
+def test_hourly_windows_survive_restart(spark):
+    first, second = _batches()
+    source = scratch_dir(spark, "log-src")
+    root = scratch_dir(spark, "log-run")
+    spark.createDataFrame(first, SCHEMA).coalesce(1).write.parquet(source)
+    stream.hourly_traffic_stream(spark, source, f"{root}/sink", f"{root}/ckpt").collect()
+    spark.createDataFrame(second, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    rows = stream.hourly_traffic_stream(spark, source, f"{root}/sink", f"{root}/ckpt").collect()
+    got = {r.window_start: (r.requests, r.hosts, r.bytes) for r in rows}
+    assert got == {
+        dt.datetime(2026, 8, 1, 12): (3, 2, 15),
+        dt.datetime(2026, 8, 2, 1): (1, 1, 10),
+        dt.datetime(2026, 8, 4, 19): (1, 1, 10),
+    }
