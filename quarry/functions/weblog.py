@@ -71,6 +71,19 @@ def clock_time(text: Column) -> Column:
     )
 
 
+def event_instant(date_time: Column, zone: Column) -> Column:
+    """The instant of a line's clock time in its ``+hhmm`` zone (a zone-aware timestamp)."""
+    offset = F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2))
+    d = date_time
+    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.hour(d), F.minute(d), F.second(d), offset)
+
+
+def utc_clock(instant: Column) -> Column:
+    """An instant as a zone-less timestamp on the UTC clock, whatever the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def parse_log(
     df: DataFrame,
     pattern: str = LENIENT_PATTERN,

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.weblog import FIELDS, LENIENT_PATTERN, STRICT_PATTERN, parse_log
+from quarry.functions.weblog import FIELDS, LENIENT_PATTERN, STRICT_PATTERN, event_instant, parse_log, utc_clock
 from quarry.operators.relational import top_k
 from quarry.session import output_dir
 from quarry.sources.tables import read_table
@@ -225,6 +225,20 @@ def daily_traffic(reqs: DataFrame) -> DataFrame:
     )
 
 
+def hourly_traffic(lines: DataFrame) -> DataFrame:
+    """Requests, distinct hosts and bytes per one-hour window of the UTC clock, where a
+    line's instant is its clock time minus its zone offset (the batch form of the hourly
+    stream report)."""
+    parsed = parse_log(lines, keep=("line_id",), zone=True).where("parsed")
+    start = F.date_trunc("hour", utc_clock(event_instant(F.col("date_time"), F.col("zone")))).cast("timestamp_ntz")
+    events = distinct_lines(parsed.select("line_id", "host", "content_size", start.alias("window_start")))
+    return events.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("host").alias("hosts"),
+        F.sum("content_size").cast("bigint").alias("bytes"),
+    )
+
+
 def size_quantiles_approx(reqs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quartiles and 99th percentile of size; rank error at most ``1 / accuracy``."""
     q = F.percentile_approx("content_size", [0.25, 0.5, 0.75, 0.99], accuracy)
@@ -361,6 +375,10 @@ def log_daily_traffic_job(spark, folder):
     return daily_traffic(_requests(spark, folder, ('date_time', 'host', 'content_size', 'response_code')))
 
 
+def log_hourly_traffic_job(spark, folder):
+    return hourly_traffic(raw_lines(spark, folder))
+
+
 def log_size_quantiles_approx_job(spark, folder):
     return size_quantiles_approx(_requests(spark, folder, ('content_size',)))
 

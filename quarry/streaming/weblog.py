@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.weblog import parse_log
+from quarry.functions.weblog import event_instant, parse_log, utc_clock
 from quarry.plans.weblog import RAW_SCHEMA
 from quarry.streaming.sinks import epoch_writer, latest
 
@@ -36,19 +36,10 @@ def read_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
 def accepted_events(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Accepted requests with the instant ``event_at``, each ``line_id`` once."""
     parsed = parse_log(lines, keep=("line_id",), zone=True)
-    offset = F.concat(F.substring("zone", 1, 3), F.lit(":"), F.substring("zone", 4, 2))
-    d = F.col("date_time")
-    instant = F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.hour(d), F.minute(d), F.second(d), offset)
-    events = parsed.where("parsed").withColumn("event_at", instant)
+    events = parsed.where("parsed").withColumn("event_at", event_instant(F.col("date_time"), F.col("zone")))
     return events.withWatermark("event_at", lateness).dropDuplicates(["line_id", "event_at"])
 
 
-def utc_clock(instant):
-    """An instant as a zone-less timestamp on the UTC clock, whatever the session time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
 def _run(query_df: DataFrame, sink: str, checkpoint: str) -> None:
     query = (
         query_df.writeStream.outputMode("update")

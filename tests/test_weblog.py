@@ -25,6 +25,7 @@ CHECKED = [
     (weblog.log_hourly_404_job, weblog_sql.LOG_HOURLY_404_SQL),
     (weblog.log_host_error_rates_job, weblog_sql.LOG_HOST_ERROR_RATES_SQL),
     (weblog.log_daily_traffic_job, weblog_sql.LOG_DAILY_TRAFFIC_SQL),
+    (weblog.log_hourly_traffic_job, weblog_sql.LOG_HOURLY_TRAFFIC_SQL),
     (weblog.log_ingest_job, weblog_sql.LOG_INGEST_SQL),
 ]
 
