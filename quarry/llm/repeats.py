@@ -116,7 +116,7 @@ def _cut(length: int):
                 data, head = text.encode(), (batch.column("id")[row].as_py(), batch.column("version")[row].as_py())
                 for b in batch.column("blocks")[row].as_py():
                     out.append((*head, b["core"], b["low"], b["crowded"], data[b["low"] : b["high"] + length]))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
             columns = zip(*out, strict=True) if out else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
@@ -164,7 +164,7 @@ def _sort(length: int):
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([rows[i][1] for i in own], pa.int64()),
-                pa.array([rows[i][2] for i in own], pa.int64()),
+                pa.array([rows[i][2] for i in own], pa.int32()),
                 pa.array(low + offset[new], pa.int64()),
                 pa.array(low + offset[last] + length, pa.int64()),
             ],
@@ -246,43 +246,36 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     source = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")
-    ).withColumns({"id": F.coalesce("doc_id", F.lit(_LAST_ID)), "version": F.coalesce(F.xxhash64("text"), F.lit(0))})
+    ).withColumns({"id": F.coalesce("doc_id", F.lit(_LAST_ID)), "version": F.hash("text")})
     texts = source.where(F.octet_length("text") >= length).select("id", "version", "text")
     blocks = texts.mapInArrow(
-        _blocks(length), "id long, version long, core long, block long, low int, high int"
+        _blocks(length), "id long, version int, core long, block long, low int, high int"
     )
     place = F.struct("id", "version", "low")
-    owners = (
-        blocks.groupBy("core")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("block").alias("one"), F.max("block").alias("other"))
-        .where("n > 1")
-        .select("core", (F.col("one") != F.col("other")).alias("mixed"))
-    )
+    owners = blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
     shared = pin(blocks.join(owners, "core"))
-    kinds = pin(
-        shared.groupBy("core", "block", "mixed").agg(F.min(place).alias("first"), F.min_by("high", place).alias("high"))
-    )
+    kinds = pin(shared.groupBy("core", "block").agg(F.min(place).alias("first"), F.min_by("high", place).alias("high")))
     whole = (
-        shared.join(kinds.select("core", "block", "first"), ["core", "block"])
+        shared.join(kinds.drop("high"), ["core", "block"])
         .where(place != F.col("first"))
         .select("id", "version", F.col("low").cast("long").alias("start"), (F.col("high") + length).cast("long").alias("stop"))
     )
-    doubt = kinds.where("mixed")
-    crowd = doubt.groupBy("core").agg((F.count(F.lit(1)) > CROWDED).alias("crowded"))
+    mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    mixed = mixed.select("core", (F.col("n") > CROWDED).alias("crowded"))
     wanted = (
-        doubt.join(crowd, "core")
+        kinds.join(mixed, "core")
         .select("first.id", "first.version", F.struct("core", "first.low", "high", "crowded").alias("b"))
         .groupBy("id", "version")
         .agg(F.collect_list("b").alias("blocks"))
     )
     pieces = pin(
         texts.dropDuplicates(["id", "version"]).join(wanted, ["id", "version"]).mapInArrow(
-            _cut(length), "id long, version long, core long, low int, crowded boolean, piece binary"
+            _cut(length), "id long, version int, core long, low int, crowded boolean, piece binary"
         )
     )
-    spans = "id long, version long, start long, stop long"
+    spans = "id long, version int, start long, stop long"
     sorted_ = pieces.where("not crowded").repartition("core").sortWithinPartitions("core").mapInArrow(_sort(length), spans)
-    windows = pieces.where("crowded").mapInArrow(_windows(length), "id long, version long, start long, window long")
+    windows = pieces.where("crowded").mapInArrow(_windows(length), "id long, version int, start long, window long")
     at = F.struct("id", "version", "start")
     firsts = windows.groupBy("window").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     counted = (
