@@ -12,7 +12,7 @@ propose pairs: a link exists when the full shingle sets reach the threshold.
 Buckets can hold a large part of all documents, so pairs within one are never all listed.
 Instead a few members of each bucket are compared with all others, found links are joined into
 components, and this repeats for buckets whose members not yet compared still lie in more than
-one component. Any pair left out is then already connected, so components come out as if every
+one component, with more members each time. Any pair left out is then already connected, so components come out as if every
 pair had been compared.
 """
 
@@ -33,7 +33,7 @@ UNIVERSE = 1 << 20
 SEED = 20240229
 BANDS = 24
 ROWS = 5
-PIVOTS = 8
+PIVOTS = 4
 
 _WORD = textblocks.byte_table(outside=b" \t\n\v\f\r")
 _windows: dict[int, np.ndarray] = {}
@@ -180,9 +180,10 @@ def _link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     spark = members.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     waiting = members.withColumn("component_id", F.col("id"))
+    pivots_each = PIVOTS
     while True:
         order = Window.partitionBy("key").orderBy("id")
-        pivots = waiting.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PIVOTS)
+        pivots = waiting.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots_each)
         pivots = pin(pivots.select("key", F.col("id").alias("pivot"), F.col("size").alias("pivot_size"), F.col("component_id").alias("pivot_component")))
         small, large = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
         pairs = (
@@ -214,3 +215,4 @@ def _link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         waiting = pin(rest.join(open_keys, "key").select("key", "id", "size", "component_id"))
         if waiting.isEmpty():
             return links
+        pivots_each *= 16
