@@ -9,11 +9,10 @@ signature is a running minimum over contiguous rows.
 Coordinates are cut into bands; documents that agree on a band share a bucket. Buckets only
 propose pairs: a link exists when the full shingle sets reach the threshold.
 
-Buckets can hold a large part of all documents, so pairs within one are never all listed.
-Instead a few members of each bucket are compared with all others, found links are joined into
-components, and this repeats for buckets whose members not yet compared still lie in more than
-one component, with more members each time. Any pair left out is then already connected, so components come out as if every
-pair had been compared.
+Buckets can hold a large part of all documents, so pairs within one are never all listed. First a few
+members of each bucket are compared with all others, which connects most groups of copies. Buckets
+that still span several components are then compared in full, in cells of bounded size that count
+common shingles by matrix products and return only enough links to connect what belongs together.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import textblocks
+from quarry.llm.cells import groups, labels, pair_cells
 from quarry.llm.graph import connected_components
 from quarry.session import pin
 
@@ -34,6 +34,7 @@ SEED = 20240229
 BANDS = 24
 ROWS = 5
 PIVOTS = 4
+CELL_BLOCK = 512
 
 _WORD = textblocks.byte_table(outside=b" \t\n\v\f\r")
 _windows: dict[int, np.ndarray] = {}
@@ -177,42 +178,62 @@ def near_duplicates(
 
 def _link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links that connect all bucket members which the full set of links connects."""
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    waiting = members.withColumn("component_id", F.col("id"))
-    pivots_each = PIVOTS
-    while True:
-        order = Window.partitionBy("key").orderBy("id")
-        pivots = waiting.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots_each)
-        pivots = pin(pivots.select("key", F.col("id").alias("pivot"), F.col("size").alias("pivot_size"), F.col("component_id").alias("pivot_component")))
-        small, large = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
-        pairs = (
-            waiting.join(pivots, "key")
-            .where((F.col("component_id") != F.col("pivot_component")) & (small * 100 >= large * percent))
-            .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-            .distinct()
-        )
-        both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-            sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"
-        )
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        union = F.size("of_a") + F.size("of_b") - common
-        links = pin(links.union(both.where(common * 100 >= union * percent).select("a", "b")))
-        # What was a pivot has met its whole bucket; the rest matters while it spans components.
-        rest = waiting.drop("component_id").join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
-        rest = pin(rest)
-        if rest.isEmpty():
-            return links
-        rest = rest.join(connected_components(links), "id", "left").withColumn(
-            "component_id", F.coalesce("component_id", "id")
-        )
-        open_keys = (
-            rest.groupBy("key")
-            .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-            .where("low != high")
-            .select("key")
-        )
-        waiting = pin(rest.join(open_keys, "key").select("key", "id", "size", "component_id"))
-        if waiting.isEmpty():
-            return links
-        pivots_each *= 16
+    order = Window.partitionBy("key").orderBy("id")
+    pivots = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PIVOTS)
+    pivots = pin(pivots.select("key", F.col("id").alias("pivot"), F.col("size").alias("pivot_size")))
+    small, large = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
+    pairs = (
+        members.join(pivots, "key")
+        .where((F.col("id") != F.col("pivot")) & (small * 100 >= large * percent))
+        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        .distinct()
+    )
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"
+    )
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    union = F.size("of_a") + F.size("of_b") - common
+    links = pin(both.where(common * 100 >= union * percent).select("a", "b"))
+
+    # What was a pivot has met its whole bucket; the rest matters while it spans components.
+    rest = members.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
+    rest = rest.join(connected_components(links), "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    open_keys = (
+        rest.groupBy("key")
+        .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+        .where("low != high")
+        .select("key")
+    )
+    waiting = pin(rest.join(open_keys, "key").select("key", "id"))
+    cells = pair_cells(waiting.join(sets, "id"), CELL_BLOCK)
+    return links.union(cells.mapInArrow(_compare(percent), "a long, b long"))
+
+
+def _compare(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, ["key", "left", "right"]):
+            if group.num_rows < 2:
+                continue
+            ids = pa.concat_arrays(group.column("id").chunks).to_numpy()
+            own = pa.concat_arrays(group.column("shingles").chunks)
+            sizes = np.diff(own.offsets.to_numpy())
+            row = np.repeat(np.arange(len(ids)), sizes)
+            _, column, times = np.unique(own.flatten().to_numpy(), return_inverse=True, return_counts=True)
+            shared = times > 1  # others cannot be common
+            place = np.cumsum(shared) - 1
+            keep = shared[column]
+            row, column = row[keep], place[column[keep]]
+            by_column = np.argsort(column, kind="stable")
+            row, column = row[by_column], column[by_column]
+            common = np.zeros((len(ids), len(ids)), np.float32)
+            for at in range(0, int(shared.sum()), 4096):
+                a, b = np.searchsorted(column, [at, at + 4096])
+                part = np.zeros((len(ids), 4096), np.float32)
+                part[row[a:b], column[a:b] - at] = 1
+                common += part @ part.T
+            links = common * 100 >= percent * (sizes[:, None] + sizes[None, :] - common)
+            found = labels(links)
+            linked = found != np.arange(len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[found[linked]])], ["a", "b"])
+
+    return run

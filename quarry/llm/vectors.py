@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.cells import groups, labels, pair_cells
 from quarry.llm.graph import connected_components
 from quarry.session import pin
 
@@ -53,26 +54,6 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return out
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Whole groups of rows that arrive sorted by ``keys``."""
-    held: list[pa.RecordBatch] = []
-    previous = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        value = np.stack([batch.column(k).to_numpy() for k in keys])
-        cuts = [0, *(np.flatnonzero((value[:, 1:] != value[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            current = tuple(value[:, a])
-            if held and current != previous:
-                yield pa.Table.from_batches(held).combine_chunks()
-                held = []
-            held.append(batch.slice(a, b - a))
-            previous = current
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _apart(candidates: list[np.ndarray]) -> np.ndarray:
     points = np.zeros((0, max(map(len, candidates))))
     for v in candidates:
@@ -106,20 +87,9 @@ def _post(points: np.ndarray, nearest: int):
     return run
 
 
-def _labels(links: np.ndarray) -> np.ndarray:
-    """For a symmetric link matrix, the first member of each one's component."""
-    label = np.arange(len(links))
-    while True:
-        low = np.minimum(label, np.where(links, label, len(links)).min(axis=1))
-        low = low[low]
-        if (low == label).all():
-            return label
-        label = low
-
-
 def _compare(cosine: float, points: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["key", "left", "right"]):
+        for group in groups(batches, ["key", "left", "right"]):
             if group.num_rows < 2:
                 continue
             columns = {c: pa.concat_arrays(group.column(c).chunks) for c in ("key", "id", "n", "block", "left", "right", "v", "near")}
@@ -147,7 +117,7 @@ def _compare(cosine: float, points: int):
                 count += np.bincount(j[own], n[i[own]], len(ids)).astype(np.int64)
             linked = links.any(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[linked]), pa.array(count[linked]), pa.array(ids[_labels(links)][linked])], ["id", "links", "other"]
+                [pa.array(ids[linked]), pa.array(count[linked]), pa.array(ids[labels(links)][linked])], ["id", "links", "other"]
             )
 
     return run
@@ -174,19 +144,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     points = _apart([np.array(r["v"]) for r in picked])
     posts = equal.mapInArrow(_post(points, NEAREST_PIVOTS), "key long, id long, n long, v array<double>, near array<int>")
-    sizes = posts.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / LIST_BLOCK).cast("int")
-    cells = (
-        posts.join(sizes, "key")
-        .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("left", F.least("block", "with"))
-        .withColumn("right", F.greatest("block", "with"))
-        .select("key", "left", "right", "block", "id", "n", "v", "near")
-        .repartition("key", "left", "right")
-        .sortWithinPartitions("key", "left", "right")
-    )
+    cells = pair_cells(posts, LIST_BLOCK)
     found = pin(cells.mapInArrow(_compare(cosine, len(points)), "id long, links long, other long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     members = rows.join(equal.withColumnRenamed("id", "first"), "v").select("id", "first", "n")
@@ -248,7 +206,7 @@ def search_block(points: np.ndarray, queries: np.ndarray, longest: float, k: int
 
 def _search(longest: float, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["query_block", "point_block"]):
+        for group in groups(batches, ["query_block", "point_block"]):
             asks = pa.concat_arrays(group.column("asks").chunks).to_numpy(zero_copy_only=False)
             ids = pa.concat_arrays(group.column("id").chunks).to_numpy()
             x = _matrix(pa.concat_arrays(group.column("v").chunks))
