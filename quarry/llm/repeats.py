@@ -155,7 +155,7 @@ def _sort(length: int):
     """Suffix arrays over batches of whole owners; rows arrive in order of owner."""
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
-        rows.sort(key=lambda r: r[1:4])
+        rows = sorted(dict.fromkeys(rows), key=lambda r: r[1:4])  # a repeated row is no repeat of itself
         piece, offset = repeated_starts([r[4] for r in rows], length)
         new = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1)])) if len(piece) else piece
         last = np.append(new[1:], len(piece)) - 1 if len(piece) else piece
@@ -245,9 +245,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     get the same result. ``length`` has to exceed ``CORE``. Blocks are told apart by 64-bit hashes.
     """
     source = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")
-    ).withColumns({"id": F.coalesce("doc_id", F.lit(_LAST_ID)), "version": F.hash("text")})
-    texts = source.where(F.octet_length("text") >= length).select("id", "version", "text")
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"), F.col(text_col).cast("string").alias("text")
+    )
+    once = source.groupBy("id").count().where("count > 1").isEmpty()
+    source = source.select("id", (F.lit(0) if once else F.hash("text")).alias("version"), "text")
+    texts = source.where(F.octet_length("text") >= length)
     blocks = texts.mapInArrow(
         _blocks(length), "id long, version int, core long, block long, low int, high int"
     )
@@ -268,10 +270,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .groupBy("id", "version")
         .agg(F.collect_list("b").alias("blocks"))
     )
-    pieces = pin(
-        texts.dropDuplicates(["id", "version"]).join(wanted, ["id", "version"]).mapInArrow(
-            _cut(length), "id long, version int, core long, low int, crowded boolean, piece binary"
-        )
+    # The same shuffle of the texts serves here and at the end.
+    pieces = source.join(wanted, ["id", "version"]).mapInArrow(
+        _cut(length), "id long, version int, core long, low int, crowded boolean, piece binary"
     )
     spans = "id long, version int, start long, stop long"
     sorted_ = pieces.where("not crowded").repartition("core").sortWithinPartitions("core").mapInArrow(_sort(length), spans)
@@ -283,6 +284,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("id", "version", "start", (F.col("start") + length).alias("stop"))
     )
     found = whole.union(sorted_).union(counted).groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return source.join(found, ["id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
+    doc_id = F.nullif("id", F.lit(_LAST_ID)).alias("doc_id")
+    return source.join(found, ["id", "version"], "left").select(doc_id, "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
