@@ -8,14 +8,16 @@ weight) otherwise. The tropical shortest path is then the one segmentation that
 rank would give, so results equal the reference encoder's without simulating merges on texts.
 
 No piece has ``▁`` after another character, so the best path passes through a free state before
-every run of ``▁``: a text's path is the paths of its words in a row, each found once and kept.
+every run of ``▁``, and where a letter meets a punctuation mark if no piece joins them. A text's path is
+the paths of its words in a row, each found once and kept.
 """
 
 from __future__ import annotations
 
-import heapq
+import math
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,14 @@ from pyspark.sql import functions as F
 from quarry.llm import textblocks
 
 SPACE = "▁"
-_UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_UNIT = f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
+_LETTER, _MARK = "A-Za-zÀ-ÖØ-öø-ɏ", r"\n\t\r!-@\[-`{-~"
+_FINE_UNIT = (
+    f"{SPACE}*[{_LETTER}]+(?=[{_MARK}{SPACE}]|\\Z)|{SPACE}*[{_MARK}]+(?=[{_LETTER}{SPACE}]|\\Z)|{_UNIT}"
+)
+_MIXED = re.compile(f"[{_LETTER}][{_MARK}]|[{_MARK}][{_LETTER}]")
 _KEPT_WORDS = 400_000
+_KEPT_PAIRS = 1_000_000
 _LONGEST_KEPT = 64
 
 
@@ -82,56 +90,69 @@ class PieceTransducer:
             raise ValueError("models that rewrite characters or drop white space are not supported")
         if -1 in self.byte_ids or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("the model needs byte pieces, and white space only at the start of a piece")
+        self.unit = re.compile(_UNIT if any(map(_MIXED.search, self.ids)) else _FINE_UNIT)
         self.prefix = bool(rules.get(3, 1))
         self.longest = max(map(len, self.ids), default=1)
+        self.built: dict[str, list[tuple[float, str, str]] | None] = {}
         self.beside: dict[tuple[str, str], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """Merge the best-ranked pair, leftmost first, until none is left; for short strings."""
-        parts: list[str | None] = list(text)
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        queue: list[tuple[float, int, str]] = []
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] < len(parts):
-                both = parts[left] + parts[after[left]]
-                if both in self.rank:
-                    heapq.heappush(queue, (self.rank[both], left, both))
-
-        for i in range(len(parts)):
-            offer(i)
-        while queue:
-            _, left, both = heapq.heappop(queue)
-            if parts[left] is None or after[left] >= len(parts) or parts[left] + parts[after[left]] != both:
-                continue
-            right = after[left]
-            parts[left], parts[right] = both, None
-            after[left] = after[right]
-            if after[left] < len(parts):
-                before[after[left]] = left
-            offer(before[left])
-            offer(left)
-        return [p for p in parts if p is not None]
+    def growth(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """The merges that build a piece: rank, and the first and last part after each.
+
+        None if merging the piece's characters does not lead back to it.
+        """
+        if piece not in self.built:
+            parts, steps = list(piece), []
+            while len(parts) > 1:
+                rank, at = min((self.rank.get(a + b, math.inf), i) for i, (a, b) in enumerate(pairwise(parts)))
+                if rank == math.inf:
+                    break
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+                steps.append((rank, parts[0], parts[-1]))
+            self.built[piece] = steps if len(parts) == 1 else None
+        return self.built[piece]
 
     def weight_free(self, left: str, right: str) -> bool:
-        """Whether the chain may step from one piece to the next."""
-        pair = (left, right)
-        known = self.beside.get(pair)
+        """Whether the chain may step from one piece to the next.
+
+        Both are built side by side in order of rank; the step is impossible if a merge across their
+        border comes up before both are complete, or after.
+        """
+        known = self.beside.get((left, right))
         if known is None:
-            if len(self.beside) > 2_000_000:
+            if len(self.beside) > _KEPT_PAIRS:
                 self.beside.clear()
-            known = self.beside[pair] = self.merged(left + right) == [left, right]
+            known = self.beside[left, right] = self._stay_apart(left, right)
         return known
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        ours, theirs = self.growth(left), self.growth(right)
+        if ours is None or theirs is None:
+            return False
+        last, first = left[-1], right[0]
+        i = j = 0
+        while True:
+            across = self.rank.get(last + first, math.inf)
+            mine = ours[i][0] if i < len(ours) else math.inf
+            other = theirs[j][0] if j < len(theirs) else math.inf
+            if mine < math.inf and mine <= across and mine <= other:
+                last = ours[i][2]
+                i += 1
+            elif other < across:
+                first = theirs[j][1]
+                j += 1
+            else:
+                return across == math.inf
+
     def path(self, word: str) -> tuple[int, ...]:
         """Ids on the shortest path through one word."""
-        n = len(word)
+        n, ids = len(word), self.ids
         last: list[str | None] = [""] + [None] * n  # the piece by which the best path reaches a place
         for end in range(1, n + 1):
             for start in range(max(0, end - self.longest), end):
                 piece = word[start:end]
-                if last[start] is None or piece not in self.ids and end - start > 1:
+                if piece not in ids and end - start > 1 or last[start] is None:
                     continue
                 if start == 0 or self.weight_free(last[start], piece):
                     last[end] = piece
@@ -159,7 +180,7 @@ class PieceTransducer:
         if not text:
             return []
         out: list[int] = []
-        for ids in map(self.word, _UNIT.findall(SPACE * self.prefix + text.replace(" ", SPACE))):
+        for ids in map(self.word, self.unit.findall(SPACE * self.prefix + text.replace(" ", SPACE))):
             out += ids
         return out
 
