@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
-DATETIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M$"
+DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+DATETIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:[0-5]\d [AP]M\z"
 
 
 def us_date(text: Column) -> Column:

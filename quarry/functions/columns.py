@@ -24,16 +24,22 @@ def string_columns(df: DataFrame, col: str, suffix: str = "s") -> DataFrame:
 
 def arithmetic_columns(df: DataFrame, a: str, b: str) -> DataFrame:
     """Sum, difference, negation, modulo, true and integer division (null on a zero
-    divisor), absolute value and rounding."""
+    divisor), absolute value and rounding.
+
+    Integer division rounds down and the modulo has the divisor's sign, so
+    ``int_div * b + mod = a``; both stay in integers, exact for any ``bigint``.
+    """
     x, y = F.col(a), F.col(b)
+    rest = F.when(y != 0, x % y)
+    below = (rest != 0) & ((rest < 0) != (y < 0))  # cutting towards zero would round up
     return df.withColumns(
         {
             "add": x + y,
             "sub": x - y,
             "neg": -x,
-            "mod": F.when(y != 0, F.pmod(x, y)),
+            "mod": F.when(below, rest + y).otherwise(rest),
             "div": F.try_divide(x.cast("double"), y.cast("double")),
-            "int_div": F.when(y != 0, F.floor(x / y)).cast("bigint"),
+            "int_div": F.when(y != 0, F.expr(f"`{a}` div `{b}`") - below.cast("int")).cast("bigint"),
             "abs": F.abs(x),
             "round": F.round(x.cast("double") / F.when(y != 0, y), 2),
         }

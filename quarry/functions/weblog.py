@@ -40,7 +40,7 @@ _MARK = "\u0000"
 
 # English month abbreviations, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-CLOCK_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}$"
+CLOCK_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:[0-5]\d\z"
 
 FIELDS = [
     "host",
@@ -72,10 +72,15 @@ def clock_time(text: Column) -> Column:
 
 
 def event_instant(date_time: Column, zone: Column) -> Column:
-    """The instant of a line's clock time in its ``+hhmm`` zone (a zone-aware timestamp)."""
-    offset = F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2))
+    """The instant of a line's clock time in its ``+hhmm`` zone (a zone-aware timestamp).
+
+    The offset is subtracted as minutes, so any four digits work, also those no real zone has.
+    """
+    minutes = F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 4, 2).cast("int")
+    ahead = F.when(F.substring(zone, 1, 1) == "-", -minutes).otherwise(minutes)
     d = date_time
-    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.hour(d), F.minute(d), F.second(d), offset)
+    clock = F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.hour(d), F.minute(d), F.second(d), F.lit("UTC"))
+    return F.timestamp_add("MINUTE", -ahead, clock)
 
 
 def utc_clock(instant: Column) -> Column:

@@ -27,12 +27,11 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name`` = 0, 1, 2, ... following ``order_by`` (which must be a total order).
 
-    ``partitions`` sets how many range partitions carry the rows; by default the larger of
-    the session's shuffle partition count and the input's partition count, so a range
-    partition is no bigger than an input split.
+    ``partitions`` sets how many range partitions carry the rows; by default the
+    session's shuffle partition count.
     """
     spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = (
         df.repartitionByRange(n, *order)

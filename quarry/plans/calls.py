@@ -310,29 +310,39 @@ def per_unit_type_year(calls: DataFrame) -> DataFrame:
 
 # -- loading the export ------------------------------------------------------------------
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, null_mark: str = "", multi_line: bool = False) -> DataFrame:
     """Read the CSV export with its header, applying the declared schema by position.
 
     Quotes inside quoted fields are doubled, as in RFC 4180. A row that does not fit the
-    schema fails the job instead of turning into nulls.
+    schema fails the job instead of turning into nulls. ``null_mark`` and ``multi_line`` are as in
+    ``read_csv_typed``.
     """
     return (
         spark.read.schema(EXPORT_SCHEMA)
         .option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("nullValue", null_mark)
+        .option("multiLine", multi_line)
         .csv(path)
     )
 
 
-def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, files: int | None = None) -> DataFrame:
+def csv_to_parquet(
+    spark: SparkSession,
+    csv_path: str,
+    parquet_path: str,
+    files: int | None = None,
+    null_mark: str = "",
+    multi_line: bool = False,
+) -> DataFrame:
     """Load the export, de-duplicate, convert the ten date-time texts, write Parquet and
     read the written table back. Fails if ``parquet_path`` already exists.
 
     ``files`` fixes the number of output files; by default there is one per task, so the
     write stays as parallel as the read.
     """
-    prepared = prepare(distinct_calls(read_export(spark, csv_path)))
+    prepared = prepare(distinct_calls(read_export(spark, csv_path, null_mark, multi_line)))
     if files:
         prepared = prepared.repartition(files)
     prepared.write.mode("errorifexists").parquet(parquet_path)

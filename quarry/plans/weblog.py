@@ -9,7 +9,6 @@ the columns a report needs (Catalyst prunes the rest before the exchange).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -264,16 +263,11 @@ def ingest(lines: DataFrame, parsed_path: str, quarantine_path: str, replace: bo
     parsed = parse_lines(
         distinct_lines(lines), LENIENT_PATTERN, keep=("line_id", "source", "received_at", "line")
     )
-    # Both outputs come from one de-duplicated, parsed table: keep it for the second write
-    # (spilling to disk as needed; lost blocks are recomputed from the input).
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.where("parsed").select(*INGESTED_COLUMNS).write.mode(mode).parquet(parsed_path)
-        parsed.where(~F.col("parsed")).select("line_id", "source", "received_at", "line").write.mode(
-            mode
-        ).parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    parsed.where("parsed").select(*INGESTED_COLUMNS).write.mode(mode).parquet(parsed_path)
+    # Parsing again for the few rejects is cheaper than keeping the whole log on the executors.
+    parsed.where(~F.col("parsed")).select("line_id", "source", "received_at", "line").write.mode(mode).parquet(
+        quarantine_path
+    )
     return spark.read.parquet(parsed_path)
 
 

@@ -1,34 +1,26 @@
-"""An idempotent upsert sink for streaming aggregates, on plain Parquet files.
+"""An idempotent sink for per-batch sums of a stream, on plain Parquet files.
 
-Each micro-batch of an ``update``-mode aggregation holds the new values of the keys it
-touched. ``foreachBatch`` writes them to ``<path>/epoch=<id>``, replacing that folder, so
-a batch replayed after a failure overwrites its own output instead of adding to it. The
-current table is, per key, the row of the latest epoch.
+``foreachBatch`` writes what a micro-batch adds to ``<path>/epoch=<id>``, replacing that folder, so a
+batch replayed after a failure overwrites its own output instead of adding to it. Readers add
+the epochs up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
-def epoch_writer(path: str):
-    """A ``foreachBatch`` function writing each batch to ``<path>/epoch=<id>``."""
+def epoch_writer(path: str, summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing ``summarise(batch)`` to ``<path>/epoch=<id>``."""
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        summarise(batch).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
     return write
 
 
-def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Per key, the values of the latest epoch that updated it.
-
-    Epoch folders are discovered as a partition column; the window is partitioned by the
-    keys, so each key's few versions are compared within one task.
-    """
-    reader = spark.read.schema(f"{schema}, epoch bigint")
-    rows = reader.parquet(path)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
-    return rows.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "epoch")
+def epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all epochs."""
+    return spark.read.schema(f"{schema}, epoch bigint").parquet(path).drop("epoch")

@@ -1,11 +1,9 @@
 """Log reports over the access log read as a stream of files.
 
-Files arrive in delivery (``received_at``) order. Lines are parsed as in the batch reports,
-and the event instant is the line's clock time minus its zone offset. The watermark runs
-on that instant and trails it by the longest delivery delay (72 hours), so late lines
-still count while state for older events is released. A line delivered twice is dropped
-by ``(line_id, event instant)`` de-duplication held within the watermark; copies are exact,
-so both carry the same instant.
+Lines are parsed as in the batch reports. A line delivered twice is dropped by its id and delivery
+time (copies are exact). Only that memory of ids expires, 72 hours behind the newest delivery; the
+watermark never looks at the time written in a line, so one line dated in the future or the past
+changes nothing for the others. Each micro-batch writes its own sums, and the report adds them up.
 
 Each job runs its query to completion (``availableNow``) with a checkpoint, writes through
 the idempotent epoch sink, and returns the final table. Rerunning with the same checkpoint
@@ -14,36 +12,39 @@ after a stop resumes from the last committed batch: nothing is lost or counted t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.weblog import event_instant, parse_log, utc_clock
 from quarry.plans.weblog import RAW_SCHEMA
-from quarry.streaming.sinks import epoch_writer, latest
+from quarry.streaming.sinks import epoch_writer, epochs
 
 LATENESS = "72 hours"
+BATCH_BYTES = 8 << 30
 
 
-def read_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Parquet files of raw log lines appearing in ``source``, oldest first."""
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    return spark.readStream.schema(RAW_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
 
 
 def accepted_events(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Accepted requests with the instant ``event_at``, each ``line_id`` once."""
-    parsed = parse_log(lines, keep=("line_id",), zone=True)
-    events = parsed.where("parsed").withColumn("event_at", event_instant(F.col("date_time"), F.col("zone")))
-    return events.withWatermark("event_at", lateness).dropDuplicates(["line_id", "event_at"])
+    once = (
+        lines.withColumn("delivered_at", F.col("received_at").cast("timestamp"))
+        .withWatermark("delivered_at", lateness)
+        .dropDuplicates(["line_id", "delivered_at"])
+    )
+    parsed = parse_log(once, keep=("line_id",), zone=True)
+    return parsed.where("parsed").withColumn("event_at", event_instant(F.col("date_time"), F.col("zone")))
 
 
-def _run(query_df: DataFrame, sink: str, checkpoint: str) -> None:
+def _run(events: DataFrame, summarise: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str) -> None:
     query = (
-        query_df.writeStream.outputMode("update")
-        .foreachBatch(epoch_writer(sink))
+        events.writeStream.outputMode("append")
+        .foreachBatch(epoch_writer(sink, summarise))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -54,33 +55,34 @@ def _run(query_df: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def status_counts_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
-    """Running count of accepted requests per response code; returns the final counts."""
-    counts = accepted_events(read_stream(spark, source, files_per_batch)).groupBy("response_code").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    _run(counts, sink, checkpoint)
-    return latest(spark, sink, ["response_code"], "response_code int, n bigint")
+    """Accepted requests per response code over all that has arrived."""
+    events = accepted_events(read_stream(spark, source, bytes_per_batch))
+    _run(events, lambda batch: batch.groupBy("response_code").agg(F.count(F.lit(1)).alias("n")), sink, checkpoint)
+    counts = epochs(spark, sink, "response_code int, n bigint")
+    return counts.groupBy("response_code").agg(F.sum("n").alias("n"))
 
 
 def hourly_traffic_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
     """Requests, distinct hosts and bytes per one-hour UTC event-time window.
 
-    The stream keeps one aggregate per (window, host); a window's totals are summed from
-    the latest value of each of its hosts, so distinct hosts are exact.
+    Batches keep one sum per window and host, so distinct hosts are exact over all of them.
     """
-    events = accepted_events(read_stream(spark, source, files_per_batch))
-    per_host = events.groupBy(F.window("event_at", "1 hour").alias("w"), "host").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes")
-    ).select(utc_clock(F.col("w.start")).alias("window_start"), "host", "requests", "bytes")
-    _run(per_host, sink, checkpoint)
-    final = latest(
-        spark, sink, ["window_start", "host"], "window_start timestamp_ntz, host string, requests bigint, bytes bigint"
-    )
-    return final.groupBy("window_start").agg(
+
+    def per_host(batch: DataFrame) -> DataFrame:
+        return (
+            batch.groupBy(F.window("event_at", "1 hour").alias("w"), "host")
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes"))
+            .select(utc_clock(F.col("w.start")).alias("window_start"), "host", "requests", "bytes")
+        )
+
+    _run(accepted_events(read_stream(spark, source, bytes_per_batch)), per_host, sink, checkpoint)
+    sums = epochs(spark, sink, "window_start timestamp_ntz, host string, requests bigint, bytes bigint")
+    hosts = sums.groupBy("window_start", "host").agg(F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+    return hosts.groupBy("window_start").agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.count(F.lit(1)).alias("hosts"),
         F.sum("bytes").cast("bigint").alias("bytes"),

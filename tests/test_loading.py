@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarry.plans import calls, plant
 from quarry.session import scratch_dir
 from quarry.sources import countfiles
+from quarry.sources.delimited import read_csv_typed, write_delimited
 
 HEADER = ",".join(f.name for f in calls.EXPORT_SCHEMA.fields)
 
@@ -137,3 +138,13 @@ def test_ingest_rerun_replaces_and_splits_every_line(spark, sf001):
     rejected = spark.read.parquet(f"{root}/quarantine").count()
     assert first == again
     assert again + rejected == lines.select("line_id").distinct().count()
+
+
+def test_csv_text_comes_back_unchanged(spark):
+    # Made-up values with spaces at the ends, quotes, backslashes and the difference of empty and null.
+    values = [" pad ", "", None, 'say ""no""', "back\\slash\\", "a,b", "line\nbreak"]
+    rows = spark.createDataFrame(list(enumerate(values)), "k int, v string")
+    path = scratch_dir(spark, "csv-text")
+    write_delimited(rows.coalesce(1), path, null_mark="\\N")
+    back = read_csv_typed(spark, path, rows.schema, null_mark="\\N", multi_line=True)
+    assert [r.v for r in back.orderBy("k").collect()] == values

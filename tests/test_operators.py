@@ -10,23 +10,35 @@ from quarry.operators.sketches import frequent_items
 from quarry.sources.catalog import materialize, sql_over_views, table_schema
 
 
-def test_sums_over_a_range(spark):
-    nums = spark.range(100_000)
-    assert R.global_stats(nums, "id").first()["sum"] == 4_999_950_000
-    sevens = R.filter_rows(nums, F.col("id") % 7 == 0)
-    assert R.global_stats(sevens, "id").first()["sum"] == 714_264_285
-    assert R.row_count(nums).first().n == 100_000
-
-
-def test_counting_and_summing_by_key(spark):
-    vals = spark.createDataFrame([(v,) for v in [1, 2, 3, 1, 2, 3, 1, 2, 1, 2, 3, 3, 3, 4, 5, 4, 6]], "v int")
-    got = {r.v: r.n for r in R.count_by(vals, ["v"]).collect()}
-    assert got == {1: 4, 2: 4, 3: 5, 4: 2, 5: 1, 6: 1}
-    pairs = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "k string, v int")
-    assert {r.k: r.total for r in R.sum_by(pairs, ["k"], "v").collect()} == {"a": 3, "b": 1}
-    assert {r.k: r["values"] for r in R.collect_by(pairs, ["k"], "v").collect()} == {"a": [1, 2], "b": [1]}
-    assert {r.k for r in R.frequent_keys(pairs, ["k"], 1).collect()} == {"a"}
-    assert R.distinct_count(pairs, "k").first().n == 2
+def test_range_sums_follow_closed_forms(spark):
+    n = 2_501
+    ids = spark.range(n)
+    assert R.global_stats(ids, "id").first()["sum"] == n * (n - 1) // 2
+    odd = R.filter_rows(ids, F.col("id") % 2 == 1)
+    assert R.global_stats(odd, "id").first()["sum"] == (n // 2) ** 2
+    assert R.row_count(odd).first().n == n // 2
+
+
+def test_grouped_sums_counts_and_lists_agree(spark):
+    # Key k occurs k times with the values 1..k; one row has no key.
+    rows = [(k, v) for k in range(1, 6) for v in range(1, k + 1)] + [(None, 9)]
+    table = spark.createDataFrame(rows, "k int, v int")
+    assert {r.k: r.n for r in R.count_by(table, ["k"]).collect()} == {None: 1} | {k: k for k in range(1, 6)}
+    totals = {r.k: r.total for r in R.sum_by(table, ["k"], "v").collect()}
+    assert totals == {None: 9} | {k: k * (k + 1) // 2 for k in range(1, 6)}
+    lists = {r.k: sorted(r["values"]) for r in R.collect_by(table, ["k"], "v").collect()}
+    assert {k: sum(v) for k, v in lists.items()} == totals
+    assert {r.k for r in R.frequent_keys(table, ["k"], 3).collect()} == {4, 5}
+    assert R.distinct_count(table, "v").first().n == 6
+
+
+def test_integer_division_and_modulo_fit_together(spark):
+    big = 9_007_199_254_740_993
+    rows = [(7, -3), (-7, 3), (-7, -3), (7, 3), (6, -3), (big, 1), (5, 0), (None, 2)]
+    out = columns.arithmetic_columns(spark.createDataFrame(rows, "a long, b long"), "a", "b")
+    for r in out.collect():
+        want = (r.a // r.b, r.a % r.b) if r.a is not None and r.b else (None, None)
+        assert (r.int_div, r["mod"]) == want
 
 
 def test_expand_ranges(spark):

@@ -41,6 +41,22 @@ def test_stream_matches_batch_and_survives_restart(spark):
     assert got == batch == {200: 3, 404: 1, 500: 1}
 
 
+def test_lines_with_absurd_times_do_not_hide_others(spark):
+    # Made-up lines: one dated far ahead, one far back, one in a zone that does not exist, one in second 60.
+    t0 = dt.datetime(2026, 8, 1, 12, 0, 0)
+    first = [(1, "s", t0, _line("a", "01/Aug/2036:08:00:00", "-0400", 200)), (2, "s", t0, _line("a", "01/Jan/1970:08:00:00", "+0000", 404))]
+    second = [(3, "s", t0, _line("b", "01/Aug/2026:08:00:00", "+9999", 500)), (4, "s", t0, _line("b", "01/Aug/2026:08:00:60", "+0000", 302))]
+    source, root = scratch_dir(spark, "log-src"), scratch_dir(spark, "log-run")
+    spark.createDataFrame(first, SCHEMA).write.parquet(source)
+    stream.status_counts_stream(spark, source, f"{root}/sink", f"{root}/ckpt")
+    stream.hourly_traffic_stream(spark, source, f"{root}/sink2", f"{root}/ckpt2")
+    spark.createDataFrame(second, SCHEMA).write.mode("append").parquet(source)
+    got = stream.status_counts_stream(spark, source, f"{root}/sink", f"{root}/ckpt").collect()
+    assert {r.response_code: r.n for r in got} == {200: 1, 404: 1, 500: 1}
+    hours = stream.hourly_traffic_stream(spark, source, f"{root}/sink2", f"{root}/ckpt2").collect()
+    assert sum(r.requests for r in hours) == 3 and len(hours) == 3
+
+
 def test_hourly_windows_use_utc_instants(spark):
     first, second = _batches()
     source = scratch_dir(spark, "log-src")

@@ -44,16 +44,13 @@ def _lines(spark, rows):
     )
 
 
-def test_two_line_bigram_example(spark):
-    lines = _lines(spark, ["It was the best of times", "It was the worst of times"])
+def test_next_word_shares_of_a_cycle(spark):
+    # Word i is followed by i + 1; every third line adds one jump from "w0" to "w9".
+    lines = _lines(spark, [" ".join(f"w{i}" for i in range(5)) + (" w0 w9" if k % 3 == 0 else "") for k in range(6)])
     counts = {(r.w1, r.w2): r.n for r in text.bigram_count(lines).collect()}
-    assert sum(counts.values()) == 10
-    assert counts[("It", "was")] == 2 and counts[("was", "the")] == 2 and counts[("of", "times")] == 2
-    assert ("times", "It") not in counts
-    freq = {(r.w1, r.w2): r.p for r in text.bigram_frequency(text.bigram_count(lines)).collect()}
-    assert freq[("the", "best")] == 0.5 and freq[("the", "worst")] == 0.5 and freq[("It", "was")] == 1.0
-    rows = text.frequency_rows(text.bigram_frequency(text.bigram_count(lines))).collect()
-    assert len(rows) == 13
+    assert counts == {(f"w{i}", f"w{i + 1}"): 6 for i in range(4)} | {("w4", "w0"): 2, ("w0", "w9"): 2}
+    shares = {(r.w1, r.w2): r.p for r in text.bigram_frequency(text.bigram_count(lines)).collect()}
+    assert shares[("w0", "w1")] == 0.75 and shares[("w0", "w9")] == 0.25 and shares[("w4", "w0")] == 1.0
 
 
 def test_tokenizer_and_normalizer_edge_cases(spark):
