@@ -39,10 +39,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A cut through a character drops what is left of it.
     """
-    rest = repeats.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept").dropDuplicates(["doc_id"])
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(_decoded(F.col("kept")))
-    cut = docs.join(rest, "doc_id", "left").withColumn("text", text).where("kept is null or length(trim(text)) > 0")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")])
+    row = F.struct(others.alias("others"), F.isnull("text").alias("missing"), F.col("n_chars"))
+    found = repeats.remove_repeats(docs, carry=row)
+    cut = F.col("n_removed") > 0
+    text = F.when(cut, _decoded(F.col("kept"))).when(~F.col("carried.missing"), F.col("kept").cast("string"))
+    rest = found.select("carried.*", cut.alias("cut"), text.alias("text")).where("not cut or length(trim(text)) > 0")
+    n_chars = F.when(F.col("cut"), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return rest.select("others.*", "text", n_chars.alias("n_chars")).select(*docs.columns)
 
 
 def _decoded(data: Column) -> Column:

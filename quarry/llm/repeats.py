@@ -20,8 +20,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.llm import textblocks
 from quarry.llm.suffixes import suffix_order
@@ -228,13 +229,16 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(data) - len(rest))
             spans.append(runs)
             kept.append(rest)
+        counts = (pa.array(x, pa.int64()) for x in (sizes, removed, spans))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+            [batch.column("doc_id"), *counts, pa.array(kept, pa.binary()), batch.column("carried")],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "carried"],
         )
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, carry: Column | str | None = None
+) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further ahead in the same one; overlaps
@@ -243,13 +247,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     character). Null and empty texts have no bytes. Rows without an id come last. Rows that repeat
     an id with another text are documents of their own; exact repeats of a row count once and
     get the same result. ``length`` has to exceed ``CORE``. Blocks are told apart by 64-bit hashes.
+    ``carry`` comes along as ``carried`` (null by default), which saves joining the texts again.
     """
+    carried = F.lit(None).cast("boolean") if carry is None else F.col(carry) if isinstance(carry, str) else carry
     source = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"), F.col(text_col).cast("string").alias("text")
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
+        F.col(text_col).cast("string").alias("text"),
+        carried.alias("carried"),
     )
     once = source.groupBy("id").count().where("count > 1").isEmpty()
-    source = source.select("id", (F.lit(0) if once else F.hash("text")).alias("version"), "text")
-    texts = source.where(F.octet_length("text") >= length)
+    source = source.select("id", (F.lit(0) if once else F.hash("text")).alias("version"), "text", "carried")
+    texts = source.where(F.octet_length("text") >= length).drop("carried")
     blocks = texts.mapInArrow(
         _blocks(length), "id long, version int, core long, block long, low int, high int"
     )
@@ -285,6 +293,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     found = whole.union(sorted_).union(counted).groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     doc_id = F.nullif("id", F.lit(_LAST_ID)).alias("doc_id")
-    return source.join(found, ["id", "version"], "left").select(doc_id, "text", "spans").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    result = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return source.join(found, ["id", "version"], "left").select(doc_id, "text", "spans", "carried").mapInArrow(
+        _remove, result.add(source.schema["carried"])
     )
