@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.numbering import number_rows
@@ -63,3 +63,27 @@ def exact_quantiles(
         *groups, "_q", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_x")
     )
     return picked.groupBy(*groups).pivot("_q", list(quantiles)).agg(F.first("_x"))
+
+
+def counted_quantiles(df: DataFrame, groups: Sequence[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """As :func:`exact_quantiles`, with the row count ``n``, for values that repeat a lot.
+
+    Rows are first reduced to one per group and different value, as whole seconds or prices
+    allow; running counts over those then give the ranks. A null group is a group.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*groups)
+    ranked = counts.select(
+        *groups,
+        value,
+        "_n",
+        F.sum("_n").over(group.orderBy(value)).alias("_upto"),
+        F.sum("_n").over(group).alias("_all"),
+    )
+    out = []
+    for name, q in quantiles.items():
+        place = F.lit(q) * (F.col("_all") - 1)
+        low = F.min(F.when(F.col("_upto") > F.floor(place), F.col(value)))
+        high = F.min(F.when(F.col("_upto") > F.ceil(place), F.col(value)))
+        out.append((low + F.max(place - F.floor(place)) * (high - low)).alias(name))
+    return ranked.groupBy(*groups).agg(F.sum("_n").alias("n"), *out)

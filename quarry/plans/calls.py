@@ -9,7 +9,7 @@ the shuffle instead of many.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -21,9 +21,11 @@ from pyspark.sql.types import (
 )
 
 from quarry.functions.calendar import us_date, us_datetime, year_range
-from quarry.operators.quantiles import exact_quantiles
+from quarry.operators.quantiles import counted_quantiles
 from quarry.operators.relational import derive_once, top_k
 from quarry.operators.stats import describe_columns
+from quarry.session import pin
+from quarry.sources.catalog import materialize
 from quarry.sources.tables import read_table
 
 CALLS = "service_calls"
@@ -284,9 +286,89 @@ def response_minutes(calls: DataFrame) -> DataFrame:
 def response_profile(calls: DataFrame) -> DataFrame:
     """Per call type: count, exact median and 90th percentile, and mean of response minutes."""
     mins = response_minutes(calls)
-    stats = mins.groupBy("call_type").agg(F.count(F.lit(1)).alias("n"), F.avg("minutes").alias("mean"))
-    qs = exact_quantiles(mins, ["call_type"], "minutes", {"median": 0.5, "p90": 0.9}, salt=F.xxhash64("row_id"))
-    return stats.join(qs, "call_type").select("call_type", "n", "median", "p90", "mean")
+    means = mins.groupBy("call_type").agg(F.avg("minutes").alias("mean"))
+    qs = counted_quantiles(mins, ["call_type"], "minutes", {"median": 0.5, "p90": 0.9})
+    same = qs["call_type"].eqNullSafe(means["call_type"])
+    return qs.join(means, same).select(qs["call_type"], "n", "median", "p90", "mean")
+
+
+def response_by_district(calls: DataFrame) -> DataFrame:
+    """Per neighbourhood district and call year: rows, exact median and 90th percentile of response minutes."""
+    columns = ["row_id", "neighborhood_district", "call_date", "received_dttm", "on_scene_dttm"]
+    taken = F.timestamp_diff("SECOND", us_datetime(F.col("received_dttm")), us_datetime(F.col("on_scene_dttm")))
+    rows = derive_once(call_day(distinct_calls(calls.select(*columns))), minutes=taken.cast("double") / 60.0)
+    rows = rows.select("neighborhood_district", F.year("day").alias("year"), "minutes")
+    return counted_quantiles(rows, ["neighborhood_district", "year"], "minutes", {"median": 0.5, "p90": 0.9})
+
+
+def reconcile_incidents(calls: DataFrame, fires: DataFrame) -> DataFrame:
+    """Per incident of either table whether the other has it too, with the size of both sides.
+
+    Each side is reduced to one row per incident before they meet.
+    """
+    rows = distinct_calls(calls.select("row_id", "incident_number", "call_number", "call_type"))
+    per_call = rows.groupBy("incident_number").agg(
+        F.count_distinct("call_number").alias("calls"),
+        F.count(F.lit(1)).alias("dispatches"),
+        F.sort_array(F.collect_set("call_type")).alias("call_types"),
+    )
+    per_fire = fires.groupBy("incident_number").agg(F.count(F.lit(1)).alias("exposures"))
+    status = F.when(F.col("exposures").isNull(), "no_report").when(F.col("dispatches").isNull(), "no_call")
+    return per_call.join(per_fire, "incident_number", "full").select(
+        "incident_number",
+        status.otherwise("matched").alias("status"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("calls", "dispatches", "exposures")],
+        F.coalesce("call_types", F.array().cast("array<string>")).alias("call_types"),
+    )
+
+
+def peak_dispatches(calls: DataFrame) -> DataFrame:
+    """Per battalion the most dispatches under way at once, and when that was first reached.
+
+    Starts and ends are netted per battalion and second, so the running sum passes over
+    moments, not over dispatches.
+    """
+    rows = distinct_calls(calls.select("row_id", "battalion", "dispatch_dttm", "available_dttm"))
+    times = {"start": us_datetime(F.col("dispatch_dttm")), "stop": us_datetime(F.col("available_dttm"))}
+    rows = derive_once(rows, **times).where(F.col("start") < F.col("stop"))
+    ends = F.array(
+        F.struct(F.col("start").alias("moment"), F.lit(1).alias("step")),
+        F.struct(F.col("stop").alias("moment"), F.lit(-1).alias("step")),
+    )
+    moments = rows.select("battalion", F.inline(ends)).groupBy("battalion", "moment").agg(
+        F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("started")
+    )
+    load = F.sum("change").over(Window.partitionBy("battalion").orderBy("moment"))
+    return moments.withColumn("load", load).groupBy("battalion").agg(
+        F.max("load").alias("peak"),
+        F.min_by("moment", F.struct(-F.col("load"), F.col("moment"))).alias("first_at"),
+        F.sum("started").alias("dispatches"),
+    )
+
+
+# Reports of the pack, each over the shared table {calls}.
+REPORTS = [
+    "SELECT 'total' AS report, CAST(NULL AS STRING) AS item, count(*) AS n FROM {calls}",
+    "SELECT 'call_type', call_type, count(*) FROM {calls} GROUP BY call_type",
+    """SELECT 'day_of_year', CAST(dayofyear(day) AS STRING), count(*) FROM {calls}
+       WHERE year(day) = 2016 AND dayofyear(day) >= 180 GROUP BY dayofyear(day)""",
+    """SELECT 'neighborhood', neighborhood_district, n FROM (
+         SELECT neighborhood_district, count(neighborhood_district) AS n FROM {calls} WHERE year(day) = 2015
+         GROUP BY neighborhood_district ORDER BY n DESC, neighborhood_district DESC NULLS LAST LIMIT 15)""",
+]
+
+
+def report_pack(calls: DataFrame, name: str = "prepared_calls") -> DataFrame:
+    """Four reports in SQL over one prepared table, which is shared as view ``name`` while they run."""
+    spark = calls.sparkSession
+    rows = distinct_calls(calls.select("row_id", "call_type", "call_date", "neighborhood_district"))
+    prepared = rows.select("call_type", "neighborhood_district", us_date(F.col("call_date")).alias("day"))
+    with materialize(prepared) as shared:
+        shared.createOrReplaceTempView(name)
+        try:
+            return pin(spark.sql(" UNION ALL ".join(f"({r.format(calls=name)})" for r in REPORTS)))
+        finally:
+            spark.catalog.dropTempView(name)
 
 
 def response_quantiles_approx(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -411,3 +493,19 @@ def calls_response_quantiles_approx_job(spark, folder):
 
 def calls_per_unit_type_year_job(spark, folder):
     return per_unit_type_year(raw_calls(spark, folder))
+
+
+def calls_response_by_district_job(spark, folder):
+    return response_by_district(raw_calls(spark, folder))
+
+
+def calls_incident_reconcile_job(spark, folder):
+    return reconcile_incidents(raw_calls(spark, folder), incidents(spark, folder))
+
+
+def calls_peak_dispatches_job(spark, folder):
+    return peak_dispatches(raw_calls(spark, folder))
+
+
+def calls_report_pack_job(spark, folder):
+    return report_pack(raw_calls(spark, folder))

@@ -112,3 +112,36 @@ SELECT position::INT AS position,
             WHEN column_type = 'BOOLEAN' THEN 'boolean' WHEN column_type = 'VARCHAR' THEN 'string'
             ELSE lower(column_type) END AS data_type
 FROM d"""
+
+CALLS_RESPONSE_BY_DISTRICT_SQL = "WITH" + _DAYS + f""",
+m AS (SELECT neighborhood_district, year(day)::INT AS year,
+        date_diff('second', {_DT.format(c='received_dttm')}, {_DT.format(c='on_scene_dttm')}) / 60.0::DOUBLE AS minutes FROM cd)
+SELECT neighborhood_district, year, count(*)::BIGINT AS n, quantile_cont(minutes, 0.5) AS median,
+       quantile_cont(minutes, 0.9) AS p90 FROM m WHERE minutes IS NOT NULL GROUP BY 1, 2"""
+
+CALLS_INCIDENT_RECONCILE_SQL = f"""
+WITH c AS (SELECT incident_number, count(DISTINCT call_number) AS calls, count(*) AS dispatches,
+             list_sort(list(DISTINCT call_type) FILTER (WHERE call_type IS NOT NULL)) AS types FROM {_CALLS} GROUP BY 1),
+f AS (SELECT incident_number, count(*) AS exposures FROM fire_incidents GROUP BY 1)
+SELECT incident_number, CASE WHEN exposures IS NULL THEN 'no_report' WHEN calls IS NULL THEN 'no_call' ELSE 'matched' END AS status,
+       coalesce(calls, 0)::BIGINT AS calls, coalesce(dispatches, 0)::BIGINT AS dispatches,
+       coalesce(exposures, 0)::BIGINT AS exposures, coalesce(types, []) AS call_types
+FROM c FULL JOIN f USING (incident_number)"""
+
+CALLS_PEAK_DISPATCHES_SQL = f"""
+WITH r AS (SELECT battalion, {_DT.format(c='dispatch_dttm')} AS a, {_DT.format(c='available_dttm')} AS b FROM {_CALLS}),
+v AS (SELECT * FROM r WHERE a < b),
+t AS (SELECT x.battalion, x.a, (SELECT count(*) FROM v y WHERE y.battalion IS NOT DISTINCT FROM x.battalion
+        AND y.a <= x.a AND x.a < y.b) AS load FROM (SELECT DISTINCT battalion, a FROM v) x),
+p AS (SELECT battalion, max(load) AS peak FROM t GROUP BY 1)
+SELECT p.battalion, p.peak::BIGINT AS peak,
+       (SELECT min(a) FROM t WHERE t.battalion IS NOT DISTINCT FROM p.battalion AND load = p.peak) AS first_at,
+       (SELECT count(*) FROM v WHERE v.battalion IS NOT DISTINCT FROM p.battalion)::BIGINT AS dispatches FROM p"""
+
+CALLS_REPORT_PACK_SQL = "WITH" + _DAYS + """
+SELECT 'total' AS report, NULL::VARCHAR AS item, count(*)::BIGINT AS n FROM c
+UNION ALL SELECT 'call_type', call_type, count(*) FROM c GROUP BY call_type
+UNION ALL SELECT 'day_of_year', dayofyear(day)::VARCHAR, count(*) FROM cd
+          WHERE year(day) = 2016 AND dayofyear(day) >= 180 GROUP BY 2
+UNION ALL (SELECT 'neighborhood', neighborhood_district, count(neighborhood_district) AS n FROM cd WHERE year(day) = 2015
+           GROUP BY 2 ORDER BY n DESC, neighborhood_district DESC NULLS LAST LIMIT 15)"""

@@ -142,6 +142,25 @@ def linear_terms(model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "term string, rank int, weight double")
 
 
+def equation(model: PipelineModel) -> str:
+    """The fitted linear model as text, features in descending order of their absolute weight."""
+    lr = model.stages[-1]
+    terms = sorted(zip(map(float, lr.coefficients), FEATURES), key=lambda t: -abs(t[0]))
+    return f"y = {float(lr.intercept)!r}" + "".join(f" {'+' if w > 0 else '-'} ({abs(w)!r} * {name})" for w, name in terms)
+
+
+def fill_output(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every row, with the model's estimate where the output is missing and all features are there."""
+    known = F.lit(True)
+    for name in FEATURES:
+        known = known & F.col(name).isNotNull()
+    given = F.struct(*rows.columns).alias("given")
+    scored = model.transform(rows.select(given, known.alias("known"), *[F.coalesce(f, F.lit(0.0)).alias(f) for f in FEATURES]))
+    estimated = F.col("known") & F.col(f"given.{LABEL}").isNull()
+    output = F.when(estimated, F.col(PREDICTION)).otherwise(F.col(f"given.{LABEL}"))
+    return scored.select("given.source_file", *[f"given.{f}" for f in FEATURES], output.alias(LABEL), estimated.alias("estimated"))
+
+
 def fit_linear(train: DataFrame, penalty: float = LINEAR_PENALTY) -> PipelineModel:
     """Fit the ridge pipeline on the value columns of ``train``."""
     pipeline, _ = linear_pipeline(penalty)
@@ -367,6 +386,16 @@ def plant_tree_nodes_job(spark, folder):
     return tree_nodes(tree, "tree", f"{root}/tree").unionByName(tree_nodes(forest, "forest", f"{root}/forest"))
 
 
+def plant_model_equation_job(spark, folder):
+    return spark.createDataFrame([(equation(fit_linear(usable(readings(spark, folder)))),)], "equation string")
+
+
+def plant_fill_output_job(spark, folder):
+    rows, path = readings(spark, folder), scratch_dir(spark, "plant-model")
+    fit_linear(usable(rows)).write().save(path)
+    return fill_output(rows, PipelineModel.load(path))
+
+
 PLANT_LOAD_SQL = 'SELECT source_file, "at", v, ap, rh, pe FROM plant_readings'
 
 PLANT_DESCRIBE_SQL = "\nUNION ALL\n".join(

@@ -233,6 +233,34 @@ def frequency_rows(freq: DataFrame) -> DataFrame:
     return pairs.unionByName(totals)
 
 
+def collocations(counts: DataFrame, least: int = 2, least_score: float = 10.83) -> DataFrame:
+    """Pairs seen at least ``least`` times and more often than chance, with their log-likelihood score.
+
+    The default score is the 0.1% level of significance.
+    """
+    total = F.lit(float(counts.agg(F.sum("n")).first()[0] or 0))
+    firsts = counts.groupBy("w1").agg(F.sum("n").cast("double").alias("a"))
+    seconds = counts.groupBy("w2").agg(F.sum("n").cast("double").alias("b"))
+    pairs = counts.where(F.col("n") >= least).join(firsts, "w1").join(seconds, "w2")
+    n, a, b = F.col("n").cast("double"), F.col("a"), F.col("b")
+    cells = [
+        (n, a * b / total),
+        (a - n, a * (total - b) / total),
+        (b - n, (total - a) * b / total),
+        (total - a - b + n, (total - a) * (total - b) / total),
+    ]
+    score = sum((F.when(seen > 0, seen * F.ln(seen / chance)).otherwise(0.0) for seen, chance in cells), F.lit(0.0))
+    scored = pairs.select("w1", "w2", "n", (a * b / total).alias("expected"), (2 * score).alias("score"))
+    return scored.where((F.col("n") > F.col("expected")) & (F.col("score") >= least_score))
+
+
+def count_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Normalised words of all text files below ``path``: occurrences, and files that hold the word."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    per_file = normalized_rows(lines, "value", keep=("file",)).groupBy("word", "file").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
+
+
 def bigram_summary(counts: DataFrame) -> DataFrame:
     """Distinct bigrams, total bigrams and bigrams seen once."""
     return counts.agg(
@@ -258,9 +286,6 @@ def top_successors(freq: DataFrame, word: str = "the", k: int = 10) -> DataFrame
 
 # -- count-file jobs ----------------------------------------------------------------------
 
-STRIPE_COUNTS = StructType(
-    [StructField("w1", StringType()), StructField("successors", MapType(StringType(), LongType()))]
-)
 STRIPE_PROBS = StructType(
     [
         StructField("w1", StringType()),
@@ -283,9 +308,8 @@ def write_bigram_counts(lines: DataFrame, path: str, files: int | None = None, r
 
 
 def write_bigram_stripes(lines: DataFrame, path: str, files: int | None = None, replace: bool = False) -> DataFrame:
-    """Write ``w1<TAB>{successor: count}`` lines sorted by ``w1``, read them back."""
-    countfiles.write_map_lines(bigram_stripes(bigram_count(lines)), path, "w1", "successors", files, replace)
-    return countfiles.read_map_lines(lines.sparkSession, path, STRIPE_COUNTS)
+    """Write the maps flattened, as :func:`write_bigram_counts` does, and read them back as maps."""
+    return bigram_stripes(write_bigram_counts(lines, path, files, replace))
 
 
 def write_bigram_frequencies(lines: DataFrame, path: str, files: int | None = None, replace: bool = False) -> DataFrame:
@@ -465,3 +489,7 @@ def bigram_frequency_stripes_files_job(spark: SparkSession, folder: str) -> Data
     return write_bigram_frequency_stripes(
         corpus(spark, folder), output_dir(spark, "bigram_frequency_stripes_files"), replace=True
     )
+
+
+def bigram_collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return collocations(bigram_count(corpus(spark, folder)))

@@ -157,3 +157,13 @@ INVERTED_INDEX_BLOCKS_SQL = "WITH" + _TOKENS + """,
 occ AS (SELECT line_id, unnest(t) AS word FROM toks)
 SELECT word, (line_id // 100000)::BIGINT AS block, list(line_id ORDER BY line_id) AS line_ids
 FROM occ GROUP BY word, line_id // 100000"""
+
+BIGRAM_COLLOCATIONS_SQL = "WITH" + _PAIRS + """,
+t AS (SELECT w1, w2, n, sum(n) OVER (PARTITION BY w1)::DOUBLE AS a, sum(n) OVER (PARTITION BY w2)::DOUBLE AS b,
+        sum(n) OVER ()::DOUBLE AS t FROM bigrams),
+s AS (SELECT w1, w2, n, a * b / t AS expected, 2 * (n * ln(n / (a * b / t))
+        + CASE WHEN a > n THEN (a - n) * ln((a - n) / (a * (t - b) / t)) ELSE 0 END
+        + CASE WHEN b > n THEN (b - n) * ln((b - n) / ((t - a) * b / t)) ELSE 0 END
+        + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) / ((t - a) * (t - b) / t)) ELSE 0 END) AS score
+      FROM t WHERE n >= 2)
+SELECT * FROM s WHERE n > expected AND score >= 10.83"""

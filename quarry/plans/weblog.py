@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.weblog import FIELDS, LENIENT_PATTERN, STRICT_PATTERN, event_instant, parse_log, utc_clock
 from quarry.operators.relational import top_k
-from quarry.session import output_dir
+from quarry.session import output_dir, scratch_dir
 from quarry.sources.tables import read_table
 
 LOG = "log_lines"
@@ -271,6 +271,69 @@ def ingest(lines: DataFrame, parsed_path: str, quarantine_path: str, replace: bo
     return spark.read.parquet(parsed_path)
 
 
+STORED_PARSED = "line_id bigint, source string, received_at timestamp_ntz, host string, client_identd string, user_id string, \
+date_time timestamp_ntz, method string, endpoint string, protocol string, response_code int, content_size bigint, delivery int"
+STORED_REJECTS = "line_id bigint, source string, received_at timestamp_ntz, line string, delivery int"
+
+
+def ingest_delivery(lines: DataFrame, delivery: int, parsed_path: str, quarantine_path: str) -> DataFrame:
+    """Append the new lines of one delivery to the parsed table or the quarantine; return the parsed table.
+
+    Lines that either table holds are left out, so a delivery that is loaded again, or once more
+    after a stop half way, adds only what is missing. Earlier deliveries are not parsed again.
+    """
+    spark = lines.sparkSession
+    tables = {parsed_path: STORED_PARSED, quarantine_path: STORED_REJECTS}
+    for path, schema in tables.items():
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)  # a first delivery finds no tables
+    new = distinct_lines(lines)
+    for path, schema in tables.items():
+        new = new.join(spark.read.schema(schema).parquet(path).select("line_id"), "line_id", "left_anti")
+    parsed = parse_lines(new, keep=("line_id", "source", "received_at", "line")).withColumn("delivery", F.lit(delivery))
+    rejected = parsed.where(~F.col("parsed")).select("line_id", "source", "received_at", "line", "delivery")
+    parsed.where("parsed").select(*INGESTED_COLUMNS, "delivery").write.mode("append").parquet(parsed_path)
+    rejected.write.mode("append").parquet(quarantine_path)
+    return spark.read.schema(STORED_PARSED).parquet(parsed_path)
+
+
+# -- visits and stored counts ------------------------------------------------------------------
+
+def sessions(lines: DataFrame, silence: int = 1800) -> DataFrame:
+    """Visits: requests of one host with no more than ``silence`` seconds between neighbours."""
+    parsed = parse_log(lines, keep=("line_id",), zone=True).where("parsed")
+    instant = event_instant(F.col("date_time"), F.col("zone")).alias("instant")
+    events = distinct_lines(parsed.select("line_id", "host", "endpoint", "content_size", instant))
+    order = F.struct("instant", "line_id")
+    # A session window ends before its gap has passed, and log times are whole seconds.
+    visits = events.groupBy("host", F.session_window("instant", f"{silence + 1} seconds")).agg(
+        F.min("instant").alias("start"),
+        F.max("instant").alias("end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("content_size").cast("bigint").alias("bytes"),
+        F.min_by("endpoint", order).alias("entry_endpoint"),
+        F.max_by("endpoint", order).alias("exit_endpoint"),
+    )
+    start, end = utc_clock(F.col("start")).alias("visit_start"), utc_clock(F.col("end")).alias("visit_end")
+    return visits.select("host", start, end, "requests", "bytes", "entry_endpoint", "exit_endpoint")
+
+
+def write_daily_codes(reqs: DataFrame, path: str) -> None:
+    """Store, per day of the lines' own clock and endpoint, a map from response code to requests."""
+    counts = reqs.groupBy(F.to_date("date_time").alias("day"), "endpoint", "response_code").agg(F.count(F.lit(1)).alias("n"))
+    codes = F.map_from_entries(F.collect_list(F.struct("response_code", "n"))).alias("codes")
+    counts.groupBy("day", "endpoint").agg(codes).write.mode("errorifexists").parquet(path)
+
+
+def add_up_codes(daily: DataFrame) -> DataFrame:
+    """Per endpoint the sum of its stored daily maps, code by code, and how many there were."""
+    entries = daily.select("endpoint", F.posexplode(F.map_entries("codes")).alias("at", "entry"))
+    sums = entries.groupBy("endpoint", F.col("entry.key").alias("code")).agg(
+        F.sum("entry.value").alias("n"), F.count_if(F.col("at") == 0).alias("days")
+    )
+    codes = F.map_from_entries(F.collect_list(F.struct("code", "n")))
+    return sums.groupBy("endpoint").agg(F.sum("days").alias("days"), codes.alias("codes"))
+
+
 # -- jobs over the log table -------------------------------------------------------------------
 
 def _requests(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
@@ -384,3 +447,13 @@ def log_ingest_job(spark, folder):
         output_dir(spark, "log_ingest/quarantine"),
         replace=True,
     )
+
+
+def log_sessions_job(spark, folder):
+    return sessions(raw_lines(spark, folder))
+
+
+def log_endpoint_code_rollup_job(spark, folder):
+    path = scratch_dir(spark, "daily-codes")
+    write_daily_codes(_requests(spark, folder, ("date_time", "endpoint", "response_code")), path)
+    return add_up_codes(spark.read.parquet(path))

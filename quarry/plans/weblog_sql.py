@@ -89,3 +89,16 @@ FROM e GROUP BY 1"""
 LOG_TOP_HOSTS_SQL = _REQ + """
 SELECT (row_number() OVER (ORDER BY n DESC, host DESC))::INT AS rank, host, n FROM (
   SELECT host, count(*)::BIGINT AS n FROM r GROUP BY 1) ORDER BY n DESC, host DESC LIMIT 10"""
+
+LOG_ENDPOINT_CODE_ROLLUP_SQL = _REQ + """,
+k AS (SELECT endpoint, response_code, count(*)::BIGINT AS n FROM r GROUP BY 1, 2),
+d2 AS (SELECT endpoint, count(DISTINCT date_time::DATE)::BIGINT AS days FROM r GROUP BY 1)
+SELECT endpoint, any_value(days) AS days, map_from_entries(list(struct_pack(k := response_code, v := n))) AS codes
+FROM k JOIN d2 USING (endpoint) GROUP BY endpoint"""
+
+LOG_SESSIONS_SQL = LOG_HOURLY_TRAFFIC_SQL.rsplit("SELECT time_bucket", 1)[0] + """,
+g AS (SELECT *, event_at - lag(event_at) OVER (PARTITION BY host ORDER BY event_at, line_id) AS gap FROM e),
+v AS (SELECT *, count(*) FILTER (WHERE gap > INTERVAL 30 MINUTE) OVER (PARTITION BY host ORDER BY event_at, line_id) AS visit FROM g)
+SELECT host, min(event_at) AS visit_start, max(event_at) AS visit_end, count(*)::BIGINT AS requests, sum(content_size)::BIGINT AS bytes,
+       first(endpoint ORDER BY event_at, line_id) AS entry_endpoint, last(endpoint ORDER BY event_at, line_id) AS exit_endpoint
+FROM v GROUP BY host, visit"""

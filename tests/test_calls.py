@@ -16,6 +16,10 @@ CHECKED = [
     (calls.calls_top_situations_job, calls_sql.CALLS_TOP_SITUATIONS_SQL),
     (calls.calls_per_unit_type_year_job, calls_sql.CALLS_PER_UNIT_TYPE_YEAR_SQL),
     (calls.calls_response_minutes_job, calls_sql.CALLS_RESPONSE_MINUTES_SQL),
+    (calls.calls_response_by_district_job, calls_sql.CALLS_RESPONSE_BY_DISTRICT_SQL),
+    (calls.calls_incident_reconcile_job, calls_sql.CALLS_INCIDENT_RECONCILE_SQL),
+    (calls.calls_peak_dispatches_job, calls_sql.CALLS_PEAK_DISPATCHES_SQL),
+    (calls.calls_report_pack_job, calls_sql.CALLS_REPORT_PACK_SQL),
     (calls.calls_year_profile_job, calls_sql.CALLS_YEAR_PROFILE_SQL),
 ]
 

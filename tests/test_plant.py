@@ -115,3 +115,17 @@ def test_model_ranking_laws_on_larger_tables(spark, data_root):
     assert forest_cv < min(tree.values()) and forest_cv < linear_cv
     share = data.agg(F.avg(F.col("is_test").cast("double"))).first()[0]
     assert abs(share - 0.15) < 0.015
+
+
+def test_missing_output_is_estimated(spark):
+    rows = [("s", float(i), i % 7 + 40.0, 1000.0 + i % 5, 50.0 + i % 3, 500.0 - 2 * i) for i in range(40)]
+    gaps = [("s", 3.0, 43.0, 1003.0, 50.0, None), ("s", None, 43.0, 1003.0, 50.0, None), ("s", None, 1.0, 1.0, 1.0, 7.0)]
+    data = spark.createDataFrame(rows + gaps, "source_file string, at double, v double, ap double, rh double, pe double")
+    model = plant.fit_linear(plant.usable(data))
+    out = plant.fill_output(data, model).collect()
+    assert len(out) == 43 and [r.estimated for r in out].count(True) == 1
+    estimate = next(r for r in out if r.estimated)
+    assert abs(estimate.pe - 494) < 2
+    assert [(r.at, r.pe) for r in out if r.at is None] == [(None, None), (None, 7.0)]
+    text = plant.equation(model).removeprefix("y = ")
+    assert abs(eval(text, {f: estimate[f] for f in plant.FEATURES}) - estimate.pe) < 1e-6

@@ -23,6 +23,7 @@ CHECKED = [
     (text.bigram_summary_job, text_sql.BIGRAM_SUMMARY_SQL),
     (text.top_bigrams_job, text_sql.TOP_BIGRAMS_SQL),
     (text.top_successors_job, text_sql.TOP_SUCCESSORS_SQL),
+    (text.bigram_collocations_job, text_sql.BIGRAM_COLLOCATIONS_SQL),
     (text.word_count_files_job, text_sql.WORD_COUNT_SQL),
     (text.bigram_count_files_job, text_sql.BIGRAM_COUNT_SQL),
     (text.bigram_stripes_files_job, text_sql.BIGRAM_STRIPES_SQL),
@@ -165,3 +166,10 @@ def test_index_blocks_concatenate_to_the_index(spark, sf001):
     for r in sorted(text.inverted_index_blocks(lines, block_lines=37).collect(), key=lambda r: (r.word, r.block)):
         parts.setdefault(r.word, []).extend(r.line_ids)
     assert parts == whole
+
+
+def test_words_of_text_files(spark, tmp_path):
+    (tmp_path / "one.txt").write_bytes(b"Rain, rain\r\nsnow\rrain\n\n")
+    (tmp_path / "Two words.txt").write_bytes("Snow! été".encode())
+    got = {r.word: (r.n, r.files) for r in text.count_text_files(spark, str(tmp_path)).collect()}
+    assert got == {"rain": (3, 1), "snow": (2, 2), "t": (1, 1)}

@@ -26,6 +26,8 @@ CHECKED = [
     (weblog.log_host_error_rates_job, weblog_sql.LOG_HOST_ERROR_RATES_SQL),
     (weblog.log_daily_traffic_job, weblog_sql.LOG_DAILY_TRAFFIC_SQL),
     (weblog.log_hourly_traffic_job, weblog_sql.LOG_HOURLY_TRAFFIC_SQL),
+    (weblog.log_sessions_job, weblog_sql.LOG_SESSIONS_SQL),
+    (weblog.log_endpoint_code_rollup_job, weblog_sql.LOG_ENDPOINT_CODE_ROLLUP_SQL),
     (weblog.log_ingest_job, weblog_sql.LOG_INGEST_SQL),
 ]
 
@@ -118,3 +120,17 @@ def test_lines_starting_with_nul(spark):
     )
     assert [r.parsed for r in rows] == [True, False, True]
     assert rows[0].host == "\x00h" and rows[2].endpoint == "/\x00a"
+
+
+def test_deliveries_add_up_to_one_ingest(spark, odd, tmp_path):
+    lines = weblog.raw_lines(spark, odd)
+    whole = weblog.ingest(lines, f"{tmp_path}/p", f"{tmp_path}/q")
+    parsed, quarantine = f"{tmp_path}/parsed", f"{tmp_path}/quarantine"
+    first, rest = lines.where("line_id % 3 = 0"), lines.where("line_id % 5 != 0 or line_id % 3 = 0")
+    for number, delivery in [(1, first), (2, rest), (2, rest), (3, lines)]:
+        table = weblog.ingest_delivery(delivery, number, parsed, quarantine)
+    got = sorted(map(repr, table.drop("delivery").collect()))
+    assert got == sorted(map(repr, whole.collect()))
+    rejected = sorted(map(repr, spark.read.parquet(quarantine).drop("delivery").collect()))
+    assert rejected == sorted(map(repr, spark.read.parquet(f"{tmp_path}/q").collect()))
+    assert table.where("delivery != case when line_id % 3 = 0 then 1 when line_id % 5 != 0 then 2 else 3 end").isEmpty()
