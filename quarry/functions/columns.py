@@ -83,14 +83,6 @@ def array_columns(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def date_parts(df: DataFrame, col: str) -> DataFrame:
-    """Year, day of year and hour of a timestamp column."""
-    c = F.col(col)
-    return df.withColumns(
-        {f"{col}_year": F.year(c), f"{col}_day_of_year": F.dayofyear(c), f"{col}_hour": F.hour(c)}
-    )
-
-
 def extract_fields(df: DataFrame, col: str, pattern: str, fields: list[str], flag: str = "matched") -> DataFrame:
     """Capture groups 1..n of ``pattern`` as columns ``fields``, with a match flag.
 

@@ -20,16 +20,6 @@ def _cols(cols: Iterable[ColumnLike]) -> list[Column]:
 
 # -- projections and filters -------------------------------------------------------------
 
-def project(df: DataFrame, *cols: ColumnLike) -> DataFrame:
-    """Select and alias columns (``select``)."""
-    return df.select(*cols)
-
-
-def derive(df: DataFrame, **exprs: Column | str) -> DataFrame:
-    """Add or replace columns, one output row per input row. String values are SQL."""
-    return df.withColumns({k: F.expr(v) if isinstance(v, str) else v for k, v in exprs.items()})
-
-
 def derive_once(df: DataFrame, **exprs: Column) -> DataFrame:
     """Add columns whose expressions are evaluated once per row, even under later filters.
 
@@ -65,11 +55,6 @@ def filter_rows(df: DataFrame, *predicates: ColumnLike) -> DataFrame:
     return out
 
 
-def flat_map(df: DataFrame, array_expr: Column, name: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """Zero or more output rows per input row, one per element of ``array_expr``."""
-    return df.select(*keep, F.explode(array_expr).alias(name))
-
-
 def expand_ranges(df: DataFrame, upper: str, name: str = "value") -> DataFrame:
     """For each row, the integers 1 .. upper-1; an empty range gives no rows.
 
@@ -98,11 +83,6 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], prefi
     return left.join(right, on=keys, how="inner")
 
 
-def join_aggregates(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Line up two per-key measures side by side (pair-RDD ``join``)."""
-    return inner_join(left, right, key)
-
-
 # -- aggregation ------------------------------------------------------------------------
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -136,11 +116,6 @@ def collect_by(df: DataFrame, keys: Sequence[str], col: str, name: str = "values
     return df.groupBy(*keys).agg(F.sort_array(F.collect_list(col)).alias(name))
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``cols``."""
-    return df.select(*cols).distinct()
-
-
 def distinct_count(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "n") -> DataFrame:
     """Exact number of distinct non-null values, overall or per group."""
     if by:
@@ -193,11 +168,6 @@ def share_of_total(df: DataFrame, col: str, by: Sequence[str] = (), name: str =
 
 # -- ordering ---------------------------------------------------------------------------
 
-def sort_rows(df: DataFrame, *order: ColumnLike) -> DataFrame:
-    """Total sort (range-partitioned by Spark)."""
-    return df.orderBy(*order)
-
-
 def head_rows(df: DataFrame, n: int, order: Sequence[ColumnLike] | None = None) -> DataFrame:
     """First ``n`` rows; with an order this is a top-k, otherwise any ``n`` rows."""
     return (df.orderBy(*order) if order else df).limit(n)

@@ -1,9 +1,8 @@
-"""Hooks for user-supplied Python functions, all Arrow-batched.
+"""Hooks for user-supplied Python functions.
 
 These keep the ability to pass a Python callable where a built-in expression cannot say
-what is wanted. Values cross to Python in Arrow batches (``pandas_udf``, ``mapInPandas``,
-``applyInPandas``), never one row at a time. The workloads of this package do not use
-them; they are the extension points.
+what is wanted. Values cross to Python in Arrow batches, and a function that takes single
+values gets plain Python objects: an integer stays one beside nulls, and a null is ``None``.
 """
 
 from __future__ import annotations
@@ -12,29 +11,23 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
+#: Groups a task folds at once before it hands on what it has.
+FOLDED_GROUPS = 100_000
+
 
 def map_udf(df: DataFrame, col: str, fn: Callable[[Any], Any], dtype: DataType | str, name: str | None = None) -> DataFrame:
     """Replace (or add, with ``name``) a column with ``fn`` applied to each value."""
-
-    @F.pandas_udf(dtype)
-    def apply(s):
-        return s.map(fn)
-
-    return df.withColumn(name or col, apply(F.col(col)))
+    return df.withColumn(name or col, F.udf(fn, dtype, useArrow=True)(F.col(col)))
 
 
 def filter_udf(df: DataFrame, col: str, fn: Callable[[Any], bool]) -> DataFrame:
     """Keep rows whose value satisfies ``fn``; an error in ``fn`` surfaces when the job runs."""
-
-    @F.pandas_udf(BooleanType())
-    def keep(s):
-        return s.map(lambda v: bool(fn(v)))
-
-    return df.where(keep(F.col(col)))
+    return df.where(F.udf(lambda v: bool(fn(v)), BooleanType(), useArrow=True)(F.col(col)))
 
 
 def flat_map_udtf(
@@ -43,11 +36,10 @@ def flat_map_udtf(
     """Zero or more output rows per input value: ``fn`` returns a list of tuples matching
     ``schema``; the lists are exploded on the JVM side."""
 
-    @F.pandas_udf(ArrayType(schema))
-    def expand(s):
-        return s.map(lambda v: [dict(zip(schema.names, t)) for t in fn(v)])
+    def expand(value):
+        return [dict(zip(schema.names, row, strict=True)) for row in fn(value)]
 
-    return df.select(*keep, F.inline(expand(F.col(col))))
+    return df.select(*keep, F.inline(F.udf(expand, ArrayType(schema), useArrow=True)(F.col(col))))
 
 
 def reduce_udaf(
@@ -55,34 +47,31 @@ def reduce_udaf(
 ) -> DataFrame:
     """Fold each group's values with ``fn``, which must be associative and commutative.
 
-    Each task first folds its own rows per key (``mapInPandas``), so a hot key reaches
-    the shuffle as one value per task; the final fold per key sees at most one value per
-    input partition.
+    Each task first folds its own rows per key, so a hot key reaches the shuffle as a few
+    values per task, and only those are gathered for the final fold.
     """
-    keys = list(keys)
-    schema = ", ".join([f"{k} {df.schema[k].dataType.simpleString()}" for k in keys] + [f"{col} {dtype}"])
-
-    def partial(batches: Iterator) -> Iterator:
-        import pandas as pd
-
-        acc: dict = {}
-        for pdf in batches:
-            for key, part in pdf.groupby(keys, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                folded = reduce(fn, part[col].tolist())
-                acc[key] = fn(acc[key], folded) if key in acc else folded
-        if acc:
-            rows = [list(k) + [v] for k, v in acc.items()]
-            yield pd.DataFrame(rows, columns=keys + [col])
-
-    def final(pdf):
-        import pandas as pd
-
-        row = [pdf[k].iloc[0] for k in keys] + [reduce(fn, pdf[col].tolist())]
-        return pd.DataFrame([row], columns=keys + [col])
-
-    partials = df.select(*keys, col).mapInPandas(partial, schema)
-    return partials.groupBy(*keys).applyInPandas(final, schema)
+    schema = ", ".join([f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys] + [f"`{col}` {dtype}"])
+    arrow = df.sparkSession.createDataFrame([], schema).toArrow().schema
+
+    def rows(folded: dict) -> pa.RecordBatch:
+        columns = zip(*((*key, value) for key, value in folded.items()), strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, arrow.types, strict=True)], arrow.names)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folded: dict = {}
+        for batch in batches:
+            for *key, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                group = tuple(key)
+                folded[group] = fn(folded[group], value) if group in folded else value
+            if len(folded) > FOLDED_GROUPS:
+                yield rows(folded)
+                folded = {}
+        if folded:
+            yield rows(folded)
+
+    final = F.udf(lambda parts: reduce(fn, (p["value"] for p in parts)), dtype, useArrow=True)
+    parts = F.collect_list(F.struct(F.col(col).alias("value")))  # a list of bare values would lose nulls
+    return df.select(*keys, col).mapInArrow(partial, schema).groupBy(*keys).agg(parts.alias(col)).withColumn(col, final(col))
 
 
 def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable, schema: str | StructType) -> DataFrame:

@@ -9,6 +9,9 @@ task; only already-reduced counts move.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructField, StructType
@@ -18,7 +21,8 @@ from quarry.operators.numbering import number_rows
 from quarry.operators.relational import top_k
 from quarry.operators.sampling import sample_exact, sample_with_replacement
 from quarry.operators.sketches import frequent_items
-from quarry.session import output_dir
+from quarry.operators.udfs import map_udf, reduce_udaf
+from quarry.session import output_dir, pin
 from quarry.sources import countfiles
 from quarry.sources.tables import read_table
 
@@ -223,16 +227,64 @@ def bigram_frequency_stripes(counts: DataFrame) -> DataFrame:
     )
 
 
-def frequency_rows(freq: DataFrame) -> DataFrame:
+def frequency_rows(counts: DataFrame) -> DataFrame:
     """The file layout of frequencies: ``(w1, w2, p)`` rows plus one ``(w1, '', total)`` row
     per left token, values as 32-bit floats."""
-    pairs = freq.select("w1", "w2", F.col("p").cast("float").alias("value"))
-    totals = freq.groupBy("w1").agg(F.first("total").cast("float").alias("value")).select(
+    pairs = bigram_frequency(counts).select("w1", "w2", F.col("p").cast("float").alias("value"))
+    totals = counts.groupBy("w1").agg(F.sum("n").cast("float").alias("value")).select(
         "w1", F.lit("").alias("w2"), "value"
     )
     return pairs.unionByName(totals)
 
 
+def bigram_stripe_blocks(counts: DataFrame, size: int = 10_000) -> DataFrame:
+    """The stripes cut into blocks of about ``size`` successors, dealt by a hash of the successor.
+
+    A left token that many words follow takes several rows, so no row or task holds its whole
+    map. All rows flattened (:func:`flatten_stripes`) are the pair counts.
+    """
+    blocks = counts.groupBy("w1").agg(F.ceil(F.count(F.lit(1)) / size).alias("_blocks"))
+    dealt = counts.join(blocks, "w1").withColumn("block", F.pmod(F.xxhash64("w2"), F.col("_blocks")))
+    return dealt.groupBy("w1", "block").agg(
+        F.map_from_entries(F.collect_list(F.struct("w2", "n"))).alias("successors")
+    )
+
+
+def line_parts(line: Mapping) -> list[int]:
+    """Sentence ends, words and syllables of one line, given as ``line`` and its normalised ``words``."""
+    words = line["words"] or []
+    syllables = sum(max(1, len(re.findall("[aeiouy]+", w))) for w in words)
+    return [len(re.findall("[.!?]+", line["line"] or "")), len(words), syllables]
+
+
+def add_parts(a: list[int], b: list[int]) -> list[int]:
+    """The parts of two stretches of a book taken together."""
+    return [x + y for x, y in zip(a, b, strict=True)]
+
+
+def book_readability(
+    lines: DataFrame,
+    line_fn: Callable[[Mapping], list[int]] = line_parts,
+    book_fn: Callable[[list[int], list[int]], list[int]] = add_parts,
+) -> DataFrame:
+    """Reading ease of each book on the Flesch scale, from two functions that the user can replace.
+
+    ``line_fn`` gives sentence ends, words and syllables of a line. ``book_fn`` puts those of
+    two stretches of a book together; the order of the stretches must not matter, so that a long
+    book is added up in many tasks. A book without words has no score.
+    """
+    parts = lines.select("book", F.struct("line", normalized_words("line").alias("words")).alias("parts"))
+    per_book = reduce_udaf(map_udf(parts, "parts", line_fn, "array<bigint>"), ["book"], "parts", book_fn, "array<bigint>")
+    counted = per_book.select(
+        "book",
+        F.greatest(F.col("parts")[0], F.lit(1)).alias("sentences"),
+        F.col("parts")[1].alias("words"),
+        F.col("parts")[2].alias("syllables"),
+    )
+    score = F.lit(206.835) - 1.015 * F.col("words") / F.col("sentences") - F.try_divide(84.6 * F.col("syllables"), F.col("words"))
+    return counted.withColumn("score", score)
+
+
 def collocations(counts: DataFrame, least: int = 2, least_score: float = 10.83) -> DataFrame:
     """Pairs seen at least ``least`` times and more often than chance, with their log-likelihood score.
 
@@ -313,8 +365,11 @@ def write_bigram_stripes(lines: DataFrame, path: str, files: int | None = None,
 
 
 def write_bigram_frequencies(lines: DataFrame, path: str, files: int | None = None, replace: bool = False) -> DataFrame:
-    """Write ``w1<TAB>w2<TAB>value`` files with the total row first per ``w1``; read back."""
-    rows = frequency_rows(bigram_frequency(bigram_count(lines)))
+    """Write ``w1<TAB>w2<TAB>value`` files with the total row first per ``w1``; read back.
+
+    The pair counts are stored once, as shares and totals both come from them.
+    """
+    rows = frequency_rows(pin(bigram_count(lines)))
     countfiles.write_counts(rows, path, ["w1", "w2"], files, replace=replace)
     return countfiles.read_counts(lines.sparkSession, path, "frequency")
 
@@ -491,5 +546,13 @@ def bigram_frequency_stripes_files_job(spark: SparkSession, folder: str) -> Data
     )
 
 
+def bigram_stripe_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
+    return bigram_stripe_blocks(bigram_count(corpus(spark, folder)))
+
+
+def book_readability_job(spark: SparkSession, folder: str) -> DataFrame:
+    return book_readability(corpus(spark, folder))
+
+
 def bigram_collocations_job(spark: SparkSession, folder: str) -> DataFrame:
     return collocations(bigram_count(corpus(spark, folder)))

@@ -167,3 +167,15 @@ s AS (SELECT w1, w2, n, a * b / t AS expected, 2 * (n * ln(n / (a * b / t))
         + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) / ((t - a) * (t - b) / t)) ELSE 0 END) AS score
       FROM t WHERE n >= 2)
 SELECT * FROM s WHERE n > expected AND score >= 10.83"""
+
+BOOK_READABILITY_SQL = "WITH" + _NORMALIZED + r""",
+ends AS (
+  SELECT book, greatest(sum(len(regexp_extract_all(line, '[.!?]+'))), 1)::BIGINT AS sentences FROM corpus_lines GROUP BY book
+),
+spoken AS (
+  SELECT book, count(*)::BIGINT AS words, sum(greatest(len(regexp_extract_all(word, '[aeiouy]+')), 1))::BIGINT AS syllables
+  FROM nwords GROUP BY book
+)
+SELECT ends.book, sentences, coalesce(words, 0)::BIGINT AS words, coalesce(syllables, 0)::BIGINT AS syllables,
+       206.835::DOUBLE - 1.015::DOUBLE * words / sentences - 84.6::DOUBLE * syllables / words AS score
+FROM ends LEFT JOIN spoken ON ends.book IS NOT DISTINCT FROM spoken.book"""

@@ -19,12 +19,6 @@ def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> Data
     return spark.sql(query)
 
 
-def drop_views(spark: SparkSession, *names: str) -> None:
-    """Drop temporary views registered by :func:`sql_over_views`."""
-    for name in names:
-        spark.catalog.dropTempView(name)
-
-
 def table_schema(df: DataFrame) -> DataFrame:
     """Position, name, SQL type and nullability of each column."""
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]

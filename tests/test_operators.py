@@ -171,6 +171,16 @@ def test_udf_hooks(spark):
     assert {r.p for r in tagged} <= {0, 1} and len(tagged) == 4
 
 
+def test_user_functions_see_integers_beside_nulls(spark):
+    big = 9_007_199_254_740_993  # a float would round it
+    df = spark.createDataFrame([(1, big), (1, None), (None, 5), (None, 6)], "k int, x long").coalesce(1)
+    shown = udfs.map_udf(df, "x", repr, "string").collect()
+    assert sorted(r.x for r in shown) == ["5", "6", str(big), "None"]
+    assert udfs.filter_udf(df, "x", lambda v: v is None).count() == 1
+    total = udfs.reduce_udaf(df.repartition(3), ["k"], "x", lambda a, b: (a or 0) + (b or 0), "long")
+    assert {r.k: r.x for r in total.collect()} == {1: big, None: 11}
+
+
 def test_column_helpers(spark):
     df = spark.createDataFrame([("cat", 7, 2, [1, 2, 3]), ("elephant", -7, 0, [])], "w string, a int, b int, arr array<int>")
     r = columns.string_columns(df, "w").orderBy("w").first()

@@ -4,6 +4,7 @@ import tempfile
 import pytest
 
 from quarry.plans import replicas
+from quarry.session import scratch_dir
 from quarry.sources.binary import read_files
 from tests.oracle import assert_same, duck
 
@@ -38,6 +39,17 @@ def test_statuses_on_built_rows(spark):
     assert empty.md5 == "d41d8cd98f00b204e9800998ecf8427e" and empty.length == 0
 
 
+@pytest.mark.parametrize("which", ["odd", "tiny"])
+def test_repair_brings_the_replica_in_line(spark, request, which):
+    folder = request.getfixturevalue(which)
+    files = replicas.stored_files(spark, folder)
+    target = scratch_dir(spark, "copies")
+    assert_same(replicas.repair_replica(files, target), duck(folder), replicas.REPAIR_REPLICA_SQL)
+    after = replicas.repaired(files, spark.read.parquet(target))
+    again = replicas.repair_replica(after, scratch_dir(spark, "copies"))
+    assert {r.action for r in again.select("action").distinct().collect()} <= {"kept", "extra"}
+
+
 def test_binary_folder_reader(spark):
     root = tempfile.mkdtemp(prefix="quarry-files-")
     os.makedirs(os.path.join(root, "sub dir"))

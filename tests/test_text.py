@@ -24,6 +24,7 @@ CHECKED = [
     (text.top_bigrams_job, text_sql.TOP_BIGRAMS_SQL),
     (text.top_successors_job, text_sql.TOP_SUCCESSORS_SQL),
     (text.bigram_collocations_job, text_sql.BIGRAM_COLLOCATIONS_SQL),
+    (text.book_readability_job, text_sql.BOOK_READABILITY_SQL),
     (text.word_count_files_job, text_sql.WORD_COUNT_SQL),
     (text.bigram_count_files_job, text_sql.BIGRAM_COUNT_SQL),
     (text.bigram_stripes_files_job, text_sql.BIGRAM_STRIPES_SQL),
@@ -77,6 +78,25 @@ def test_stripes_flatten_to_pairs(spark, sf001):
     assert counts.exceptAll(flat.select("w1", "w2", "n")).count() == 0
 
 
+def test_stripe_blocks_stay_small_and_flatten_to_pairs(spark, tiny):
+    counts = text.bigram_count(text.corpus(spark, tiny))
+    blocks = text.bigram_stripe_blocks(counts, size=20)
+    flat = text.flatten_stripes(blocks).select("w1", "w2", "n")
+    assert flat.exceptAll(counts).isEmpty() and counts.exceptAll(flat).isEmpty()
+    widest = blocks.agg(F.max(F.size("successors"))).first()[0]
+    assert widest < 60 < text.bigram_stripes(counts).agg(F.max(F.size("successors"))).first()[0]
+
+
+def test_readability_takes_functions_of_the_user(spark):
+    lines = _lines(spark, ["The cat sat.", "", "Why? A banana!"])
+    row = text.book_readability(lines).first()
+    assert (row.sentences, row.words, row.syllables) == (3, 6, 8)
+    assert abs(row.score - (206.835 - 1.015 * 2 - 84.6 * 8 / 6)) < 1e-9
+    longest = text.book_readability(lines, lambda p: [1, len(p["words"]), 0], lambda a, b: max(a, b)).first()
+    assert longest.words == 3
+    assert text.book_readability(_lines(spark, ["...", " "])).first().score is None
+
+
 def test_bigram_total_law(spark, sf001):
     lines = text.corpus(spark, sf001)
     tokens = text.word_summary(text.word_count(lines)).first().total
