@@ -106,13 +106,13 @@ def _sketch(size: int, bands: int, rows: int):
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [s.view(np.int64) for _, s in shingle_sets(batch, "text", size)]
-            ends = np.cumsum([0, *map(len, own)])
-            flat = np.concatenate(own) if own else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                ["id", "shingles"],
-            )
+            for part in textblocks.slices(batch, "text"):
+                own = [s.view(np.int64) for _, s in shingle_sets(part, "text", size)]
+                ends = pa.array(np.cumsum([0, *map(len, own)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(own)))],
+                    ["id", "shingles"],
+                )
 
     return run
 

@@ -227,6 +227,8 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
                     ],
                     ["doc_id", "token_ids", "n_tokens", "decoded"],
                 )
+        for kept in (machine.words, machine.beside):  # the process lives on, and later stages need the memory
+            kept.clear()
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         run, "doc_id long, token_ids array<int>, n_tokens long, decoded string"

@@ -106,12 +106,18 @@ def _blocks(length: int):
     return run
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut to a bounded amount of text."""
+    for batch in batches:
+        yield from textblocks.slices(batch, "text")
+
+
 def _cut(length: int):
     """The text of each block in doubt, from documents with lists of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "version", "core", "low", "crowded", "piece"]
-        for batch in batches:
+        for batch in _parts(batches):
             out: list[tuple] = []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 data, head = text.encode(), (batch.column("id")[row].as_py(), batch.column("version")[row].as_py())
@@ -212,7 +218,7 @@ def _windows(length: int):
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         sizes, removed, spans, kept = [], [], [], []
         for text, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
             data, out, at, runs = (text or "").encode(), [], 0, 0
