@@ -15,6 +15,8 @@ from quarry.session import scratch_dir
 
 #: Below this share of belief in its best language a text counts as having none.
 LEAST_SCORE = 0.5
+#: Documents are compared by runs of so many words; shorter runs also match texts that only share phrases.
+SHINGLE_WORDS = 5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,7 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group, once if its row is repeated."""
-    groups = near_text.near_duplicates(docs)
+    groups = near_text.near_duplicates(docs, shingle_words=SHINGLE_WORDS)
     dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
     kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():

@@ -22,3 +22,12 @@ def test_cut_keeps_other_columns_and_untouched_texts(spark):
         assert got[rows[kept][0]] == rows[kept]
     assert got[2][1].startswith("other") and got[2][1].endswith("rest") and len(got[2][1]) < 20
     assert got[2][2:] == ("en", "b", len(got[2][1]), None)
+
+
+def test_near_duplicates_share_runs_of_five_words(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = [w if i % 25 else "new" for i, w in enumerate(words)]  # 0.86 alike on two words, 0.69 on five
+    once = ["new", *words[1:]]
+    rows = [(i, " ".join(text), "en", "a", 0) for i, text in enumerate([words, edited, once])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 1}
