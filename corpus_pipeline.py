@@ -7,7 +7,7 @@ mixes sources to their target weights, and encodes what is left.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import jobs, language, mixing, near_text, pieces, repeats
@@ -43,19 +43,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     others = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")])
     row = F.struct(others.alias("others"), F.isnull("text").alias("missing"), F.col("n_chars"))
-    found = repeats.remove_repeats(docs, carry=row)
+    found = repeats.remove_repeats(docs, carry=row, characters=True)
     cut = F.col("n_removed") > 0
-    text = F.when(cut, _decoded(F.col("kept"))).when(~F.col("carried.missing"), F.col("kept").cast("string"))
+    text = F.when(~F.col("carried.missing"), F.col("kept").cast("string"))
     rest = found.select("carried.*", cut.alias("cut"), text.alias("text")).where("not cut or length(trim(text)) > 0")
     n_chars = F.when(F.col("cut"), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return rest.select("others.*", "text", n_chars.alias("n_chars")).select(*docs.columns)
 
 
-def _decoded(data: Column) -> Column:
-    """UTF-8 without the bytes of characters that were cut."""
-    return F.replace(F.make_valid_utf8(data.cast("string")), F.lit("\ufffd"), F.lit(""))
-
-
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring domains, languages and sources to their weights; no document comes twice."""
     levels = [jobs.domain(), F.col("lang"), F.col("source")]

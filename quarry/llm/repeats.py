@@ -217,33 +217,52 @@ def _windows(length: int):
     return run
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _parts(batches):
-        sizes, removed, spans, kept = [], [], [], []
-        for text, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            data, out, at, runs = (text or "").encode(), [], 0, 0
-            stop = -1
-            for span in sorted((s["start"], s["stop"]) for s in found or ()):
-                if span[0] > stop:
-                    runs += 1
-                    out.append(data[at : span[0]])
-                stop = max(stop, span[1])
-                at = stop
-            out.append(data[at:])
-            rest = b"".join(out)
-            sizes.append(len(data))
-            removed.append(len(data) - len(rest))
-            spans.append(runs)
-            kept.append(rest)
-        counts = (pa.array(x, pa.int64()) for x in (sizes, removed, spans))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *counts, pa.array(kept, pa.binary()), batch.column("carried")],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "carried"],
-        )
+def _whole(data: bytes, start: int, stop: int) -> tuple[int, int]:
+    """The span widened to the borders of UTF-8 characters."""
+    while 0 < start < len(data) and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while stop < len(data) and data[stop] & 0xC0 == 0x80:
+        stop += 1
+    return start, stop
+
+
+def _remove(characters: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            sizes, removed, spans, kept = [], [], [], []
+            for text, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+                data, out, at, runs = (text or "").encode(), [], 0, 0
+                stop = -1
+                for span in sorted((s["start"], s["stop"]) for s in found or ()):
+                    if characters:
+                        span = _whole(data, *span)
+                    if span[0] > stop:
+                        runs += 1
+                        out.append(data[at : span[0]])
+                    stop = max(stop, span[1])
+                    at = stop
+                out.append(data[at:])
+                rest = b"".join(out)
+                sizes.append(len(data))
+                removed.append(len(data) - len(rest))
+                spans.append(runs)
+                kept.append(rest)
+            counts = (pa.array(x, pa.int64()) for x in (sizes, removed, spans))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *counts, pa.array(kept, pa.binary()), batch.column("carried")],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "carried"],
+            )
+
+    return run
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, carry: Column | str | None = None
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = 100,
+    carry: Column | str | None = None,
+    characters: bool = False,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -254,6 +273,7 @@ def remove_repeats(
     an id with another text are documents of their own; exact repeats of a row count once and
     get the same result. ``length`` has to exceed ``CORE``. Blocks are told apart by 64-bit hashes.
     ``carry`` comes along as ``carried`` (null by default), which saves joining the texts again.
+    With ``characters``, what a cut leaves of a character is removed too, so ``kept`` is valid UTF-8.
     """
     carried = F.lit(None).cast("boolean") if carry is None else F.col(carry) if isinstance(carry, str) else carry
     source = docs.select(
@@ -301,5 +321,5 @@ def remove_repeats(
     doc_id = F.nullif("id", F.lit(_LAST_ID)).alias("doc_id")
     result = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return source.join(found, ["id", "version"], "left").select(doc_id, "text", "spans", "carried").mapInArrow(
-        _remove, result.add(source.schema["carried"])
+        _remove(characters), result.add(source.schema["carried"])
     )

@@ -24,6 +24,15 @@ def test_cut_keeps_other_columns_and_untouched_texts(spark):
     assert got[2][2:] == ("en", "b", len(got[2][1]), None)
 
 
+def test_cut_drops_broken_characters_only(spark):
+    # Made-up texts: the shared bytes begin and end inside a letter, and one text has a replacement sign of its own.
+    passage = " ".join(str(i) for i in range(100, 160))
+    rows = [(1, f"é{passage}é end", "en", "a", 0), (2, f"odd \ufffd ĩ{passage}è rest", "en", "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("odd \ufffd  rest", 11)}
+
+
 def test_near_duplicates_share_runs_of_five_words(spark):
     words = [f"w{i}" for i in range(200)]
     edited = [w if i % 25 else "new" for i, w in enumerate(words)]  # 0.86 alike on two words, 0.69 on five
