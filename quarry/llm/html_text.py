@@ -3,14 +3,14 @@
 A streaming parser turns a page into lines, one per block of text, and counts the tags met
 since the line before. Lines inside menus, headers, forms and the like are set aside by their
 element or class. The ratio of text to tags per line is smoothed with a Gaussian and cut at a
-threshold between the page's low and high ratios; the part of the page that holds most of the
-text above it is the article, and all lines of that part are returned.
+threshold between the page's low and high ratios. If article elements hold text above it, all of
+their lines are returned. Otherwise the article is the smallest part of the page around that text
+and all headings and paragraphs, as titles and short last sections often lie beside the long text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,16 +31,18 @@ BLOCKS = frozenset(
     " h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Blocks that hold running text or its titles, however short; menus seldom use them.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote".split())
 _PARTS = frozenset("article main section div td body".split())
 _SIGMA = 1.0
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags before it, the parts of the page it lies in)."""
+    """Collects (text, tags before it, the parts of the page it lies in, whether it is prose)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.parts: list[str] = [""]  # tag of each numbered part; 0 is the page
         self.open: list[tuple[str, bool, int]] = []  # tag, set aside, part number or 0
         self.aside = 0
@@ -51,7 +53,8 @@ class _Lines(HTMLParser):
         line = " ".join("".join(self.text).split())
         self.text = []
         if line:
-            self.lines.append((line, self.tags, tuple(n for _, _, n in self.open if n)))
+            block = next((t for t, _, _ in reversed(self.open) if t in BLOCKS), "")
+            self.lines.append((line, self.tags, tuple(n for _, _, n in self.open if n), block in PROSE))
             self.tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -108,7 +111,7 @@ def main_text(html: str | None) -> str:
     lines = page.lines
     if not lines:
         return ""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    ratio = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * _SIGMA**2))
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), "valid")
@@ -120,17 +123,12 @@ def main_text(html: str | None) -> str:
             break
         low, high = smooth[below].mean(), smooth[~below].mean()
     dense = smooth >= (low + high) / 2
-    mass: Counter[int] = Counter()
-    for (text, _, parts), chosen in zip(lines, dense, strict=True):
-        if chosen:
-            mass.update(dict.fromkeys((0, *parts), len(text)))
-    best = 0
-    named = [n for n in mass if page.parts[n] in ("article", "main")]
-    if named:
-        best = max(named, key=lambda n: (mass[n], -n))
-    else:  # the innermost part that still holds nearly all of the dense text
-        best = max((n for n in mass if mass[n] >= 0.9 * mass[0]), default=0)
-    return "\n".join(text for text, _, parts in lines if not best or best in parts)
+    named = {n for n, tag in enumerate(page.parts) if tag in ("article", "main")}
+    if any(chosen and not named.isdisjoint(parts) for (_, _, parts, _), chosen in zip(lines, dense, strict=True)):
+        return "\n".join(text for text, _, parts, _ in lines if not named.isdisjoint(parts))
+    around = [set(parts) for (_, _, parts, prose), chosen in zip(lines, dense, strict=True) if chosen or prose]
+    best = max(set.intersection(*around), default=0)  # parts are numbered from the outside in
+    return "\n".join(text for text, _, parts, _ in lines if not best or best in parts)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

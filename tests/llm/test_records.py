@@ -30,6 +30,22 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_of_plain_divs_keeps_titles_and_short_sections():
+    long = "<p>" + "many words of running text " * 20 + "</p>"
+    body = ("many words of running text " * 20).strip()
+    menu = "<div id=top><a href=/>Home</a> <a href=/b>Blog</a></div>"
+    page = f"<body>{menu}<div class=post><h1>Title</h1><div class=entry>{long * 3}</div><div><h2>Last</h2><p>Short.</p></div></div></body>"
+    assert html_text.main_text(page) == "\n".join(["Title", body, body, body, "Last", "Short."])
+    page = f"<body>{menu}<div class=post><div>{long * 12}</div><div>{long}</div><div><p>Bye.</p></div></div></body>"
+    assert html_text.main_text(page) == "\n".join([body] * 13 + ["Bye."])
+
+
+def test_main_text_keeps_all_articles():
+    page = "<body><div>menu</div>{}</body>".format("".join(f"<article><h2>{i}</h2><p>{'some words ' * 30 * i}</p></article>" for i in (1, 3, 2)))
+    page = page.replace("</body>", "<article class=teaser><p>Read more elsewhere</p></article><article><p>Brief.</p></article></body>")
+    assert html_text.main_text(page).split("\n") == [x for i in (1, 3, 2) for x in (str(i), ("some words " * 30 * i).strip())] + ["Brief."]
+
+
 def _vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((300, 16))
