@@ -1,9 +1,11 @@
 """Log reports over the access log read as a stream of files.
 
 Lines are parsed as in the batch reports. A line delivered twice is dropped by its id and delivery
-time (copies are exact). Only that memory of ids expires, 72 hours behind the newest delivery; the
-watermark never looks at the time written in a line, so one line dated in the future or the past
-changes nothing for the others. Each micro-batch writes its own sums, and the report adds them up.
+time (copies are exact). The memory of ids expires 72 hours behind the newest delivery of earlier
+batches, and lines delivered before that are dropped with it, so files have to appear in order of
+delivery to within 72 hours. The watermark never looks at the time written in a line, so one line
+dated in the future or the past changes nothing for the others. Each micro-batch writes its own
+sums, and the report adds them up.
 
 Each job runs its query to completion (``availableNow``) with a checkpoint, writes through
 the idempotent epoch sink, and returns the final table. Rerunning with the same checkpoint
