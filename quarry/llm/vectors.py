@@ -1,7 +1,8 @@
 """Near-duplicate and nearest vectors.
 
-``near_vectors`` describes a vector by its nearest reference points, in order. Vectors that have two
-of these points in common meet in the inverted list of that pair and are compared there.
+``near_vectors`` describes a vector by the set of its nearest reference points. Vectors that have two
+of these points in common, in whatever order, meet in the inverted list of that pair and are compared
+there.
 
 ``nearest`` projects vectors on random lines and keeps each line's values sorted. Around a query, a
 window on every line grows step by step; vectors inside the windows of enough lines are verified.
@@ -133,7 +134,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     repeat an id count as vectors of their own, and each such row gets their sum.
 
     At most ``PIVOTS`` reference points are picked from the vectors by a hash of their id and sent to the
-    tasks. No two have a cosine of ``APART`` or more: points inside one dense group would be ordered by
+    tasks. No two have a cosine of ``APART`` or more: which points inside one dense group are nearest would be
     chance for its members.
     """
     rows = usable(vectors, id_col, vector_col)
