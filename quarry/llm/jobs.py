@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, html_text, language, licences, mixing, near_text, pieces, repeats, vectors
+from quarry.llm import chat, html_text, language, licences, line_dedup, mixing, near_text, pieces, repeats, vectors
 from quarry.sources.tables import read_table
 
 #: Share of the mix for text crawled at large and for chosen sources; languages and sources weigh alike.
@@ -119,3 +119,14 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", language.held_out().alias("held_out"))
     model = language.fit(docs.where(~F.col("held_out")))
     return language.predict(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def shared_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share."""
+    out = line_dedup.drop_shared_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return out.select(
+        "doc_id",
+        F.col("lines").alias("n_lines"),
+        F.col("lines_dropped").alias("n_dropped"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
