@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, html_text, language, licences, line_dedup, mixing, near_text, pieces, repeats, vectors
+from quarry.llm import (
+    chat, html_text, language, licences, line_dedup, mixing, near_text, pieces, repeats, vectors, whitening,
+)
 from quarry.sources.tables import read_table
 
 #: Share of the mix for text crawled at large and for chosen sources; languages and sources weigh alike.
@@ -130,3 +132,19 @@ def shared_lines_job(spark: SparkSession, folder: str) -> DataFrame:
         F.col("lines_dropped").alias("n_dropped"),
         F.sha2("kept_text", 256).alias("kept_sha256"),
     )
+
+
+def whitened_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its four strongest whitened directions, a row for each."""
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    grid = whitening.on_grid(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    fit, blocks = whitening.fit_whitening(grid)
+    if fit is None or not len(fit.values):
+        return spark.createDataFrame([], columns)
+    error = whitening.identity_error(fit, blocks)
+    rows = whitening.whiten(grid, fit).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.element_at(F.array(*[F.lit(float(v / fit.trace)) for v in fit.values]), F.col("at") + 1)
+    return rows.select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"),
+        "deviation", "whitened", explained.alias("explained"), F.lit(error).alias("identity_error"),
+    )
