@@ -12,13 +12,18 @@ executor sends every row to the same range partition as before.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.numbering import number_rows
 
+#: Parts that a range of values is cut into with each pass of a selection.
+CELLS = 1024
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -87,3 +92,43 @@ def counted_quantiles(df: DataFrame, groups: Sequence[str], value: str, quantile
         high = F.min(F.when(F.col("_upto") > F.ceil(place), F.col(value)))
         out.append((low + F.max(place - F.floor(place)) * (high - low)).alias(name))
     return ranked.groupBy(*groups).agg(F.sum("_n").alias("n"), *out)
+
+
+def selected_quantiles(
+    df: DataFrame, group: str, value: str, quantiles: Mapping[str, float], spans: Mapping[str, tuple[int, float, float]]
+) -> dict[str, dict[str, float]]:
+    """As :func:`exact_quantiles` for a few known groups, by counting alone: no row is sorted, moved or stored.
+
+    ``spans`` holds each group's count, smallest and largest value (nulls and NaN left out, both here and
+    there). A pass counts the values in equal parts of each range that holds a wanted rank; the part with the
+    rank, shrunk to its own smallest and largest value, is the next range, until it has a single value. Whole
+    numbers take two or three passes, whatever the number of rows.
+    """
+    spark = df.sparkSession
+    places = {(g, name): q * (spans[g][0] - 1) for g in spans if spans[g][0] for name, q in quantiles.items()}
+    # By group and rank: the range that holds it, and how many values of the range come before it.
+    ranges = {(g, rank): (*spans[g][1:], rank) for (g, _), at in places.items() for rank in (math.floor(at), math.ceil(at))}
+    while wide := {(g, low, high) for (g, _), (low, high, _) in ranges.items() if low < high}:
+        table = spark.createDataFrame(sorted(wide), f"_group {df.schema[group].dataType.simpleString()}, _low double, _high double")
+        v, low, high = F.col(value), F.col("_low"), F.col("_high")
+        # Halves never overflow, and each step of this keeps the order of the values.
+        cell = F.floor((v / 2 - low / 2) / (high / 2 - low / 2) * CELLS)
+        inside = df.join(F.broadcast(table), (F.col(group) == F.col("_group")) & v.between(low, high))
+        counts = inside.groupBy("_group", "_low", F.least(cell, F.lit(CELLS - 1)).alias("cell")).agg(
+            F.count(F.lit(1)).alias("n"), F.min(v).alias("first"), F.max(v).alias("last")
+        )
+        cells = defaultdict(list)
+        for row in sorted(counts.collect()):
+            cells[row["_group"], row["_low"]].append(row)
+        for key, (start, end, rank) in ranges.items():
+            if start < end:
+                for row in cells[key[0], start]:
+                    if rank < row.n:
+                        ranges[key] = (row["first"], row["last"], rank)
+                        break
+                    rank -= row.n
+    out = defaultdict(dict)
+    for (g, name), at in places.items():
+        low, high = (ranges[g, rank][0] for rank in (math.floor(at), math.ceil(at)))
+        out[g][name] = low + (at - math.floor(at)) * (high - low)
+    return out

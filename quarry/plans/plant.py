@@ -10,6 +10,8 @@ materialised table instead of re-reading and re-hashing the sheets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from quarry.operators import ridge
 from quarry.operators.sampling import uniform
 from quarry.operators.stats import describe_columns
 from quarry.session import pin, scratch_dir
@@ -218,11 +221,23 @@ def _search(estimator: Pipeline, param, values, train: DataFrame, test: DataFram
     return table, model.bestModel
 
 
-def tune_linear(data: DataFrame):
-    """Cross-validate the ridge penalty over the grid; returns the table and the refitted best model."""
-    pipeline, lr = linear_pipeline()
-    train, test = data.where(~F.col("is_test")), data.where("is_test")
-    return _search(pipeline, lr.regParam, PENALTY_GRID, train, test, "reg_param", float)
+def tune_linear(data: DataFrame) -> tuple[DataFrame, float]:
+    """Cross-validate the ridge penalty over the grid; returns the table and the winning penalty.
+
+    One pass gathers the moments of each fold and of the test rows; all fits and errors follow from them.
+    """
+    parts = ridge.moments(data.withColumn("part", F.when(F.col("is_test"), -1).otherwise(F.col("fold"))), FEATURES, LABEL, "part")
+    test = parts.pop(-1, None)
+    folds = [parts[fold] for fold in sorted(parts)]
+    if len(folds) < 2:
+        raise ValueError(f"cross-validation needs training rows in two folds or more, not {len(folds)}")
+    scores = ridge.tune(folds, PENALTY_GRID)
+    best = min(range(len(scores)), key=lambda i: (scores[i], PENALTY_GRID[i]))
+    refitted = ridge.fit(reduce(ridge.Moments.__add__, folds), PENALTY_GRID[best])
+    test_rmse = ridge.rmse(test, *refitted) if test else None
+    rows = [(PENALTY_GRID[i], score, i == best, test_rmse if i == best else None) for i, score in enumerate(scores)]
+    columns = "reg_param double, cv_rmse double, best boolean, test_rmse double"
+    return data.sparkSession.createDataFrame(rows, columns), PENALTY_GRID[best]
 
 
 def tune_tree(data: DataFrame):
@@ -244,7 +259,7 @@ def compare_models(data: DataFrame) -> DataFrame:
     train, test = data.where(~F.col("is_test")), data.where("is_test")
     models = {
         "linear": fit_linear(train),
-        "linear_tuned": tune_linear(data)[1],
+        "linear_tuned": fit_linear(train, tune_linear(data)[1]),
         "tree": tune_tree(data)[1],
         "forest": tune_forest(data)[1],
     }

@@ -1,4 +1,7 @@
+import random
+
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from quarry.functions import columns
 from quarry.operators import relational as R
@@ -7,6 +10,8 @@ from quarry.operators.numbering import number_rows
 from quarry.operators.quantiles import exact_quantiles
 from quarry.operators.sampling import random_split, sample_exact, sample_with_replacement
 from quarry.operators.sketches import frequent_items
+from quarry.operators.stats import describe_columns
+from quarry.plans import calls
 from quarry.sources.catalog import materialize, sql_over_views, table_schema
 
 
@@ -94,8 +99,6 @@ def test_number_rows_is_gap_free_under_skew(spark):
 
 
 def test_exact_quantiles_against_brute_force(spark):
-    import random
-
     random.seed(3)
     rows = [("hot", float(random.choice([1, 1, 1, 2, 5]))) for _ in range(3000)] + [
         ("cold", float(random.randint(0, 100))) for _ in range(31)
@@ -241,3 +244,37 @@ def test_command_line_lists_and_runs_jobs(spark, tiny, capsys):
     assert "word_count" in listed and "log_status_counts" in listed and "plant_tune_forest" in listed
     assert main(["run", "top_words", tiny, "--show", "3"]) == 0
     assert "rank" in capsys.readouterr().out
+
+
+def test_quantiles_by_counting_match_sorted_values(spark):
+    rng = random.Random(8)
+    columns = {
+        "whole": [rng.randrange(1000) for _ in range(999)],
+        "tail": [10 ** rng.uniform(-6, 40) * rng.choice([-1, 1]) for _ in range(999)],
+        "near": [1 + rng.randrange(4) * 2**-52 for _ in range(999)],
+        "same": [5.0] * 999,
+        "gaps": [None if i else 3.5 for i in range(999)],
+        "none": [None] * 999,
+        "odd": [float("nan") if i % 3 else float(i) for i in range(999)],
+    }
+    rows = list(zip(*([None if v is None else float(v) for v in c] for c in columns.values()), strict=True))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
+    quantiles = {"q0": 0.0, "q25": 0.25, "q50": 0.5, "q99": 0.99, "q100": 1.0}
+    got = {r["column"]: r for r in describe_columns(df, list(columns), quantiles).collect()}
+    for name, values in columns.items():
+        ordered = sorted(v for v in values if v is not None and v == v)
+        for q, share in quantiles.items():
+            if not ordered:
+                assert got[name][q] is None
+                continue
+            at = share * (len(ordered) - 1)
+            low, high = ordered[int(at)], ordered[-int(-at // 1)]
+            assert got[name][q] == low + (at - int(at)) * (high - low), (name, q)
+
+
+def test_profile_neither_sorts_nor_stores(spark, sf001, monkeypatch):
+    def stored(*_):
+        raise AssertionError("rows were stored")
+
+    monkeypatch.setattr(DataFrame, "checkpoint", stored)
+    calls.calls_year_profile_job(spark, sf001).collect()

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import ridge
 from quarry.plans import plant
 from quarry.session import scratch_dir
 from tests.oracle import assert_same, duck
@@ -91,6 +92,37 @@ def test_tuning_tables(spark, sf001):
     assert leaves <= 2**depth and nodes.count() == 2 * leaves - 1
 
 
+def test_penalties_scored_from_sums_equal_separate_fits(spark, sf001):
+    data = plant.labelled(plant.readings(spark, sf001)).where("at is not null")
+    rows = data.collect()
+    train = [r for r in rows if not r.is_test]
+
+    def error(own, others, penalty):
+        intercept, beta = _ridge(others, penalty)
+        off = [r.pe - intercept - np.dot(beta, [r[c] for c in plant.FEATURES]) for r in own]
+        return np.sqrt(np.mean(np.square(off)))
+
+    table, best = plant.tune_linear(data)
+    for got in table.collect():
+        folds = [([r for r in train if r.fold == f], [r for r in train if r.fold != f]) for f in range(3)]
+        assert np.isclose(got.cv_rmse, np.mean([error(*fold, got.reg_param) for fold in folds]), rtol=1e-9)
+        if got.best:
+            assert got.reg_param == best
+            assert np.isclose(got.test_rmse, error([r for r in rows if r.is_test], train, best), rtol=1e-9)
+            model = plant.fit_linear(data.where("not is_test"), best)
+            assert np.isclose(got.test_rmse, plant.rmse_of(model, data.where("is_test")), rtol=1e-6)
+
+
+def test_columns_without_spread_get_no_weight(spark):
+    rows = [(i % 2, float(i), 5.0, 3.0 * i + 1, 7.0) for i in range(20)]
+    data = spark.createDataFrame(rows, "part int, a double, b double, y double, same double")
+    parts = ridge.moments(data, ["a", "b"], "y", "part")
+    intercept, weights = ridge.fit(parts[0] + parts[1], 0.0)
+    assert np.allclose([intercept, *weights], [1, 3, 0]) and ridge.rmse(parts[0], intercept, weights) < 1e-6
+    flat = ridge.moments(data, ["a", "b"], "same", "part")
+    assert ridge.fit(flat[0], 0.1)[0] == 7 and not ridge.fit(flat[0], 0.1)[1].any()
+
+
 def test_assemble_and_predict(spark, sf001):
     rows = plant.usable(plant.readings(spark, sf001))
     assert plant.assemble(rows).select("features").first().features.size == 4
