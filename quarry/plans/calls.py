@@ -9,6 +9,8 @@ the shuffle instead of many.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,7 +24,8 @@ from pyspark.sql.types import (
 
 from quarry.functions.calendar import us_date, us_datetime, year_range
 from quarry.operators.quantiles import counted_quantiles
-from quarry.operators.relational import derive_once, top_k
+from quarry.operators.relational import derive_once, share_of_total, top_k
+from quarry.operators.scan import scan_rows
 from quarry.operators.stats import describe_columns
 from quarry.session import pin
 from quarry.sources.catalog import materialize
@@ -346,6 +349,81 @@ def peak_dispatches(calls: DataFrame) -> DataFrame:
     )
 
 
+def dispatches(calls: DataFrame, *columns: str) -> DataFrame:
+    """Distinct dispatches that were under way for some time, with ``start`` and ``stop``."""
+    rows = distinct_calls(calls.select("row_id", *columns, "dispatch_dttm", "available_dttm"))
+    times = {"start": us_datetime(F.col("dispatch_dttm")), "stop": us_datetime(F.col("available_dttm"))}
+    return derive_once(rows, **times).where(F.col("start") < F.col("stop")).select("row_id", *columns, "start", "stop")
+
+
+def _replay(last, rows):
+    """Conflicts among dispatches in order of unit and start.
+
+    ``last`` is the first and last unit seen so far, and the last unit's dispatch that ends last: its end,
+    then its id, the smaller of two that end together.
+    """
+    carried = [] if last is None else [(last[1], 0, last[2], last[3])]
+    rows = pd.concat([pd.DataFrame(carried, columns=["unit_id", "start", "stop", "row_id"]), rows], ignore_index=True)
+    by_end = rows.sort_values(["stop", "row_id"], ascending=[True, False]).index.to_numpy()
+    unit = (rows["unit_id"] != rows["unit_id"].shift()).cumsum().to_numpy() * len(rows)
+    latest = np.maximum.accumulate(np.argsort(by_end) + unit) - unit  # place, by end, of each unit's latest so far
+    end = rows.iloc[by_end[latest[-1]]]
+    state = (rows["unit_id"].iloc[0] if last is None else last[0], end["unit_id"], int(end["stop"]), end["row_id"])
+
+    later = np.flatnonzero(unit[1:] == unit[:-1]) + 1
+    own, blocking = rows.iloc[later].reset_index(drop=True), rows.iloc[by_end[latest[later - 1]]].reset_index(drop=True)
+    found = pd.DataFrame(
+        {
+            "row_id": own["row_id"],
+            "unit_id": own["unit_id"],
+            "start": own["start"],
+            "blocking_row_id": blocking["row_id"],
+            "overlap_seconds": np.minimum(own["stop"], blocking["stop"]) - own["start"],
+        }
+    )
+    return state, found[found["overlap_seconds"] > 0]
+
+
+def _replay_on(before, own):
+    """The state after two stretches of dispatches, each replayed by itself."""
+    if not before[1] == own[0] == own[1]:
+        return before[0], *own[1:]
+    return before[0], own[1], *min(before[2:], own[2:], key=lambda end: (-end[0], end[1]))
+
+
+def unit_conflicts(calls: DataFrame) -> DataFrame:
+    """Dispatches that begin while their unit is still on an earlier one, with the one that ends last.
+
+    All units are replayed as one sequence, cut anywhere, so a unit with very many dispatches needs no
+    task of its own.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = [F.timestamp_diff("SECOND", epoch, F.col(c)).alias(c) for c in ("start", "stop")]
+    rows = dispatches(calls, "unit_id").select("unit_id", *seconds, "row_id")
+    schema = "row_id string, unit_id string, start long, blocking_row_id string, overlap_seconds long"
+    found = scan_rows(rows, ["unit_id", "start", "row_id"], _replay, _replay_on, schema)
+    started_at = F.timestamp_add("SECOND", F.col("start"), epoch).alias("started_at")
+    return found.select("row_id", "unit_id", started_at, "blocking_row_id", "overlap_seconds")
+
+
+def hourly_workload(calls: DataFrame) -> DataFrame:
+    """Seconds that units of each type were under way in each hour of the day, and each hour's share.
+
+    Whole days add the same to every hour, so a dispatch gives at most 24 rows however long it takes.
+    """
+    rows = dispatches(calls, "unit_type")
+    first = F.date_trunc("hour", F.col("start")).cast("timestamp_ntz")
+    reach = F.timestamp_diff("SECOND", first, F.col("stop"))
+    hours = F.sequence(F.lit(0), F.least(F.floor((reach - 1) / 3600), F.lit(23)).cast("int"))
+    rows = rows.select("unit_type", F.hour("start").alias("from"), F.timestamp_diff("SECOND", first, F.col("start")).alias("late"),
+                       reach.alias("reach"), F.explode(hours).alias("at"))
+    rest = F.col("reach") - F.col("at") * 3600  # seconds from the beginning of this hour to the end
+    days = F.floor(rest / 86400)
+    seconds = days * 3600 + F.least(rest - days * 86400, F.lit(3600)) - F.when(F.col("at") == 0, F.col("late")).otherwise(0)
+    sums = rows.groupBy("unit_type", ((F.col("from") + F.col("at")) % 24).alias("hour")).agg(F.sum(seconds).alias("busy_seconds"))
+    return share_of_total(sums.where("busy_seconds > 0"), "busy_seconds", ["unit_type"])
+
+
 # Reports of the pack, each over the shared table {calls}.
 REPORTS = [
     "SELECT 'total' AS report, CAST(NULL AS STRING) AS item, count(*) AS n FROM {calls}",
@@ -507,5 +585,13 @@ def calls_peak_dispatches_job(spark, folder):
     return peak_dispatches(raw_calls(spark, folder))
 
 
+def calls_unit_conflicts_job(spark, folder):
+    return unit_conflicts(raw_calls(spark, folder))
+
+
+def calls_hourly_workload_job(spark, folder):
+    return hourly_workload(raw_calls(spark, folder))
+
+
 def calls_report_pack_job(spark, folder):
     return report_pack(raw_calls(spark, folder))

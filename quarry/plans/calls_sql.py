@@ -145,3 +145,19 @@ UNION ALL SELECT 'day_of_year', dayofyear(day)::VARCHAR, count(*) FROM cd
           WHERE year(day) = 2016 AND dayofyear(day) >= 180 GROUP BY 2
 UNION ALL (SELECT 'neighborhood', neighborhood_district, count(neighborhood_district) AS n FROM cd WHERE year(day) = 2015
            GROUP BY 2 ORDER BY n DESC, neighborhood_district DESC NULLS LAST LIMIT 15)"""
+
+_DISPATCHES = f"""
+v AS (SELECT * FROM (SELECT row_id, unit_id, unit_type, {_DT.format(c='dispatch_dttm')} AS a, {_DT.format(c='available_dttm')} AS b
+                     FROM {_CALLS}) WHERE a < b)"""
+
+CALLS_UNIT_CONFLICTS_SQL = "WITH" + _DISPATCHES + """
+SELECT x.row_id, x.unit_id, x.a AS started_at, first(y.row_id ORDER BY y.b DESC, y.row_id) AS blocking_row_id,
+       date_diff('second', x.a, least(x.b, max(y.b)))::BIGINT AS overlap_seconds
+FROM v x JOIN v y ON y.unit_id = x.unit_id AND (y.a, y.row_id) < (x.a, x.row_id) AND y.b > x.a
+GROUP BY x.row_id, x.unit_id, x.a, x.b"""
+
+CALLS_HOURLY_WORKLOAD_SQL = "WITH" + _DISPATCHES + """,
+h AS (SELECT *, unnest(generate_series(date_trunc('hour', a), b, INTERVAL 1 HOUR)) AS t FROM v),
+s AS (SELECT unit_type, hour(t)::INT AS hour, sum(date_diff('second', greatest(a, t), least(b, t + INTERVAL 1 HOUR)))::BIGINT AS busy_seconds
+      FROM h GROUP BY 1, 2)
+SELECT *, busy_seconds::DOUBLE / sum(busy_seconds) OVER (PARTITION BY unit_type) AS share FROM s WHERE busy_seconds > 0"""

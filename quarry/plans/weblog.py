@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.weblog import FIELDS, LENIENT_PATTERN, STRICT_PATTERN, event_instant, parse_log, utc_clock
 from quarry.operators.relational import top_k
+from quarry.operators.scan import running_totals
 from quarry.session import output_dir, scratch_dir
 from quarry.sources.tables import read_table
 
@@ -304,8 +305,8 @@ def sessions(lines: DataFrame, silence: int = 1800) -> DataFrame:
     instant = event_instant(F.col("date_time"), F.col("zone")).alias("instant")
     events = distinct_lines(parsed.select("line_id", "host", "endpoint", "content_size", instant))
     order = F.struct("instant", "line_id")
-    # A session window ends before its gap has passed, and log times are whole seconds.
-    visits = events.groupBy("host", F.session_window("instant", f"{silence + 1} seconds")).agg(
+    # Session windows that touch are one, so requests exactly the gap apart share a visit.
+    visits = events.groupBy("host", F.session_window("instant", f"{silence} seconds")).agg(
         F.min("instant").alias("start"),
         F.max("instant").alias("end"),
         F.count(F.lit(1)).alias("requests"),
@@ -317,6 +318,20 @@ def sessions(lines: DataFrame, silence: int = 1800) -> DataFrame:
     return visits.select("host", start, end, "requests", "bytes", "entry_endpoint", "exit_endpoint")
 
 
+def running_traffic(lines: DataFrame) -> DataFrame:
+    """Every request with the number of requests and bytes up to and including it, in order of instant and id."""
+    parsed = parse_log(lines, keep=("line_id",), zone=True).where("parsed")
+    second = F.unix_seconds(event_instant(F.col("date_time"), F.col("zone"))).alias("second")
+    events = distinct_lines(parsed.select("line_id", second, F.col("content_size").alias("bytes")))
+    totals = running_totals(events, ["second", "line_id"], ["bytes"], position="requests")
+    return totals.select("line_id", utc_clock(F.timestamp_seconds("second")).alias("instant"), "requests", "bytes")
+
+
+def quota_reached(traffic: DataFrame, quota: int) -> DataFrame:
+    """The request of ``running_traffic`` with which ``quota`` bytes were used up; no row if they never were."""
+    return traffic.where(F.col("bytes") >= quota).orderBy("requests").limit(1)
+
+
 def write_daily_codes(reqs: DataFrame, path: str) -> None:
     """Store, per day of the lines' own clock and endpoint, a map from response code to requests."""
     counts = reqs.groupBy(F.to_date("date_time").alias("day"), "endpoint", "response_code").agg(F.count(F.lit(1)).alias("n"))
@@ -453,6 +468,10 @@ def log_sessions_job(spark, folder):
     return sessions(raw_lines(spark, folder))
 
 
+def log_running_traffic_job(spark, folder):
+    return running_traffic(raw_lines(spark, folder))
+
+
 def log_endpoint_code_rollup_job(spark, folder):
     path = scratch_dir(spark, "daily-codes")
     write_daily_codes(_requests(spark, folder, ("date_time", "endpoint", "response_code")), path)

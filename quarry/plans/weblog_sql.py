@@ -102,3 +102,7 @@ v AS (SELECT *, count(*) FILTER (WHERE gap > INTERVAL 30 MINUTE) OVER (PARTITION
 SELECT host, min(event_at) AS visit_start, max(event_at) AS visit_end, count(*)::BIGINT AS requests, sum(content_size)::BIGINT AS bytes,
        first(endpoint ORDER BY event_at, line_id) AS entry_endpoint, last(endpoint ORDER BY event_at, line_id) AS exit_endpoint
 FROM v GROUP BY host, visit"""
+
+LOG_RUNNING_TRAFFIC_SQL = LOG_HOURLY_TRAFFIC_SQL.rsplit("SELECT time_bucket", 1)[0] + """
+SELECT line_id, event_at AS instant, count(*) OVER sofar::BIGINT AS requests, sum(content_size) OVER sofar::BIGINT AS bytes
+FROM e WINDOW sofar AS (ORDER BY event_at, line_id)"""

@@ -1,3 +1,6 @@
+import datetime as dt
+import random
+
 import pytest
 
 from quarry.plans import calls, calls_sql
@@ -21,6 +24,8 @@ CHECKED = [
     (calls.calls_peak_dispatches_job, calls_sql.CALLS_PEAK_DISPATCHES_SQL),
     (calls.calls_report_pack_job, calls_sql.CALLS_REPORT_PACK_SQL),
     (calls.calls_year_profile_job, calls_sql.CALLS_YEAR_PROFILE_SQL),
+    (calls.calls_unit_conflicts_job, calls_sql.CALLS_UNIT_CONFLICTS_SQL),
+    (calls.calls_hourly_workload_job, calls_sql.CALLS_HOURLY_WORKLOAD_SQL),
 ]
 
 
@@ -42,8 +47,6 @@ def test_date_text_shapes(spark):
         "s string",
     )
     got = [(r.d, r.t) for r in df.select(us_date(F.col("s")).alias("d"), us_datetime(F.col("s")).alias("t")).collect()]
-    import datetime as dt
-
     assert got[0][1] == dt.datetime(2016, 7, 4, 9, 5, 12)
     assert got[1][1] == dt.datetime(2016, 7, 4, 21, 5, 12)
     assert got[2] == (None, None) and got[3] == (None, None)
@@ -72,3 +75,44 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
             lo = sum(1 for s in v if s < x)
             hi = sum(1 for s in v if s <= x)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def _dispatches(spark, rows):
+    """A call table of made-up dispatches: id, unit, first and last minute of a year."""
+    def text(minute):
+        return (dt.datetime(2016, 1, 1) + dt.timedelta(minutes=minute)).strftime("%m/%d/%Y %I:%M:%S %p")
+
+    table = [(i, u, "type", text(a), text(b)) for i, u, a, b in rows]
+    return spark.createDataFrame(table, "row_id string, unit_id string, unit_type string, dispatch_dttm string, available_dttm string")
+
+
+def test_conflicts_of_a_unit_spread_over_tasks(spark):
+    rng = random.Random(6)
+    rows = [(f"r{i}", rng.choice(["E1"] * 8 + ["E2", "M3"]), a := rng.randrange(3000), a + rng.choice([0, 5, 5, 30, 900])) for i in range(400)]
+    want = set()
+    for i, unit, a, b in rows:
+        earlier = [(y, j) for j, u, x, y in rows if u == unit and x < y and (x, j) < (a, i) and y > a]
+        if a < b and earlier:
+            end, blocking = min(earlier, key=lambda e: (-e[0], e[1]))
+            want.add((i, unit, dt.datetime(2016, 1, 1) + dt.timedelta(minutes=a), blocking, 60 * (min(b, end) - a)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = calls.unit_conflicts(_dispatches(spark, rows))
+        assert {tuple(r) for r in found.collect()} == want
+        assert {tuple(r) for r in found.coalesce(1).collect()} == want
+        assert calls.unit_conflicts(_dispatches(spark, [])).collect() == []
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_workload_of_short_and_long_dispatches(spark):
+    day = 24 * 60
+    rows = [("a", "u", 22 * 60 + 50, 24 * 60 + 10), ("b", "u", 30, 30 + 3 * day), ("c", "u", 90, 90), ("d", "u", 59, 60)]
+    got = {r.hour: r.busy_seconds for r in calls.hourly_workload(_dispatches(spark, rows)).collect()}
+    want = dict.fromkeys(range(24), 3 * 3600)
+    want[22] += 600
+    want[23] += 3600
+    want[0] += 600 + 60
+    assert got == want

@@ -27,6 +27,7 @@ CHECKED = [
     (weblog.log_daily_traffic_job, weblog_sql.LOG_DAILY_TRAFFIC_SQL),
     (weblog.log_hourly_traffic_job, weblog_sql.LOG_HOURLY_TRAFFIC_SQL),
     (weblog.log_sessions_job, weblog_sql.LOG_SESSIONS_SQL),
+    (weblog.log_running_traffic_job, weblog_sql.LOG_RUNNING_TRAFFIC_SQL),
     (weblog.log_endpoint_code_rollup_job, weblog_sql.LOG_ENDPOINT_CODE_ROLLUP_SQL),
     (weblog.log_ingest_job, weblog_sql.LOG_INGEST_SQL),
 ]
@@ -134,3 +135,24 @@ def test_deliveries_add_up_to_one_ingest(spark, odd, tmp_path):
     rejected = sorted(map(repr, spark.read.parquet(quarantine).drop("delivery").collect()))
     assert rejected == sorted(map(repr, spark.read.parquet(f"{tmp_path}/q").collect()))
     assert table.where("delivery != case when line_id % 3 = 0 then 1 when line_id % 5 != 0 then 2 else 3 end").isEmpty()
+
+
+def _log(spark, requests):
+    """Made-up log lines of one host: id, second of the day and size."""
+    line = 'h - - [01/Aug/2026:{:02}:{:02}:{:02} +0000] "GET /{} HTTP/1.0" 200 {}'
+    rows = [(i, line.format(at // 3600, at // 60 % 60, at % 60, i, size)) for i, at, size in requests]
+    return spark.createDataFrame(rows, "line_id bigint, line string")
+
+
+def test_visits_part_after_more_than_thirty_minutes(spark):
+    lines = _log(spark, [(1, 0, 1), (2, 1800, 1), (3, 3601, 1), (4, 5401, 1), (5, 5401, 1)])
+    assert sorted((r.requests, r.entry_endpoint, r.exit_endpoint) for r in weblog.sessions(lines).collect()) == [(2, "/1", "/2"), (3, "/3", "/5")]
+
+
+def test_moment_at_which_a_quota_is_used_up(spark):
+    lines = _log(spark, [(5, 10, 100), (3, 20, 50), (9, 10, 7), (1, 30, "-"), (2, 40, 1)])
+    traffic = weblog.running_traffic(lines.union(lines))
+    assert [tuple(r)[::2] for r in traffic.orderBy("requests").collect()] == [(5, 1), (9, 2), (3, 3), (1, 4), (2, 5)]
+    assert [r.bytes for r in traffic.orderBy("requests").collect()] == [100, 107, 157, 157, 158]
+    assert [r.line_id for q in (0, 107, 108, 158, 159) for r in weblog.quota_reached(traffic, q).collect()] == [5, 9, 3, 2]
+    assert weblog.running_traffic(lines.limit(0)).count() == 0
