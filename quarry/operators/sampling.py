@@ -6,12 +6,14 @@ and input give the same rows however the input is split into files or partitions
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.numbering import number_rows
+from quarry.operators.udfs import map_partitions
 
 _TWO_TO_53 = float(2**53)
 
@@ -56,6 +58,34 @@ def sample_with_replacement(
     return df.join(F.broadcast(picked), list(key)).select(draw, *df.columns)
 
 
+def arrival(seed: int, key: Sequence[Column | str], weight: Column) -> Column:
+    """A random waiting time whose rate is ``weight``: of several rows, the chance to come first is in proportion."""
+    return -F.log1p(-uniform(seed, *key)) / weight
+
+
+def sample_weighted(df: DataFrame, k: int, key: Sequence[str], weight: str, seed: int) -> DataFrame:
+    """``k`` different rows, drawn one after another in proportion to ``weight`` from those that are left.
+
+    Rows without a positive weight are never drawn; if fewer than ``k`` have one, all of those come back. Rows
+    with the same ``key`` are copies and count once. It takes one pass and moves ``k`` rows per task: each keeps
+    the ``k`` first arrivals it has seen, and the first of those are the sample.
+    """
+    times = df.where(F.col(weight) > 0).withColumn("_at", arrival(seed, key, F.col(weight)))
+
+    def reservoir(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for rows in batches:
+            if kept is not None:
+                rows = rows[rows["_at"] <= kept["_at"].max()] if len(kept) == k else rows
+                rows = pd.concat([kept, rows]) if len(rows) else kept
+            kept = rows.drop_duplicates(key).sort_values(["_at", *key]).head(k)
+        if kept is not None:
+            yield kept
+
+    first = map_partitions(times, reservoir, times.schema)
+    return first.dropDuplicates(list(key)).orderBy("_at", *key).limit(k).drop("_at")
+
+
 def split_labels(weights: Sequence[float], u: Column) -> Column:
     """Index of the weighted part that ``u`` in [0, 1) falls into."""
     total = float(sum(weights))

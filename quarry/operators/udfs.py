@@ -12,7 +12,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
@@ -30,6 +30,41 @@ def filter_udf(df: DataFrame, col: str, fn: Callable[[Any], bool]) -> DataFrame:
     return df.where(F.udf(lambda v: bool(fn(v)), BooleanType(), useArrow=True)(F.col(col)))
 
 
+def checked_filter(df: DataFrame, rule: Callable[[Row], bool], key: str, strict: bool = False) -> DataFrame:
+    """Every row with the ``outcome`` of a rule that may fail: ``kept``, ``dropped``, or ``failed`` with its ``error``.
+
+    ``rule`` gets the whole row. An error concerns its own row alone; with ``strict`` the first one stops the
+    job, and its message names the row's ``key``. Write the result once and read the parts from there, as the
+    rule runs again with each use.
+    """
+
+    def check(row: Row) -> tuple[str, str | None]:
+        try:
+            return "kept" if rule(row) else "dropped", None
+        except Exception as error:
+            message = str(error) or type(error).__name__
+            if strict:
+                raise ValueError(f"the rule failed on {key} {row[key]!r}: {message}") from error
+            return "failed", message
+
+    checked = F.udf(check, "outcome string, error string", useArrow=True)(F.struct(*df.columns))
+    return df.withColumn("_checked", checked).select(*df.columns, "_checked.outcome", "_checked.error")
+
+
+def table_function(
+    df: DataFrame, handler: type, schema: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
+) -> DataFrame:
+    """Rows from a user's table function over ``df``: any number for each input row, from state that it keeps.
+
+    A new ``handler()`` takes each partition: ``eval(row)`` gets its rows in order and yields tuples of
+    ``schema``, and so does ``terminate()`` at the end. Rows stream through, so a long partition takes time
+    but no memory of its own.
+    """
+    table = df.asTable()
+    table = table.partitionBy(*partition_by) if partition_by else table.withSinglePartition()
+    return F.udtf(handler, returnType=schema)(table.orderBy(*order_by) if order_by else table)
+
+
 def flat_map_udtf(
     df: DataFrame, col: str, fn: Callable[[Any], Sequence[Any]], schema: StructType, keep: Sequence[str] = ()
 ) -> DataFrame:

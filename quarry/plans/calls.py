@@ -9,9 +9,12 @@ the shuffle instead of many.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -27,7 +30,8 @@ from quarry.operators.quantiles import counted_quantiles
 from quarry.operators.relational import derive_once, share_of_total, top_k
 from quarry.operators.scan import scan_rows
 from quarry.operators.stats import describe_columns
-from quarry.session import pin
+from quarry.operators.udfs import checked_filter
+from quarry.session import pin, scratch_dir
 from quarry.sources.catalog import materialize
 from quarry.sources.tables import read_table
 
@@ -406,6 +410,24 @@ def unit_conflicts(calls: DataFrame) -> DataFrame:
     return found.select("row_id", "unit_id", started_at, "blocking_row_id", "overlap_seconds")
 
 
+def over_an_hour(call: Row) -> bool:
+    """Whether a unit was taken for more than an hour; an error if either time is missing or no real time."""
+    start, stop = (datetime.strptime(call[c] or "", "%m/%d/%Y %I:%M:%S %p") for c in ("dispatch_dttm", "available_dttm"))
+    return stop - start > timedelta(hours=1)
+
+
+def check_rule(calls: DataFrame, path: str, rule: Callable[[Row], bool] = over_an_hour, strict: bool = False) -> DataFrame:
+    """Sort the calls by a user's rule into the folders ``outcome=kept``, ``=dropped`` and ``=failed`` below ``path``.
+
+    Rows keep all their columns; failed ones have the rule's message as ``error``. Returns the written table.
+    See ``checked_filter`` for ``strict``.
+    """
+    checked_filter(distinct_calls(calls), rule, "row_id", strict).write.partitionBy("outcome").parquet(path)
+    spark = calls.sparkSession
+    schema = StructType([*calls.schema.fields, StructField("error", StringType()), StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def hourly_workload(calls: DataFrame) -> DataFrame:
     """Seconds that units of each type were under way in each hour of the day, and each hour's share.
 
@@ -589,6 +611,10 @@ def calls_unit_conflicts_job(spark, folder):
     return unit_conflicts(raw_calls(spark, folder))
 
 
+def calls_rule_check_job(spark, folder):
+    return check_rule(raw_calls(spark, folder), scratch_dir(spark, "rule-check")).select("row_id", "outcome", "error")
+
+
 def calls_hourly_workload_job(spark, folder):
     return hourly_workload(raw_calls(spark, folder))
 

@@ -161,3 +161,8 @@ h AS (SELECT *, unnest(generate_series(date_trunc('hour', a), b, INTERVAL 1 HOUR
 s AS (SELECT unit_type, hour(t)::INT AS hour, sum(date_diff('second', greatest(a, t), least(b, t + INTERVAL 1 HOUR)))::BIGINT AS busy_seconds
       FROM h GROUP BY 1, 2)
 SELECT *, busy_seconds::DOUBLE / sum(busy_seconds) OVER (PARTITION BY unit_type) AS share FROM s WHERE busy_seconds > 0"""
+
+#: Outcomes of the default rule; the wording of its errors is left open.
+CALLS_RULE_OUTCOMES_SQL = f"""
+SELECT row_id, CASE WHEN a IS NULL OR b IS NULL THEN 'failed' WHEN b - a > INTERVAL 1 HOUR THEN 'kept' ELSE 'dropped' END AS outcome
+FROM (SELECT row_id, {_DT.format(c='dispatch_dttm')} AS a, {_DT.format(c='available_dttm')} AS b FROM {_CALLS})"""

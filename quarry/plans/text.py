@@ -21,7 +21,7 @@ from quarry.operators.numbering import number_rows
 from quarry.operators.relational import top_k
 from quarry.operators.sampling import sample_exact, sample_with_replacement
 from quarry.operators.sketches import frequent_items
-from quarry.operators.udfs import map_udf, reduce_udaf
+from quarry.operators.udfs import map_udf, reduce_udaf, table_function
 from quarry.session import output_dir, pin
 from quarry.sources import countfiles
 from quarry.sources.tables import read_table
@@ -34,6 +34,56 @@ def corpus(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CORPUS)
 
 
+# -- sentences ------------------------------------------------------------------------------
+
+def sentence_parts(line: str) -> list[tuple[list[str], bool]]:
+    """The tokens of a line, cut after each that ends a sentence, and whether each part ends one."""
+    parts: list[tuple[list[str], bool]] = []
+    open_part: list[str] = []
+    for token in re.findall("[^ \t\n\v\f\r]+", line):
+        open_part.append(token)
+        if token.rstrip("\"'”’)]").endswith((".", "!", "?")):
+            parts.append((open_part, True))
+            open_part = []
+    return [*parts, (open_part, False)] if open_part else parts
+
+
+def sentences(lines: DataFrame, parts: Callable[[str], list[tuple[list[str], bool]]] = sentence_parts) -> DataFrame:
+    """Each book's sentences: number, first and last line, token count and text.
+
+    ``parts`` is the user's: it cuts a line into lists of tokens and says which of them end a sentence. What
+    is left open goes on in the next line; a line without parts ends it. Each book is read in order by one
+    task, which holds a single sentence at a time.
+    """
+
+    class Sentences:
+        def __init__(self):
+            self.number, self.tokens, self.lines = 0, [], []
+
+        def close(self):
+            if self.tokens:
+                self.number += 1
+                yield self.book, self.number, self.lines[0], self.lines[-1], len(self.tokens), " ".join(self.tokens)
+            self.tokens, self.lines = [], []
+
+        def eval(self, row):
+            self.book = row["book"]
+            found = parts(row["line"])
+            if not found:
+                yield from self.close()
+            for tokens, ends in found:
+                self.tokens += tokens
+                self.lines = [*self.lines[:1], row["line_id"]]
+                if ends:
+                    yield from self.close()
+
+        def terminate(self):
+            yield from self.close()
+
+    schema = "book string, sentence_no bigint, first_line bigint, last_line bigint, words bigint, text string"
+    return table_function(lines.select("book", "line_no", "line_id", "line"), Sentences, schema, ["book"], ["line_no", "line_id"])
+
+
 # -- token streams ------------------------------------------------------------------------
 
 def token_rows(lines: DataFrame, col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -520,6 +570,10 @@ def sample_lines_with_replacement_job(
     return sample_with_replacement(lines, n, ["line_id"], seed)
 
 
+def book_sentences_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sentences(corpus(spark, folder))
+
+
 def top_words_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_words_approx(corpus(spark, folder))
 

@@ -179,3 +179,15 @@ spoken AS (
 SELECT ends.book, sentences, coalesce(words, 0)::BIGINT AS words, coalesce(syllables, 0)::BIGINT AS syllables,
        206.835::DOUBLE - 1.015::DOUBLE * words / sentences - 84.6::DOUBLE * syllables / words AS score
 FROM ends LEFT JOIN spoken ON ends.book IS NOT DISTINCT FROM spoken.book"""
+
+BOOK_SENTENCES_SQL = r"""
+WITH l AS (SELECT book, line_no, line_id, regexp_extract_all(line, '[^ \t\n\x0B\f\r]+') AS tokens FROM corpus_lines),
+t AS (
+  SELECT book, line_no, line_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM l
+  UNION ALL SELECT book, line_no, line_id, NULL, 0 FROM l WHERE len(tokens) = 0),
+e AS (
+  SELECT *, count(*) FILTER (token IS NULL OR regexp_matches(token, '[.!?]["''”’)\]]*$'))
+            OVER (PARTITION BY book ORDER BY line_no, line_id, place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS part FROM t)
+SELECT book, row_number() OVER (PARTITION BY book ORDER BY part) AS sentence_no, first(line_id ORDER BY line_no, line_id) AS first_line,
+       last(line_id ORDER BY line_no, line_id) AS last_line, count(*) AS words, string_agg(token, ' ' ORDER BY line_no, line_id, place) AS text
+FROM e WHERE token IS NOT NULL GROUP BY book, part"""

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from quarry.functions.weblog import FIELDS, LENIENT_PATTERN, STRICT_PATTERN, event_instant, parse_log, utc_clock
 from quarry.operators.relational import top_k
+from quarry.operators.sampling import sample_weighted
 from quarry.operators.scan import running_totals
 from quarry.session import output_dir, scratch_dir
 from quarry.sources.tables import read_table
 
 LOG = "log_lines"
+AUDIT_SEED = 20260801
 # Declared layout of the raw log table: one row per delivered line.
 RAW_SCHEMA = "line_id bigint, source string, received_at timestamp_ntz, line string"
 PARSED_COLUMNS = ["line_id", "line", "parsed", *FIELDS]
@@ -332,6 +334,15 @@ def quota_reached(traffic: DataFrame, quota: int) -> DataFrame:
     return traffic.where(F.col("bytes") >= quota).orderBy("requests").limit(1)
 
 
+def audit_sample(lines: DataFrame, k: int = 100, seed: int = AUDIT_SEED) -> DataFrame:
+    """``k`` requests drawn in proportion to their response size, so that costly responses are well covered.
+
+    Redelivered lines are told apart by their id while drawing, so the log is not shuffled.
+    """
+    parsed = parse_lines(lines, keep=("line_id",)).where("parsed")
+    return sample_weighted(parsed.select("line_id", "host", "endpoint", "response_code", "content_size"), k, ["line_id"], "content_size", seed)
+
+
 def write_daily_codes(reqs: DataFrame, path: str) -> None:
     """Store, per day of the lines' own clock and endpoint, a map from response code to requests."""
     counts = reqs.groupBy(F.to_date("date_time").alias("day"), "endpoint", "response_code").agg(F.count(F.lit(1)).alias("n"))
@@ -472,6 +483,10 @@ def log_running_traffic_job(spark, folder):
     return running_traffic(raw_lines(spark, folder))
 
 
+def log_sample_by_size_job(spark, folder):
+    return audit_sample(raw_lines(spark, folder))
+
+
 def log_endpoint_code_rollup_job(spark, folder):
     path = scratch_dir(spark, "daily-codes")
     write_daily_codes(_requests(spark, folder, ("date_time", "endpoint", "response_code")), path)

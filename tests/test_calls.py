@@ -116,3 +116,29 @@ def test_workload_of_short_and_long_dispatches(spark):
     want[23] += 3600
     want[0] += 600 + 60
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rule_outcomes_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    checked = calls.calls_rule_check_job(spark, folder)
+    assert_same(checked.select("row_id", "outcome"), duck(folder), calls_sql.CALLS_RULE_OUTCOMES_SQL)
+    assert checked.where("(outcome = 'failed') != (length(coalesce(error, '')) > 0)").isEmpty()
+
+
+def test_a_failing_rule_spoils_no_other_row(spark, tmp_path):
+    rows = _dispatches(spark, [(str(i), "u", i, i + 5) for i in range(9)])
+
+    def rule(call):
+        number = int(call.row_id)
+        if number == 4:
+            raise KeyError
+        return 10 / (number - 7) > 0
+
+    got = {r.row_id: (r.outcome, r.error) for r in calls.check_rule(rows, f"{tmp_path}/out", rule).collect()}
+    assert got.pop("4") == ("failed", "KeyError") and got.pop("7") == ("failed", "division by zero")
+    assert got == {str(i): ("kept" if i > 7 else "dropped", None) for i in range(9) if i not in (4, 7)}
+    kept = spark.read.parquet(f"{tmp_path}/out/outcome=kept").drop("error")
+    assert kept.collect() == rows.where("row_id = '8'").collect()
+    with pytest.raises(Exception, match="row_id '7'"):
+        calls.check_rule(rows.where("row_id != '4'"), f"{tmp_path}/strict", rule, strict=True)

@@ -8,7 +8,7 @@ from quarry.operators import relational as R
 from quarry.operators import udfs
 from quarry.operators.numbering import number_rows
 from quarry.operators.quantiles import exact_quantiles
-from quarry.operators.sampling import random_split, sample_exact, sample_with_replacement
+from quarry.operators.sampling import arrival, random_split, sample_exact, sample_weighted, sample_with_replacement
 from quarry.operators.sketches import frequent_items
 from quarry.operators.stats import describe_columns
 from quarry.plans import calls
@@ -278,3 +278,23 @@ def test_profile_neither_sorts_nor_stores(spark, sf001, monkeypatch):
 
     monkeypatch.setattr(DataFrame, "checkpoint", stored)
     calls.calls_year_profile_job(spark, sf001).collect()
+
+
+def test_weighted_draws_follow_their_weights(spark):
+    # In each of many trials the first arrival, and the second among the rest, should follow the weights 1 to 4.
+    trials = spark.range(20000).selectExpr("id", "explode(sequence(1, 4)) AS item")
+    times = trials.withColumn("at", arrival(3, ["id", "item"], F.col("item")))
+    order = times.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "item"))).alias("o"))
+    counts = {tuple(r)[:2]: r.n for r in order.groupBy(F.col("o")[0]["item"], F.col("o")[1]["item"]).agg(F.count("*").alias("n")).collect()}
+    for (first, second), n in counts.items():
+        assert abs(n / 20000 - first / 10 * second / (10 - first)) < 0.015
+    assert len(counts) == 12
+
+
+def test_weighted_samples_repeat(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS k", "cast(id % 1000 % 7 AS int) AS w")  # each key three times
+    draw = sorted(map(tuple, sample_weighted(rows, 50, ["k"], "w", 1).collect()))
+    assert len({k for k, _ in draw}) == 50 and all(w > 0 for _, w in draw)
+    assert draw == sorted(map(tuple, sample_weighted(rows.repartition(13), 50, ["k"], "w", 1).collect()))
+    assert draw != sorted(map(tuple, sample_weighted(rows, 50, ["k"], "w", 2).collect()))
+    assert sample_weighted(rows, 5000, ["k"], "w", 1).count() == sum(1 for k in range(1000) if k % 7)

@@ -25,6 +25,7 @@ CHECKED = [
     (text.top_successors_job, text_sql.TOP_SUCCESSORS_SQL),
     (text.bigram_collocations_job, text_sql.BIGRAM_COLLOCATIONS_SQL),
     (text.book_readability_job, text_sql.BOOK_READABILITY_SQL),
+    (text.book_sentences_job, text_sql.BOOK_SENTENCES_SQL),
     (text.word_count_files_job, text_sql.WORD_COUNT_SQL),
     (text.bigram_count_files_job, text_sql.BIGRAM_COUNT_SQL),
     (text.bigram_stripes_files_job, text_sql.BIGRAM_STRIPES_SQL),
@@ -193,3 +194,24 @@ def test_words_of_text_files(spark, tmp_path):
     (tmp_path / "Two words.txt").write_bytes("Snow! été".encode())
     got = {r.word: (r.n, r.files) for r in text.count_text_files(spark, str(tmp_path)).collect()}
     assert got == {"rain": (3, 1), "snow": (2, 2), "t": (1, 1)}
+
+
+def test_sentences_run_over_lines(spark):
+    # Invented lines: one sentence over three lines, two on one line, an open one before a blank line and at the end.
+    lines = _lines(spark, ["It was", "a long", 'day." (Really?)  No', " \t", "... Mr. X", "ends"])
+    got = [tuple(r)[1:] for r in text.sentences(lines).orderBy("sentence_no").collect()]
+    assert got == [
+        (1, 0, 2, 5, 'It was a long day."'), (2, 2, 2, 1, "(Really?)"), (3, 2, 2, 1, "No"),
+        (4, 4, 4, 1, "..."), (5, 4, 4, 1, "Mr."), (6, 4, 5, 2, "X ends"),
+    ]
+    assert text.sentences(lines.limit(0)).collect() == []
+
+
+def test_sentences_by_a_function_of_the_user(spark):
+    lines = _lines(spark, ["a;b;", "c", "d;"])
+
+    def by_semicolon(line):
+        *closed, rest = line.split(";")
+        return [([part], True) for part in closed] + ([([rest], False)] if rest else [])
+
+    assert sorted(r.text for r in text.sentences(lines, by_semicolon).collect()) == ["a", "b", "c d"]
