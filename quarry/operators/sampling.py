@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.numbering import number_rows
 from quarry.operators.udfs import map_partitions
 
 _TWO_TO_53 = float(2**53)
+#: Cells that draws with replacement are dealt to.
+CELL_BITS = 16
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -41,21 +43,35 @@ def sample_exact(df: DataFrame, n: int, key: Sequence[str], seed: int) -> DataFr
 def sample_with_replacement(
     df: DataFrame, n: int, key: Sequence[str], seed: int, draw: str = "draw"
 ) -> DataFrame:
-    """Exactly ``n`` independent uniform draws of rows; a row may be drawn more than once.
+    """Exactly ``n`` independent uniform draws of rows; a row may be drawn more than once, and an empty table gives none.
 
-    ``key`` must identify rows. Only the key columns are numbered 0..N-1 (and pinned);
-    draw ``d`` picks number ``floor(u(seed, d) * N)``. The picked keys (``n`` rows, the
-    caller's sample size) are then broadcast into a join with the full rows.
+    ``key`` must identify rows. A seeded hash of it deals the rows to ``2 ** CELL_BITS`` cells and orders each cell.
+    Each draw picks a place in that order, which the cells' sizes turn into a cell and a place within it. Only
+    cells with draws are put in order, each by itself. Rows and draws meet in an ordinary join, so ``n`` can be
+    of any size.
     """
     spark = df.sparkSession
-    numbered = number_rows(df.select(*key), key, name="_idx")
-    total = numbered.agg(F.count(F.lit(1))).scalar()
-    draws = spark.range(n).select(
-        F.col("id").cast("int").alias(draw),
-        F.floor(uniform(seed, F.col("id")) * total).alias("_pick"),
-    )
-    picked = numbered.join(F.broadcast(draws), F.col("_idx") == F.col("_pick")).select(draw, *key)
-    return df.join(F.broadcast(picked), list(key)).select(draw, *df.columns)
+    spread = F.xxhash64(F.lit(seed ^ 0x5DEECE66D), *key)
+    cell = F.shiftrightunsigned(spread, 64 - CELL_BITS)
+    sizes = sorted(df.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect())
+    cells = np.array([row["cell"] for row in sizes])
+    ends = np.cumsum([row["n"] for row in sizes], dtype=np.int64)
+    begins = np.concatenate([[0], ends[:-1]])
+
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for picks in batches:
+            at = np.searchsorted(ends, picks["place"], "right")
+            yield pd.DataFrame({draw: picks["draw"], "_cell": cells[at], "_place": picks["place"] - begins[at]})
+
+    kind = "int" if n < 1 << 31 else "long"
+    place = F.floor(uniform(seed, "id") * (int(ends[-1]) if sizes else 0))
+    picks = spark.range(n if sizes else 0).select(F.col("id").alias("draw"), place.alias("place"))
+    picks = map_partitions(picks, locate, f"`{draw}` {kind}, _cell long, _place long")
+    used = F.broadcast(picks.select("_cell").distinct())  # never more than all cells
+    order = Window.partitionBy("_cell").orderBy("_hash", *key)
+    rows = df.withColumns({"_hash": spread, "_cell": cell}).join(used, "_cell", "left_semi")
+    rows = rows.withColumn("_place", F.row_number().over(order).cast("long") - 1)
+    return rows.join(picks, ["_cell", "_place"]).select(draw, *df.columns)
 
 
 def arrival(seed: int, key: Sequence[Column | str], weight: Column) -> Column:

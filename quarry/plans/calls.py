@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 
 from quarry.functions.calendar import us_date, us_datetime, year_range
 from quarry.operators.quantiles import counted_quantiles
-from quarry.operators.relational import derive_once, share_of_total, top_k
+from quarry.operators.relational import derive_once, inner_join, share_of_total, tidy_columns, top_k
 from quarry.operators.scan import scan_rows
 from quarry.operators.stats import describe_columns
 from quarry.operators.udfs import checked_filter
@@ -90,6 +90,28 @@ EXPORT_SCHEMA = StructType(
     ]
 )
 
+# Tidy names and types of the incident export.
+INCIDENT_SCHEMA = StructType(
+    [
+        StructField("incident_number", LongType()),
+        StructField("exposure_number", IntegerType()),
+        StructField("address", StringType()),
+        StructField("incident_date", StringType()),
+        StructField("alarm_dttm", StringType()),
+        StructField("arrival_dttm", StringType()),
+        StructField("close_dttm", StringType()),
+        StructField("primary_situation", StringType()),
+        StructField("action_taken_primary", StringType()),
+        StructField("property_use", StringType()),
+        StructField("neighborhood_district", StringType()),
+        StructField("battalion", StringType()),
+        StructField("suppression_units", IntegerType()),
+        StructField("civilian_injuries", IntegerType()),
+        StructField("fire_fatalities", IntegerType()),
+        StructField("estimated_property_loss", LongType()),
+    ]
+)
+
 # Numeric columns of the joined calls and incidents, in report order.
 PROFILE_COLUMNS = [
     "call_number",
@@ -531,6 +553,28 @@ def csv_to_parquet(
     return spark.read.parquet(parquet_path)
 
 
+def read_incidents(spark: SparkSession, path: str, null_mark: str = "") -> DataFrame:
+    """The incident export, whose headers are words such as ``Incident Number``, with tidy names and declared types.
+
+    Columns are found by their headers, in any order. Line breaks within quotes belong to their text.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("nullValue", null_mark).option("multiLine", True).csv(path)
+    tidy = tidy_columns(raw, {c: "_".join(c.lower().split()) for c in raw.columns})
+    return tidy.select(*[F.col(f.name).cast(f.dataType) for f in INCIDENT_SCHEMA])
+
+
+def store_with_incidents(calls: DataFrame, fires: DataFrame, path: str) -> DataFrame:
+    """Write each prepared call with each report of its incident to ``path`` as one wide table, and read it back.
+
+    Columns that both have get the prefix ``incident_`` for the report's.
+    """
+    prepared = prepare(distinct_calls(calls))
+    joined = inner_join(prepared, fires, "incident_number", prefix="incident_")
+    added = [c for c in joined.columns if c not in prepared.columns]
+    joined.select(*prepared.columns, *added).write.parquet(path)
+    return calls.sparkSession.read.parquet(path)
+
+
 def inferred_schema(spark: SparkSession, csv_path: str) -> DataFrame:
     """Column positions, names and the types Spark infers from the values of a CSV file."""
     df = spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(csv_path)

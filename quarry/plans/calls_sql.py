@@ -166,3 +166,10 @@ SELECT *, busy_seconds::DOUBLE / sum(busy_seconds) OVER (PARTITION BY unit_type)
 CALLS_RULE_OUTCOMES_SQL = f"""
 SELECT row_id, CASE WHEN a IS NULL OR b IS NULL THEN 'failed' WHEN b - a > INTERVAL 1 HOUR THEN 'kept' ELSE 'dropped' END AS outcome
 FROM (SELECT row_id, {_DT.format(c='dispatch_dttm')} AS a, {_DT.format(c='available_dttm')} AS b FROM {_CALLS})"""
+
+_REPORTED = ["exposure_number", "address AS incident_address", "incident_date", "alarm_dttm", "arrival_dttm", "close_dttm",
+             "primary_situation", "action_taken_primary", "property_use", "neighborhood_district AS incident_neighborhood_district",
+             "battalion AS incident_battalion", "suppression_units", "civilian_injuries", "fire_fatalities", "estimated_property_loss"]
+CALLS_WITH_INCIDENTS_SQL = f"""
+SELECT c.*, {', '.join('f.' + c for c in _REPORTED)}
+FROM ({CALLS_PREPARE_SQL}) c JOIN fire_incidents f USING (incident_number)"""

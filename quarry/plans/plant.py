@@ -17,7 +17,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -240,11 +240,39 @@ def tune_linear(data: DataFrame) -> tuple[DataFrame, float]:
     return data.sparkSession.createDataFrame(rows, columns), PENALTY_GRID[best]
 
 
-def tune_tree(data: DataFrame):
-    """Cross-validate the tree depth (2 or 3); returns the table and the refitted best model."""
-    pipeline, dt = tree_pipeline()
+def cut_off(model: PipelineModel, depth: int) -> Column:
+    """The estimate of a fitted tree as if it had been grown to ``depth`` only.
+
+    Trees grow level by level, and the deeper levels never change the splits above them.
+    """
+
+    def estimate(node, left: int) -> Column:
+        if not left or node.numDescendants() == 0:
+            return F.lit(node.prediction())
+        feature, threshold = FEATURES[node.split().featureIndex()], node.split().threshold()
+        return F.when(F.col(feature) <= threshold, estimate(node.leftChild(), left - 1)).otherwise(estimate(node.rightChild(), left - 1))
+
+    return estimate(model.stages[-1]._call_java("rootNode"), depth)
+
+
+def tune_tree(data: DataFrame) -> tuple[DataFrame, PipelineModel]:
+    """Cross-validate the tree depth (2 or 3); returns the table and the refitted best model.
+
+    Each fold grows one tree to the largest depth, which is scored cut off at every depth in one pass.
+    """
+    pipeline, tree = tree_pipeline()
     train, test = data.where(~F.col("is_test")), data.where("is_test")
-    return _search(pipeline, dt.maxDepth, TREE_DEPTHS, train, test, "max_depth", int)
+    errors = []
+    for fold in range(FOLDS):
+        grown = pipeline.fit(train.where(F.col("fold") != fold).select(*VALUES), {tree.maxDepth: max(TREE_DEPTHS)})
+        off = [F.col(LABEL) - cut_off(grown, depth) for depth in TREE_DEPTHS]
+        errors.append(train.where(F.col("fold") == fold).agg(*[F.sqrt(F.avg(e * e)) for e in off]).first())
+    scores = [sum(fold) / FOLDS for fold in zip(*errors, strict=True)]
+    best = min(range(len(scores)), key=lambda i: (scores[i], TREE_DEPTHS[i]))
+    model = pipeline.fit(train.select(*VALUES), {tree.maxDepth: TREE_DEPTHS[best]})
+    test_rmse = rmse_of(model, test.select(*VALUES))
+    rows = [(depth, scores[i], i == best, test_rmse if i == best else None) for i, depth in enumerate(TREE_DEPTHS)]
+    return data.sparkSession.createDataFrame(rows, "max_depth int, cv_rmse double, best boolean, test_rmse double"), model
 
 
 def tune_forest(data: DataFrame):

@@ -9,22 +9,25 @@ task; only already-reduced counts move.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructField, StructType
 
 from quarry.functions.text import adjacent_pairs, normalize, normalized_words, tokens
 from quarry.operators.numbering import number_rows
-from quarry.operators.relational import top_k
+from quarry.operators.relational import derive_once, top_k
 from quarry.operators.sampling import sample_exact, sample_with_replacement
 from quarry.operators.sketches import frequent_items
 from quarry.operators.udfs import map_udf, reduce_udaf, table_function
 from quarry.session import output_dir, pin
 from quarry.sources import countfiles
 from quarry.sources.tables import read_table
+from quarry.sources.text import from_values
 
 CORPUS = "corpus_lines"
 
@@ -34,6 +37,44 @@ def corpus(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CORPUS)
 
 
+# -- search ---------------------------------------------------------------------------------
+
+PHRASES = ["Then what would there have been?", "no more", "CHAPTER 12"]
+
+
+def search(lines: DataFrame, phrases: Sequence[str], k: int = 10) -> DataFrame:
+    """For each phrase its ``k`` best lines by BM25 (k1 = 1.2, b = 0.75), compared by normalised words.
+
+    One pass counts lines, their words and the lines that hold each word of a phrase; the next scores every
+    line where it is read. A task hands on no more than its ``k`` best lines of a phrase.
+    """
+    spark = lines.sparkSession
+    given = from_values(spark, [(p,) for p in dict.fromkeys(phrases)], "phrase string")
+    asked = {r.phrase: r.words for r in given.select("phrase", F.array_sort(F.array_distinct(normalized_words("phrase"))).alias("words")).collect()}
+    known = sorted({w for words in asked.values() for w in words})
+
+    rows = derive_once(lines.select("line_id", "book", "line"), words=normalized_words("line")).where(F.size("words") > 0)
+    holding = [F.count_if(F.array_contains("words", w)).alias(f"w{i}") for i, w in enumerate(known)]
+    totals = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("words")).alias("mean"), *holding).first()
+
+    def part(word: str) -> Column:
+        found = totals[f"w{known.index(word)}"]
+        times = F.size(F.filter("words", lambda w: w == word))
+        weight = math.log(1 + (totals.n - found + 0.5) / (found + 0.5))
+        return weight * 2.2 * times / (times + 1.2 * (0.25 + 0.75 * F.size("words") / (totals["mean"] or 1.0)))
+
+    scores = [
+        F.struct(F.lit(p).alias("phrase"), F.round(reduce(Column.__add__, map(part, words)), 6).alias("score"), F.arrays_overlap("words", F.lit(words)).alias("hit"))
+        for p, words in asked.items() if words
+    ]
+    if not scores:
+        return spark.createDataFrame([], "phrase string, rank int, line_id bigint, book string, line string, score double")
+    found = rows.select("line_id", "book", "line", F.inline(F.array(*scores))).where("hit")
+    best = Window.partitionBy("phrase").orderBy(F.desc("score"), "line_id")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("phrase", "rank", "line_id", "book", "line", "score")
+
+
 # -- sentences ------------------------------------------------------------------------------
 
 def sentence_parts(line: str) -> list[tuple[list[str], bool]]:
@@ -570,6 +611,10 @@ def sample_lines_with_replacement_job(
     return sample_with_replacement(lines, n, ["line_id"], seed)
 
 
+def corpus_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    return search(corpus(spark, folder), PHRASES)
+
+
 def book_sentences_job(spark: SparkSession, folder: str) -> DataFrame:
     return sentences(corpus(spark, folder))
 

@@ -191,3 +191,16 @@ e AS (
 SELECT book, row_number() OVER (PARTITION BY book ORDER BY part) AS sentence_no, first(line_id ORDER BY line_no, line_id) AS first_line,
        last(line_id ORDER BY line_no, line_id) AS last_line, count(*) AS words, string_agg(token, ' ' ORDER BY line_no, line_id, place) AS text
 FROM e WHERE token IS NOT NULL GROUP BY book, part"""
+
+CORPUS_SEARCH_SQL = "WITH" + _NORMALIZED + r""",
+l AS (SELECT line_id, book, regexp_extract_all(text, '[a-z0-9]+') AS words FROM norm WHERE regexp_matches(text, '[a-z0-9]')),
+q AS (SELECT * FROM (VALUES ('Then what would there have been?', ['then', 'what', 'would', 'there', 'have', 'been']),
+                            ('no more', ['no', 'more']), ('CHAPTER 12', ['chapter', '12'])) v(phrase, asked)),
+w AS (SELECT phrase, unnest(asked) AS word FROM q),
+f AS (SELECT word, count(*) AS df FROM (SELECT DISTINCT word FROM w) d JOIN l ON list_contains(words, word) GROUP BY word),
+s AS (SELECT count(*) AS n, avg(len(words)) AS mean FROM l),
+t AS (SELECT phrase, line_id, ln(1 + (n - df + 0.5) / (df + 0.5)) AS idf, len(list_filter(words, lambda x: x = word)) AS tf, len(words) / mean AS size
+      FROM w JOIN f USING (word) JOIN l ON list_contains(words, word), s),
+r AS (SELECT phrase, line_id, round(sum(idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * size))), 6) AS score FROM t GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY phrase ORDER BY score DESC, line_id)::INT AS rank FROM r)
+SELECT phrase, rank, line_id, c.book, c.line, score FROM k JOIN corpus_lines c USING (line_id) WHERE rank <= 10"""

@@ -142,3 +142,21 @@ def test_a_failing_rule_spoils_no_other_row(spark, tmp_path):
     assert kept.collect() == rows.where("row_id = '8'").collect()
     with pytest.raises(Exception, match="row_id '7'"):
         calls.check_rule(rows.where("row_id != '4'"), f"{tmp_path}/strict", rule, strict=True)
+
+
+def test_wide_table_from_a_headed_export(spark, tmp_path):
+    # An invented export: columns in another order, and a text with commas, quotes, blanks and a line break.
+    odd = ' a, "b"\n c '
+    names = [f.name for f in calls.INCIDENT_SCHEMA][::-1]
+    values = {"incident_number": "7", "exposure_number": "1", "address": odd, "battalion": "B09", "estimated_property_loss": "5"}
+    quoted = ",".join('"' + values.get(c, "\\N").replace('"', '""') + '"' for c in names)
+    header = ",".join(c.replace("_", " ").title() for c in names)
+    (tmp_path / "fires.csv").write_text(f"{header}\n{quoted}\n")
+    fires = calls.read_incidents(spark, str(tmp_path / "fires.csv"), "\\N")
+    assert fires.schema == calls.INCIDENT_SCHEMA
+    row = fires.first()
+    assert (row.address, row.incident_number, row.property_use) == (odd, 7, None)
+    rows = spark.createDataFrame([("a", 7, "B01"), ("a", 7, "B01"), ("b", 8, "B01")], "row_id string, incident_number long, battalion string")
+    wide = calls.store_with_incidents(rows, fires.union(fires), f"{tmp_path}/wide")
+    assert wide.columns[:5] == ["row_id", "incident_number", "battalion", "exposure_number", "address"]
+    assert [(r.row_id, r.battalion, r.incident_battalion) for r in wide.collect()] == [("a", "B01", "B09")] * 2

@@ -298,3 +298,15 @@ def test_weighted_samples_repeat(spark):
     assert draw == sorted(map(tuple, sample_weighted(rows.repartition(13), 50, ["k"], "w", 1).collect()))
     assert draw != sorted(map(tuple, sample_weighted(rows, 50, ["k"], "w", 2).collect()))
     assert sample_weighted(rows, 5000, ["k"], "w", 1).count() == sum(1 for k in range(1000) if k % 7)
+
+
+def test_draws_with_replacement_are_even(spark):
+    rows = spark.range(40).withColumnRenamed("id", "k")
+    draws = sample_with_replacement(rows, 40_000, ["k"], 5).collect()
+    assert sorted(r.draw for r in draws) == list(range(40_000))
+    counts = [sum(r.k == k for r in draws) for k in range(40)]
+    assert sum((c - 1000) ** 2 / 1000 for c in counts) < 80  # chi-square with 39 degrees of freedom
+    pairs = {r.draw: r.k for r in draws}
+    repeats = sum(pairs[i] == pairs[i + 1] for i in range(39_999))
+    assert abs(repeats - 1000) < 200  # one draw tells nothing about the next
+    assert sample_with_replacement(rows.limit(0), 5, ["k"], 5).collect() == []

@@ -113,6 +113,18 @@ def test_penalties_scored_from_sums_equal_separate_fits(spark, sf001):
             assert np.isclose(got.test_rmse, plant.rmse_of(model, data.where("is_test")), rtol=1e-6)
 
 
+def test_depths_scored_on_one_tree_equal_separate_fits(spark, sf001):
+    data = plant.labelled(plant.readings(spark, sf001))
+    pipeline, tree = plant.tree_pipeline()
+    train = data.where("not is_test")
+    for got in plant.tune_tree(data)[0].collect():
+        errors = []
+        for fold in range(plant.FOLDS):
+            model = pipeline.fit(train.where(f"fold != {fold}").select(*plant.VALUES), {tree.maxDepth: got.max_depth})
+            errors.append(plant.rmse_of(model, train.where(f"fold = {fold}").select(*plant.VALUES)))
+        assert np.isclose(got.cv_rmse, np.mean(errors), rtol=1e-9)
+
+
 def test_columns_without_spread_get_no_weight(spark):
     rows = [(i % 2, float(i), 5.0, 3.0 * i + 1, 7.0) for i in range(20)]
     data = spark.createDataFrame(rows, "part int, a double, b double, y double, same double")

@@ -25,6 +25,7 @@ CHECKED = [
     (text.top_successors_job, text_sql.TOP_SUCCESSORS_SQL),
     (text.bigram_collocations_job, text_sql.BIGRAM_COLLOCATIONS_SQL),
     (text.book_readability_job, text_sql.BOOK_READABILITY_SQL),
+    (text.corpus_search_job, text_sql.CORPUS_SEARCH_SQL),
     (text.book_sentences_job, text_sql.BOOK_SENTENCES_SQL),
     (text.word_count_files_job, text_sql.WORD_COUNT_SQL),
     (text.bigram_count_files_job, text_sql.BIGRAM_COUNT_SQL),
@@ -215,3 +216,10 @@ def test_sentences_by_a_function_of_the_user(spark):
         return [([part], True) for part in closed] + ([([rest], False)] if rest else [])
 
     assert sorted(r.text for r in text.sentences(lines, by_semicolon).collect()) == ["a", "b", "c d"]
+
+
+def test_search_ranks_rare_words_and_short_lines_first(spark):
+    lines = _lines(spark, ["the cat", "the the dog", "THE CAT!", "a very long line about the cat and the dog", "", "bird"])
+    got = [(r.phrase, r.rank, r.line_id) for r in text.search(lines, ["cat the", "the, cat", "?!", "fish", "cat the"], k=3).collect()]
+    assert sorted(got) == [(p, i + 1, line) for p in ("cat the", "the, cat") for i, line in enumerate([0, 2, 3])]
+    assert text.search(lines, ["..."]).collect() == [] and text.search(lines.limit(0), ["cat"]).collect() == []
