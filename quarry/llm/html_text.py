@@ -2,7 +2,8 @@
 
 A streaming parser turns a page into lines, one per block of text, and counts the tags met
 since the line before. Lines inside menus, headers, forms and the like are set aside by their
-element or class. The ratio of text to tags per line is smoothed with a Gaussian and cut at a
+element or class. A class such as ``no-sidebar`` or ``comments-open`` can also stand on what holds the whole
+article, so where nothing else does, elements marked by class are let in again. The ratio of text to tags per line is smoothed with a Gaussian and cut at a
 threshold between the page's low and high ratios. If article elements hold text above it, all of
 their lines are returned. Otherwise the article is the smallest part of the page around that text
 and all headings and paragraphs, as titles and short last sections often lie beside the long text.
@@ -11,6 +12,7 @@ and all headings and paragraphs, as titles and short last sections often lie bes
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,13 +40,14 @@ _SIGMA = 1.0
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags before it, the parts of the page it lies in, whether it is prose)."""
+    """Collects (text, tags before it, the parts of the page it lies in, whether it is prose, the marks around it)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool, tuple[int, ...]]] = []
         self.parts: list[str] = [""]  # tag of each numbered part; 0 is the page
-        self.open: list[tuple[str, bool, int]] = []  # tag, set aside, part number or 0
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, set aside, part number or 0, mark number or 0
+        self.marks = 0
         self.aside = 0
         self.text: list[str] = []
         self.tags = 0
@@ -53,8 +56,9 @@ class _Lines(HTMLParser):
         line = " ".join("".join(self.text).split())
         self.text = []
         if line:
-            block = next((t for t, _, _ in reversed(self.open) if t in BLOCKS), "")
-            self.lines.append((line, self.tags, tuple(n for _, _, n in self.open if n), block in PROSE))
+            block = next((t for t, *_ in reversed(self.open) if t in BLOCKS), "")
+            parts, marks = (tuple(o[i] for o in self.open if o[i]) for i in (2, 3))
+            self.lines.append((line, self.tags, parts, block in PROSE, marks))
             self.tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -67,16 +71,18 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        aside = tag in ASIDE or tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
+        aside = tag in ASIDE or tag == "header" and not any(t in ("article", "main") for t, *_ in self.open)
+        marked = False
         if not aside and tag not in ("html", "body", "article", "main"):
-            aside = any(v and k in ("class", "id", "role") and MARKS.search(v.lower()) for k, v in attrs)
+            marked = any(v and k in ("class", "id", "role") and MARKS.search(v.lower()) for k, v in attrs)
         elif tag == "article" and attrs:
             aside = any(v and k in ("class", "id") and re.search(r"\b(comment|reply|teaser|related)", v.lower()) for k, v in attrs)
         number = 0
         if tag in _PARTS:
             number = len(self.parts)
             self.parts.append(tag)
-        self.open.append((tag, bool(aside), number))
+        self.marks += marked
+        self.open.append((tag, bool(aside), number, self.marks if marked else 0))
         self.aside += bool(aside)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,7 +91,7 @@ class _Lines(HTMLParser):
     def close_open(self, tag: str, until: set[str]) -> None:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                self.aside -= sum(a for _, a, _ in self.open[at:])
+                self.aside -= sum(o[1] for o in self.open[at:])
                 del self.open[at:]
                 return
             if self.open[at][0] in until:
@@ -102,16 +108,38 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
+def _unmarked(page: _Lines, named: set[int]) -> list[tuple]:
+    """The lines outside marked elements, or, if they hold no article, also those in marked ones that do.
+
+    An article is an article element, or for want of one more than half of the text.
+    """
+    free = [line for line in page.lines if not line[4]]
+    if any(not named.isdisjoint(line[2]) for line in free):
+        return free
+    within = [line for line in page.lines if not named.isdisjoint(line[2])]
+    if within:
+        # Marks that begin inside the article stay aside.
+        inner = {mark for mark in range(1, page.marks + 1) if not all(mark in line[4] for line in within)}
+    else:
+        sizes = Counter()
+        for text, *_, marks in page.lines:
+            sizes.update(dict.fromkeys(marks, len(text)))
+        half = sum(len(line[0]) for line in page.lines) / 2
+        inner = {mark for mark, size in sizes.items() if size <= half}
+    return [line for line in page.lines if inner.isdisjoint(line[4])]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by line breaks; empty if there is none."""
     page = _Lines()
     page.feed(html or "")
     page.close()
     page.flush()
-    lines = page.lines
+    named = {n for n, tag in enumerate(page.parts) if tag in ("article", "main")}
+    lines = _unmarked(page, named)
     if not lines:
         return ""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
+    ratio = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * _SIGMA**2))
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), "valid")
@@ -123,12 +151,11 @@ def main_text(html: str | None) -> str:
             break
         low, high = smooth[below].mean(), smooth[~below].mean()
     dense = smooth >= (low + high) / 2
-    named = {n for n, tag in enumerate(page.parts) if tag in ("article", "main")}
-    if any(chosen and not named.isdisjoint(parts) for (_, _, parts, _), chosen in zip(lines, dense, strict=True)):
-        return "\n".join(text for text, _, parts, _ in lines if not named.isdisjoint(parts))
-    around = [set(parts) for (_, _, parts, prose), chosen in zip(lines, dense, strict=True) if chosen or prose]
+    if any(chosen and not named.isdisjoint(parts) for (_, _, parts, *_), chosen in zip(lines, dense, strict=True)):
+        return "\n".join(text for text, _, parts, *_ in lines if not named.isdisjoint(parts))
+    around = [set(parts) for (_, _, parts, prose, _), chosen in zip(lines, dense, strict=True) if chosen or prose]
     best = max(set.intersection(*around), default=0)  # parts are numbered from the outside in
-    return "\n".join(text for text, _, parts, _ in lines if not best or best in parts)
+    return "\n".join(text for text, _, parts, *_ in lines if not best or best in parts)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Operators over conversations, pages and vectors, on small rows made up for the tests."""
 
 import numpy as np
+import pytest
 
 from quarry.llm import chat, html_text, vectors
 
@@ -46,6 +47,26 @@ def test_main_text_keeps_all_articles():
     assert html_text.main_text(page).split("\n") == [x for i in (1, 3, 2) for x in (str(i), ("some words " * 30 * i).strip())] + ["Brief."]
 
 
+@pytest.mark.parametrize("name", ["site no-sidebar", "post comments-open", "has-cookie-notice", "content-sidebar", "social-login"])
+def test_main_text_survives_class_words_on_wrappers(name):
+    # Made-up pages: the class of the wrapper has a word that elsewhere marks a sidebar or comments.
+    text = "many words of running text " * 20
+    rest = f"<div class=sidebar>Latest {text}</div><div id=comments><p>{text} said a reader</p></div>"
+    for begin, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        inside = f"{begin}<h1>Title</h1><p>{text}</p><div class=ad>Buy</div><p>{text}</p><p>{text}</p>{end}"
+        page = f'<body><div>menu</div><div class="{name}">{inside}</div>{rest if begin == "<article>" else ""}</body>'
+        assert html_text.main_text(page).split("\n") == ["Title", *[text.strip()] * 3]
+
+
+def test_pages_with_odd_rows(spark):
+    page = "<body><article><p>" + "a long text " * 100_000 + "</p></article></body>"
+    rows = [(1, "u", page, "x"), (1, "u", page, "x"), (2, None, None, "x"), (None, "v", "<p>b", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = sorted((r.page_id or 0, r.url, r.n_chars) for r in html_text.extract_text(pages).collect())
+    assert got == [(0, "v", 1), (1, "u", 1_199_999), (1, "u", 1_199_999), (2, None, 0)]
+    assert html_text.extract_text(pages.limit(0)).isEmpty()
+
+
 def _vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((300, 16))
