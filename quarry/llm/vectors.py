@@ -5,7 +5,8 @@ of these points in common, in whatever order, meet in the inverted list of that
 there.
 
 ``nearest`` projects vectors on random lines and keeps each line's values sorted. Around a query, a
-window on every line grows step by step; vectors inside the windows of enough lines are verified.
+window on every line grows step by step; vectors inside the windows of enough lines are verified. Vectors
+of like length are searched together, and short ones left out where they cannot be among the nearest.
 
 Both work on blocks of at most a fixed number of vectors, so no list, however common its points,
 has to fit one task.
@@ -34,6 +35,9 @@ COLLISIONS = 0.6
 CANDIDATES = 0.3
 QUERY_BLOCK = 1024
 POINT_BLOCK = 16384
+#: Vectors are searched together if the shortest has this share of the longest one's length, or if they are few.
+LIKE_LENGTH = 0.75
+FEW = 256
 _SEED = 7
 
 
@@ -165,46 +169,83 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     )
 
 
-def search_block(points: np.ndarray, queries: np.ndarray, longest: float, k: int) -> list[np.ndarray]:
+def search_block(points: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
+    """For each query, rows of ``points`` that hold most of its ``k`` largest inner products.
+
+    Points are searched in groups of like length, the longest first. A group is left out for queries to which
+    even its longest vector could not bring a better product than the ``k`` they have.
+    """
+    size = np.abs(points).max()
+    points = points / size
+    queries = queries / np.abs(queries).max(axis=1, keepdims=True)
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    lengths = np.linalg.norm(points, axis=1)
+    found = [np.zeros(0, np.int64)] * len(queries)
+    least = np.full(len(queries), -np.inf)
+    falling = np.argsort(-lengths, kind="stable")
+    at = 0
+    while at < len(points):
+        longest = lengths[falling[at]]
+        alike = np.count_nonzero(lengths >= LIKE_LENGTH * longest)
+        group = falling[at : max(alike, at + FEW)]
+        at += len(group)
+        asked = np.flatnonzero(least <= longest * (1 + 1e-9))
+        if not len(asked):
+            break
+        for q, rows in zip(asked, _collide(points[group], queries[asked], longest, k), strict=True):
+            found[q] = np.concatenate([found[q], group[rows]])
+            if len(found[q]) >= k:
+                least[q] = np.partition((points @ queries[q])[found[q]], -k)[-k]
+    return found
+
+
+def _collide(points: np.ndarray, queries: np.ndarray, longest: float, k: int) -> list[np.ndarray]:
     """For each query, the rows of ``points`` that collide with it on enough lines.
 
     Vectors get one more component that makes them equally long, ``longest``; the largest inner
     product is then the smallest distance. Windows widen until at least ``CANDIDATES`` of the
-    block and ``4 * k`` vectors have collided on ``COLLISIONS`` of the lines.
+    group and ``4 * k`` vectors have collided on ``COLLISIONS`` of the lines.
     """
     n = len(points)
+    if n <= FEW or not longest:
+        return [np.arange(n)] * len(queries)
     wanted = min(n, max(4 * k, int(CANDIDATES * n)))
     lines = np.random.default_rng(_SEED).standard_normal((points.shape[1] + 1, LINES))
-    rest = np.sqrt(np.maximum(longest**2 - (points * points).sum(axis=1), 0))
-    shadow = (np.column_stack([points, rest]) @ lines) / longest
+    rest = np.sqrt(np.maximum(1 - np.square(points / longest).sum(axis=1), 0))
+    shadow = np.column_stack([points / longest, rest]) @ lines
     order = np.argsort(shadow, axis=0, kind="stable")
+    place = np.empty((LINES, n), np.min_scalar_type(n))  # of each vector on each line
+    np.put_along_axis(place, order.T, np.arange(n, dtype=place.dtype)[None, :], axis=1)
     shadow = np.take_along_axis(shadow, order, axis=0)
-    centre = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ lines[:-1]
+    centre = queries @ lines[:-1]
     enough = int(np.ceil(COLLISIONS * LINES))
     out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(queries)
     waiting = np.arange(len(queries))
-    count = np.zeros((len(queries), n), np.uint8)
-    low = high = None
     half = 1.0
     while len(waiting):
-        new_low = np.stack([np.searchsorted(shadow[:, i], centre[:, i] - half) for i in range(LINES)], axis=1)
-        new_high = np.stack([np.searchsorted(shadow[:, i], centre[:, i] + half, "right") for i in range(LINES)], axis=1)
-        if low is None:
-            low = high = new_low
-        for q in waiting:
-            for i in range(LINES):
-                count[q, order[new_low[q, i] : low[q, i], i]] += 1
-                count[q, order[high[q, i] : new_high[q, i], i]] += 1
-        low, high = new_low, new_high
-        hit = count[waiting] >= enough
-        done = hit.sum(axis=1) >= wanted
-        for q, row in zip(waiting[done], hit[done], strict=True):
-            out[q] = np.flatnonzero(row)
-        waiting = waiting[~done]
+        low, high = (
+            np.stack([np.searchsorted(shadow[:, i], centre[waiting, i] + edge, side) for i in range(LINES)], axis=1)
+            for edge, side in ((-half, "left"), (half, "right"))
+        )
+        # Places below a window wrap around to large numbers, so one comparison tests both ends.
+        low, width = low.astype(place.dtype), (high - low).astype(place.dtype)
+        open_ = []
+        for at, q in enumerate(waiting):
+            inside = (place - low[at][:, None]) < width[at][:, None]
+            hit = inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= enough
+            if np.count_nonzero(hit) >= wanted:
+                out[q] = np.flatnonzero(hit)
+            else:
+                open_.append(q)
+        waiting = np.array(open_, np.int64)
         half *= 1.2
     return out
 
 
+def _power_of_two(size: float | np.ndarray) -> np.ndarray:
+    return np.ldexp(1.0, np.frexp(size)[1])
+
+
 def _search(longest: float, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["query_block", "point_block"]):
@@ -214,16 +255,24 @@ def _search(longest: float, k: int):
             points, queries, own, asked = x[~asks], x[asks], ids[~asks], ids[asks]
             if not len(points) or not len(queries):
                 continue
+            # Whole powers of two keep every digit, so these rank like the vectors themselves, however long they are.
+            near, asking = points / _power_of_two(longest), queries / _power_of_two(np.abs(queries).max(axis=1, keepdims=True))
+            slack = 1e-12 * np.linalg.norm(asking, axis=1)
             found: list[tuple] = []
-            for query, vector, rows in zip(asked, queries, search_block(points, queries, longest, k + 1), strict=True):
-                rows = rows[own[rows] != query]
-                score = (points[rows] * vector).sum(axis=1)
-                best = np.lexsort((own[rows], -score))[:k]
-                found += [(query, own[rows[i]], score[i]) for i in best]
+            for at, rows in enumerate(search_block(points, queries, k + 1)):
+                rows = rows[own[rows] != asked[at]]
+                if len(rows) > k:  # a quick product leaves the few for which the exact one decides
+                    rough = (near @ asking[at])[rows]
+                    rows = rows[rough >= np.partition(rough, -k)[-k] - slack[at]]
+                order = (near[rows] * asking[at]).sum(axis=1)
+                with np.errstate(over="ignore"):
+                    score = (points[rows] * queries[at]).sum(axis=1)
+                best = np.lexsort((own[rows], -order))[:k]
+                found += [(asked[at], own[rows[i]], score[i], order[i]) for i in best]
             if found:
-                q, v, score = zip(*found, strict=True)
+                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(q, pa.int64()), pa.array(v, pa.int64()), pa.array(score, pa.float64())], ["query_id", "vec_id", "score"]
+                    [pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), kinds, strict=True)], ["query_id", "vec_id", "score", "near"]
                 )
 
     return run
@@ -241,7 +290,8 @@ def nearest(
     """
     points = usable(vectors, id_col, vector_col).distinct()
     asks = usable(queries, id_col, vector_col).distinct()
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    most = F.array_max(F.transform("v", F.abs))
+    norm = most * F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + (x / most) * (x / most)))
     size = points.agg(F.count(F.lit(1)).alias("n"), F.max(norm).alias("longest")).first()
     n_asks = asks.count()
     point_blocks, query_blocks = -(-size["n"] // POINT_BLOCK) or 1, -(-n_asks // QUERY_BLOCK) or 1
@@ -259,9 +309,9 @@ def nearest(
     found = (
         cells.repartition("query_block", "point_block")
         .sortWithinPartitions("query_block", "point_block")
-        .mapInArrow(_search(size["longest"] or 1.0, k), "query_id long, vec_id long, score double")
+        .mapInArrow(_search(size["longest"] or 1.0, k), "query_id long, vec_id long, score double, near double")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc("near"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)

@@ -100,3 +100,39 @@ def test_nearest_vectors_find_nine_of_ten(spark):
         found += len(set(np.argsort(-score)[:10].tolist()) & set(ids))
     assert len(got) == 15 and found >= 0.9 * 150
     assert vectors.nearest(table.limit(0), table.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("scale", [1.0, 2.0**664, 2.0**-664])
+def test_nearest_vectors_of_any_length(spark, scale):
+    # Few enough for all to be candidates, with equal vectors and a repeated row.
+    rng = np.random.default_rng(7)
+    x = rng.integers(-3, 4, (60, 5)).astype(float)
+    x[x.any(axis=1) == 0] = 1
+    x[30:40] = x[0]
+    rows = [(i, (v * scale).tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame([*rows, rows[3]], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vectors.nearest(table, table.where("vec_id % 20 = 0"), k=20).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for query in (0, 20, 40):
+        score = x @ x[query]
+        want = sorted((i for i in range(60) if i != query), key=lambda i: (-score[i], i))[:20]
+        assert [i for i, _ in got[query]] == want
+        if scale == 1:
+            assert [s for _, s in got[query]] == [score[i] for i in want]
+    few = table.where("vec_id < 5")
+    assert vectors.nearest(few, few.where("vec_id = 0"), k=20).count() == 4
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.5])
+def test_nearest_vectors_among_ten_thousand(spread):
+    rng = np.random.default_rng(9)
+    x = rng.standard_normal((10_000, 64)) * rng.lognormal(0, spread, (10_000, 1))
+    asked = np.arange(0, 10_000, 200)
+    found = vectors.search_block(x, x[asked], 21)
+    shares = []
+    for query, rows in zip(asked, found, strict=True):
+        score = x @ x[query]
+        score[query] = -np.inf
+        shares.append(np.isin(np.argsort(-score)[:20], rows).mean())
+    assert np.mean(shares) >= 0.9
