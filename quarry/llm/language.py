@@ -94,7 +94,7 @@ def fit(
         return Model([], {}, {})
     share = F.create_map(*[F.lit(x) for k, v in sizes.items() for x in (k, min(1.0, docs_per_language / v))])
     picked = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-    counts = rows.where(picked).select("text", "lang").mapInArrow(_count, "lang string, n int, hash long, times long")
+    counts = rows.where(picked).select("text", "lang").mapInArrow(textblocks.lean(_count), "lang string, n int, hash long, times long")
     counts = counts.groupBy("lang", "n", "hash").agg(F.sum("times").alias("times"))
     order = Window.partitionBy("lang", "n").orderBy(F.desc("times"), "hash")
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= entries).toPandas()
@@ -166,7 +166,7 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
                     [*part.schema.names, "lang_pred", "score"],
                 )
 
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(textblocks.lean(run), schema)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

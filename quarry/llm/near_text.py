@@ -139,7 +139,7 @@ def near_duplicates(
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = pin(
         source.mapInArrow(
-            _sketch(shingle_words, bands, rows), "id long, n_shingles long, digest binary, bands array<long>"
+            textblocks.lean(_sketch(shingle_words, bands, rows)), "id long, n_shingles long, digest binary, bands array<long>"
         )
     )
     usable = sketches.where("id is not null and digest is not null")
@@ -158,7 +158,7 @@ def near_duplicates(
     members = pin(slots.join(shared, "key"))
     sets = pin(
         source.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
-            _sets(shingle_words), "id long, shingles array<long>"
+            textblocks.lean(_sets(shingle_words)), "id long, shingles array<long>"
         )
     )
     links = pin(copies.union(_link_buckets(members, sets, percent)))
@@ -206,7 +206,7 @@ def _link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
     waiting = pin(rest.join(open_keys, "key").select("key", "id"))
     cells = pair_cells(waiting.join(sets, "id"), CELL_BLOCK)
-    return links.union(cells.mapInArrow(_compare(percent), "a long, b long"))
+    return links.union(cells.mapInArrow(textblocks.lean(_compare(percent)), "a long, b long"))
 
 
 def _compare(percent: int):

@@ -231,5 +231,5 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
             kept.clear()
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, token_ids array<int>, n_tokens long, decoded string"
+        textblocks.lean(run), "doc_id long, token_ids array<int>, n_tokens long, decoded string"
     )

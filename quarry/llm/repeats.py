@@ -285,7 +285,7 @@ def remove_repeats(
     source = source.select("id", (F.lit(0) if once else F.hash("text")).alias("version"), "text", "carried")
     texts = source.where(F.octet_length("text") >= length).drop("carried")
     blocks = texts.mapInArrow(
-        _blocks(length), "id long, version int, core long, block long, low int, high int"
+        textblocks.lean(_blocks(length)), "id long, version int, core long, block long, low int, high int"
     )
     place = F.struct("id", "version", "low")
     owners = blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
@@ -306,11 +306,11 @@ def remove_repeats(
     )
     # The same shuffle of the texts serves here and at the end.
     pieces = source.join(wanted, ["id", "version"]).mapInArrow(
-        _cut(length), "id long, version int, core long, low int, crowded boolean, piece binary"
+        textblocks.lean(_cut(length)), "id long, version int, core long, low int, crowded boolean, piece binary"
     )
     spans = "id long, version int, start long, stop long"
-    sorted_ = pieces.where("not crowded").repartition("core").sortWithinPartitions("core").mapInArrow(_sort(length), spans)
-    windows = pieces.where("crowded").mapInArrow(_windows(length), "id long, version int, start long, window long")
+    sorted_ = pieces.where("not crowded").repartition("core").sortWithinPartitions("core").mapInArrow(textblocks.lean(_sort(length)), spans)
+    windows = pieces.where("crowded").mapInArrow(textblocks.lean(_windows(length)), "id long, version int, start long, window long")
     at = F.struct("id", "version", "start")
     firsts = windows.groupBy("window").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     counted = (
@@ -321,5 +321,5 @@ def remove_repeats(
     doc_id = F.nullif("id", F.lit(_LAST_ID)).alias("doc_id")
     result = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return source.join(found, ["id", "version"], "left").select(doc_id, "text", "spans", "carried").mapInArrow(
-        _remove(characters), result.add(source.schema["carried"])
+        textblocks.lean(_remove(characters)), result.add(source.schema["carried"])
     )

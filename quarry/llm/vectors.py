@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.cells import groups, labels, pair_cells
 from quarry.llm.graph import connected_components
+from quarry.operators.relational import derive_once
 from quarry.session import pin
 
 PIVOTS = 256
@@ -290,9 +291,9 @@ def nearest(
     """
     points = usable(vectors, id_col, vector_col).distinct()
     asks = usable(queries, id_col, vector_col).distinct()
-    most = F.array_max(F.transform("v", F.abs))
-    norm = most * F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + (x / most) * (x / most)))
-    size = points.agg(F.count(F.lit(1)).alias("n"), F.max(norm).alias("longest")).first()
+    sized = derive_once(points, most=F.array_max(F.transform("v", F.abs)))
+    norm = F.col("most") * F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + (x / F.col("most")) * (x / F.col("most"))))
+    size = sized.agg(F.count(F.lit(1)).alias("n"), F.max(norm).alias("longest")).first()
     n_asks = asks.count()
     point_blocks, query_blocks = -(-size["n"] // POINT_BLOCK) or 1, -(-n_asks // QUERY_BLOCK) or 1
 
