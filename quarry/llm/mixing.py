@@ -43,6 +43,8 @@ def leaf_budgets(
     children: dict[tuple, list[tuple]] = {}
     room: dict[tuple, float] = {}
     for leaf, size in sizes.items():
+        if any(weights.get(leaf[:depth]) == 0 for depth in range(1, len(leaf) + 1)):
+            size = 0.0  # what a branch without weight holds is no room for its parents' budgets
         for depth in range(len(leaf) + 1):
             path = leaf[:depth]
             if depth and path not in room:

@@ -135,6 +135,13 @@ def test_mix_meets_weights_and_repeats_epochs(spark):
     assert mixed.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
 
 
+def test_budgets_leave_no_tokens_to_branches_without_weight():
+    sizes = {("x", "a"): 1000.0, ("x", "b"): 10.0, ("y", "c"): 1500.0, ("z", "d"): 50.0}
+    budgets = mixing.leaf_budgets(sizes, {("x", "a"): 0.0, ("z",): 0.0}, 1000.0, 1)
+    assert budgets == {("x", "a"): 0, ("x", "b"): 10, ("y", "c"): 990, ("z", "d"): 0}
+    assert sum(mixing.leaf_budgets(sizes, {}, 1000.0, 1).values()) == 1000
+
+
 def test_pieces_equal_the_library_and_read_back(spark, texts):
     import sentencepiece
 
