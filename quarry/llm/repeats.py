@@ -7,8 +7,9 @@ text. Comparing blocks instead of windows divides the rows that move by about 35
 1. An owner that occurs once in the corpus holds no repeated window.
 2. A block equal to an earlier one is repeated as a whole.
 3. What is left are owners with several different blocks, as at the ends of shared passages and
-   around edits. One of each of these blocks goes into a suffix array (``suffixes``); starts that
-   follow each other there and agree on ``length`` bytes are repeats, and all but the first go.
+   around edits. One of each of these blocks goes into a suffix array (``suffixes``), where a stretch on
+   which no blocks of the owner part is one symbol. Starts that follow each other there and agree on
+   ``length`` bytes are repeats, and all but the first go.
 
 Owners with very many different blocks would make one suffix array too large. Their windows are
 counted one by one instead, which spreads them over all tasks.
@@ -31,6 +32,7 @@ from quarry.session import pin
 CORE = 33
 BATCH_BYTES = 1 << 18
 CROWDED = 2000
+_FILL = 255  # no byte of UTF-8
 _BASE = 0x5851F42D4C957F2D
 _LAST_ID = (1 << 63) - 1
 _powers: dict[str, np.ndarray] = {}
@@ -130,40 +132,92 @@ def _cut(length: int):
     return run
 
 
-def repeated_starts(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that also start in an earlier place: (piece, offset), pieces in corpus order.
+def _stretches(outward: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where texts of an owner part, read from the core outwards (a row each, filled up with ``_FILL``).
 
-    Pieces are UTF-8, so byte 255 can part them.
+    Returns by text and distance whether to cut there, and a number that texts share until they part.
+    Cuts end where a text has parted from all others; these distances come last.
     """
-    raw = b"\xff".join(pieces) + b"\xff"
-    data = np.frombuffer(raw, np.uint8)
-    order = np.array(suffix_order([*(data.astype(np.int64) + 1).tolist(), 0]))
-    lengths = np.array([len(p) for p in pieces])
-    piece = np.repeat(np.arange(len(pieces)), lengths + 1)
-    start = np.cumsum(lengths + 1) - lengths - 1
-    offset = np.arange(len(raw)) - start[piece]
-    valid = np.append(offset + length <= lengths[piece], False)
-    order = order[valid[order]]
-    if len(order) < 2:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(data, length)
+    count, width = outward.shape
+    order = np.lexsort((np.ascontiguousarray(outward).view(f"S{width}")[:, 0], owner))
+    near, far = outward[order[:-1]], outward[order[1:]]
+    apart = np.ones((count - 1, width + 1), bool)
+    apart[:, :-1] = (near != far) | (far == _FILL)
+    common = np.where(owner[order[1:]] == owner[order[:-1]], apart.argmax(axis=1), 0)
+    longest = np.zeros(count, np.int64)
+    longest[order[1:]] = common
+    longest[order[:-1]] = np.maximum(longest[order[:-1]], common)
+    distance = np.arange(width + 1)
+    cuts = np.zeros((owner[-1] + 1, width + 1), bool)
+    cuts[owner[order[1:]], common] = True
+    cuts[:, 0] = True
+    names = np.zeros((count, width + 1), np.int32)
+    names[order[1:]] = np.cumsum(common[:, None] < distance, axis=0, dtype=np.int32)
+    return cuts[owner] & (distance <= longest[:, None]), names, longest
+
+
+def repeated_starts(pieces: list[bytes], cores: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that also start in an earlier piece of the same owner: (piece, offset).
+
+    Pieces are in order of owner (the hash of its core), then of the corpus. Equal windows hold the
+    core at the same place, so pieces are laid out around it. A stretch on which no two of them part
+    is one symbol of the suffix array, and what a piece shares with no other is left out.
+    """
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if len(pieces) < 2:
+        return none
+    data, offsets = textblocks.utf8(pa.array(pieces, pa.binary()))
+    sizes, at, ahead = np.diff(offsets), np.arange(len(data) - CORE + 1), length - CORE
+    row = np.repeat(np.arange(len(pieces)), sizes)
+    found = np.flatnonzero(_Hashes(data).of(at, at + CORE).view(np.int64) == cores[row[: len(at)]])
+    shift = ahead - (found[np.searchsorted(found, offsets[:-1])] - offsets[:-1])
+    laid = np.full((len(pieces), ahead + length), _FILL, np.uint8)
+    laid[row, np.arange(len(data)) + (shift - offsets[:-1])[row]] = data
+    owner = np.cumsum(np.concatenate([[False], cores[1:] != cores[:-1]]))
+
+    before, names_before, reach_before = _stretches(laid[:, :ahead][:, ::-1], owner)
+    after, names_after, reach_after = _stretches(laid[:, ahead:], owner)
+    cut = np.concatenate([before[:, :0:-1], after], axis=1) & (reach_before + reach_after >= length)[:, None]
+    names = np.concatenate([names_before[:, :0:-1], names_after], axis=1)
+    piece, start = np.nonzero(cut)
+    if not len(piece):
+        return none
+    ends = np.append(piece[1:] != piece[:-1], True)
+    stop = np.append(start[1:], 0)
+    outer = np.where(start < ahead, start, stop)  # the end away from the core
+    symbol = np.where(ends, 1, names[piece, outer].astype(np.int64) * names.shape[1] + outer + 2)
+
+    order = np.array(suffix_order([*symbol.tolist(), 0]))[1:]
+    order = order[(start[order] <= ahead) & ~ends[order]]
     left, right = order[:-1], order[1:]
-    same = np.concatenate(
-        [(windows[left[a : a + 16384]] == windows[right[a : a + 16384]]).all(axis=1) for a in range(0, len(left), 16384)]
-    )
-    kind = np.concatenate([[0], np.cumsum(~same)])
-    first = np.full(kind[-1] + 1, len(raw))
-    np.minimum.at(first, kind, order)
-    found = np.sort(order[order != first[kind]])
-    return piece[found], offset[found]
+    reach = np.zeros(len(order), np.int64)  # up to where each agrees with the one before it in the array
+    live, step = np.arange(len(left)), 0
+    while len(live):
+        a, b = left[live] + step, right[live] + step
+        same = (symbol[a] == symbol[b]) & ~ends[a]
+        live = live[same]
+        reach[live + 1] = stop[a[same]]
+        step += 1
+    piece, start, stop = piece[order], start[order], stop[order]
+    found_pieces, found_starts = [], []
+    for window in range(ahead + 1):
+        held = np.flatnonzero((start <= window) & (window < stop))
+        own, new = piece[held], reach[held] < window + length
+        first = np.minimum.reduceat(own, np.flatnonzero(new))[np.cumsum(new) - 1]
+        later = own[own != first]
+        found_pieces.append(later)
+        found_starts.append(window - shift[later])
+    piece, offset = np.concatenate(found_pieces), np.concatenate(found_starts)
+    by_place = np.lexsort((offset, piece))
+    return piece[by_place], offset[by_place]
 
 
 def _sort(length: int):
     """Suffix arrays over batches of whole owners; rows arrive in order of owner."""
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
-        rows = sorted(dict.fromkeys(rows), key=lambda r: r[1:4])  # a repeated row is no repeat of itself
-        piece, offset = repeated_starts([r[4] for r in rows], length)
+        rows = sorted(dict.fromkeys(rows), key=lambda r: r[:4])  # a repeated row is no repeat of itself
+        piece, offset = repeated_starts([r[4] for r in rows], np.array([r[0] for r in rows]), length)
         new = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1)])) if len(piece) else piece
         last = np.append(new[1:], len(piece)) - 1 if len(piece) else piece
         own = piece[new]
@@ -289,8 +343,8 @@ def remove_repeats(
     )
     place = F.struct("id", "version", "low")
     owners = blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    shared = pin(blocks.join(owners, "core"))
-    kinds = pin(shared.groupBy("core", "block").agg(F.min(place).alias("first"), F.min_by("high", place).alias("high")))
+    shared = pin(blocks.join(owners, "core"), free_disk=True)
+    kinds = pin(shared.groupBy("core", "block").agg(F.min(place).alias("first"), F.min_by("high", place).alias("high")), free_disk=True)
     whole = (
         shared.join(kinds.drop("high"), ["core", "block"])
         .where(place != F.col("first"))

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,14 +36,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         shared_dir(spark)
 
 
-def pin(df: DataFrame) -> DataFrame:
+def pin(df: DataFrame, free_disk: bool = False) -> DataFrame:
     """Materialise a DataFrame to reliable storage and cut its lineage.
 
     Used where later steps must see exactly the same rows and partition boundaries as
-    earlier ones (for example gap-free numbering), even if executors are lost.
+    earlier ones (for example gap-free numbering), even if executors are lost. With ``free_disk``
+    Spark drops the shuffle files behind the rows at once, not when it next looks for unused ones.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    if not free_disk:
+        return df.checkpoint(eager=True)
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a DataFrame keeps the setting it was made under
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def output_dir(spark: SparkSession, name: str) -> str:

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,29 @@ def test_repeats_match_a_scan_of_all_windows(spark, texts, monkeypatch, crowded)
         assert got[i].n_spans == len(re.findall(b"\1+", bytes(cut)))
 
 
+def test_shared_stretches_are_one_symbol_when_sorting_suffixes(monkeypatch):
+    # Made-up texts around one core: they part on both sides of it, at places drawn at random.
+    rng = random.Random(7)
+    core = bytes(rng.choices(b"abcdefgh", k=repeats.CORE))
+    left, right = (bytes(rng.choices(b"abcdefgh", k=67)) for _ in range(2))
+    pieces_ = []
+    for _ in range(40):
+        a, b = rng.choice([0, 20, 45, 67]), rng.choice([10, 40, 60, 67])
+        own = bytes(rng.choices(b"xyz", k=134))
+        pieces_.append((own[: 67 - a] + left[67 - a :] + core + right[:b] + own[67 + b :])[rng.randint(0, 30) :])
+    name = repeats._Hashes(np.frombuffer(core, np.uint8)).of(np.array([0]), np.array([len(core)])).view(np.int64)
+    sizes = []
+    monkeypatch.setattr(repeats, "suffix_order", lambda symbols: sizes.append(len(symbols)) or suffix_order(symbols))
+    piece, offset = repeats.repeated_starts(pieces_, np.repeat(name, len(pieces_)), 100)
+    seen, want = set(), []
+    for i, text in enumerate(pieces_):
+        windows = [text[at : at + 100] for at in range(len(text) - 99)]
+        want += [(i, at) for at, window in enumerate(windows) if window in seen]
+        seen.update(windows)
+    assert want and list(zip(piece.tolist(), offset.tolist(), strict=True)) == want
+    assert sum(sizes) < sum(map(len, pieces_)) / 10
+
+
 def test_repeated_rows_are_no_repeats_of_themselves(spark):
     text = "".join(random.Random(1).choices("abcdefgh ", k=400))
     rows = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text)], "doc_id long, text string")
