@@ -146,25 +146,30 @@ class PieceTransducer:
                 return across == math.inf
 
     def path(self, word: str) -> tuple[int, ...]:
-        """Ids on the shortest path through one word."""
-        n, ids = len(word), self.ids
-        last: list[str | None] = [""] + [None] * n  # the piece by which the best path reaches a place
-        for end in range(1, n + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if piece not in ids and end - start > 1 or last[start] is None:
-                    continue
-                if start == 0 or self.weight_free(last[start], piece):
-                    last[end] = piece
-                    break
+        """Ids on the shortest path through one word.
+
+        Only one path of free steps leads to any place, so a place that leads nowhere is left for good.
+        """
+        n, ids, longest, free = len(word), self.ids, self.longest, self.weight_free
+        pieces: list[str] = []
+        closed: set[int] = set()
+        start, end = 0, min(n, longest)
+        while start < n:
+            piece = word[start:end]
+            if end == start:  # no step leads on: shorten the piece before
+                closed.add(start)
+                end = start - 1
+                start -= len(pieces.pop())
+            elif (piece in ids or end - start == 1) and end not in closed and (not pieces or free(pieces[-1], piece)):
+                pieces.append(piece)
+                start, end = end, min(n, end + longest)
+            else:
+                end -= 1
         out: list[int] = []
-        end = n
-        while end:
-            piece = last[end]
-            known = self.ids.get(piece)
-            out.extend([known] if known is not None else [self.byte_ids[b] for b in reversed(piece.encode())])
-            end -= len(piece)
-        return tuple(reversed(out))
+        for piece in pieces:
+            known = ids.get(piece)
+            out.extend([known] if known is not None else [self.byte_ids[b] for b in piece.encode()])
+        return tuple(out)
 
     def word(self, word: str) -> tuple[int, ...]:
         found = self.words.get(word)

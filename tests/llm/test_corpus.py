@@ -177,6 +177,26 @@ def test_pieces_equal_the_library_and_read_back(spark, texts):
         assert r.token_ids == known.encode(text) and r.decoded == text and r.n_tokens == len(r.token_ids)
 
 
+def test_paths_through_words_need_few_lookups():
+    import sentencepiece
+
+    class Counted(dict):
+        lookups = 0
+
+        def __contains__(self, piece):
+            self.lookups += 1
+            return super().__contains__(piece)
+
+    known = sentencepiece.SentencePieceProcessor(model_file=jobs.piece_model())
+    with open(jobs.piece_model(), "rb") as f:
+        machine = pieces.PieceTransducer(f.read())
+    machine.ids = Counted(machine.ids)
+    # Words made up for the test.
+    words = ["internationalisation", "thonreathinouea", "andthewhenofthere", "ofhaorreeronwhheinheth"]
+    assert [list(machine.path(pieces.SPACE + w)) for w in words] == [known.encode(w) for w in words]
+    assert machine.ids.lookups < 4 * sum(map(len, words))
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).limit(0)
     assert near_text.near_duplicates(none).isEmpty() and repeats.remove_repeats(none).isEmpty()
